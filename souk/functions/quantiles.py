@@ -13,7 +13,8 @@ Both rest on one distributed layout of a column:
 
 So no task ever sorts more than one value range of one group, whatever the
 size of the column or of a hot group, and nothing is collected. Percentiles
-interpolate at position 1 + q*(n-1) (the usual linear, PERCENTILE_CONT rule);
+interpolate between the values at 0-based positions floor(q*(n-1)) and
+ceil(q*(n-1)) (the usual linear, PERCENTILE_CONT rule);
 average ranks give tied values the mean of the positions they occupy.
 """
 
@@ -83,16 +84,14 @@ def percentiles(
     by = list(by)
     names = list(names or [f"p{int(round(q * 100))}" for q in qs])
     vcb, starts, counts = _layout(df, value, by, buckets)
+    # 0-based fractional position x = q*(n-1); the two ends are 1-based positions floor(x)+1, ceil(x)+1
     targets = counts.select(
         *by,
         "_n",
         F.explode(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(j).alias("j"),
-                        (F.lit(1.0) + F.lit(float(q)) * (F.col("_n") - 1)).alias("pos"),
-                    )
+                    F.struct(F.lit(j).alias("j"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("pos"))
                     for j, q in enumerate(qs)
                 ]
             )
@@ -103,8 +102,8 @@ def percentiles(
         "_j",
         F.explode(
             F.array(
-                F.struct(F.lit("lo").alias("k"), F.floor("_pos").alias("p")),
-                F.struct(F.lit("hi").alias("k"), F.ceil("_pos").alias("p")),
+                F.struct(F.lit("lo").alias("k"), (F.floor("_pos") + 1).alias("p")),
+                F.struct(F.lit("hi").alias("k"), (F.ceil("_pos") + 1).alias("p")),
             )
         ).alias("e"),
     ).select(*by, "_j", F.col("e.k").alias("_k"), F.col("e.p").alias("_p"))
