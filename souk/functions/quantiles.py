@@ -4,15 +4,16 @@ Both rest on one distributed layout of a column:
 
 1. Rows are reduced to distinct values with their multiplicity (a shuffle
    with map-side combine), so a value repeated a billion times is one row.
-2. Each group's distinct values are cut into about `buckets` value ranges
-   from approximate split points (a bounded-memory sketch per group). The
-   ranges follow the value order, so they never split equal values.
+2. A group with more than `small` distinct values is cut into about
+   `buckets` value ranges at approximate split points (a bounded-memory
+   sketch, computed for such groups only). The ranges follow the value
+   order, so they never split equal values. Smaller groups are one range.
 3. A prefix sum over the small table of range totals gives every range its
    starting position; within a range, a window over its distinct values
    (one range per task) gives exact positions.
 
-So no task ever sorts more than one value range of one group, whatever the
-size of the column or of a hot group, and nothing is collected. Percentiles
+So no task ever sorts or holds more than one value range of one group,
+whatever the size of the column or of a hot group, and nothing is collected. Percentiles
 interpolate between the values at 0-based positions floor(q*(n-1)) and
 ceil(q*(n-1)) (the usual linear, PERCENTILE_CONT rule);
 average ranks give tied values the mean of the positions they occupy.
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from souk.functions.lineage import cut
 
 DEFAULT_BUCKETS = 64
+# Groups with at most this many distinct values are ranked or cut in one piece.
+SMALL_GROUP = 100_000
 _SKETCH_ACCURACY = 1000
 
 
@@ -37,29 +40,55 @@ def _join_groups(left: DataFrame, right: DataFrame, by: list[str], how: str = "i
     return left.crossJoin(F.broadcast(right))
 
 
-def _layout(df: DataFrame, value: str, by: list[str], buckets: int):
-    """Distinct values with counts, range bucket and bucket start per group."""
-    vc = (
+def _value_counts(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    return (
         df.select(*by, F.col(value).cast("double").alias("_v"))
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*by, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+
+
+def _group_sizes(vc: DataFrame, by: list[str]) -> DataFrame:
+    return vc.groupBy(*by).agg(F.count(F.lit(1)).alias("_nd"), F.sum("_c").alias("_n"))
+
+
+def _any_large(groups: DataFrame, small: int) -> bool:
+    """Whether any group has more than `small` distinct values (a one-row probe job).
+
+    The answer picks the plan: without large groups the value-count path alone
+    is exact and bounded, and the range-bucketed branch is left out entirely.
+    """
+    return bool(groups.where(F.col("_nd") > small).limit(1).count())
+
+
+def _layout(vc: DataFrame, groups: DataFrame, by: list[str], buckets: int, small: int):
+    """Range bucket and bucket start for each distinct value.
+
+    Groups with at most `small` distinct values form one range (bucket 0);
+    larger groups are cut at approximate split points computed for them only.
+    """
+    if not _any_large(groups, small):
+        vcb = vc.select(*by, "_v", "_c", F.lit(0).alias("_b"))
+        starts = vcb.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc")).withColumn("_start", F.lit(0).cast("long"))
+        return vcb, starts
     fracs = [i / buckets for i in range(1, buckets)]
-    groups = vc.groupBy(*by).agg(
-        F.array_distinct(F.percentile_approx("_v", fracs, _SKETCH_ACCURACY)).alias("_splits"),
-        F.sum("_c").alias("_n"),
+    big = groups.where(F.col("_nd") > small).select(*by)
+    splits = _join_groups(vc, big, by, "left_semi" if by else "inner").groupBy(*by).agg(
+        F.array_distinct(F.percentile_approx("_v", fracs, _SKETCH_ACCURACY)).alias("_splits")
     )
-    vcb = _join_groups(vc, groups.select(*by, "_splits"), by).select(
-        *by, "_v", "_c", F.size(F.filter("_splits", lambda s: s < F.col("_v"))).alias("_b")
+    bucket = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("_splits", lambda s: s < F.col("_v")))
     )
+    with_splits = vc.join(splits, by, "left") if by else vc.join(F.broadcast(splits), F.lit(True), "left")
+    vcb = with_splits.select(*by, "_v", "_c", bucket.alias("_b"))
     order = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         vcb.groupBy(*by, "_b")
         .agg(F.sum("_c").alias("_bc"))
         .withColumn("_start", F.coalesce(F.sum("_bc").over(order), F.lit(0)))
     )
-    return vcb, starts, groups.select(*by, "_n")
+    return vcb, starts
 
 
 def _positions_in_range(vcb: DataFrame, by: list[str]) -> DataFrame:
@@ -75,15 +104,49 @@ def percentiles(
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    small: int = SMALL_GROUP,
+    bounded: bool = False,
 ) -> DataFrame:
     """Exact interpolated percentiles of `value` per group of `by`.
 
     Returns one row per group that has a non-NULL value, with `by`, `n` (the
-    non-NULL count) and one double column per q (named by `names`).
+    non-NULL count) and one double column per q (named by `names`). Groups
+    with at most `small` distinct values use Spark's exact `percentile` over
+    their value counts (memory bounded by `small` per group); larger groups
+    use the range-bucketed positions, so no group is ever held whole.
+
+    `bounded=True` declares that the value has a small fixed domain (whole
+    cents of an order, whole seconds of a delivery, review scores), so every
+    group has few distinct values whatever the data size; the value-count
+    path alone is then used, with a much smaller plan.
     """
     by = list(by)
     names = list(names or [f"p{int(round(q * 100))}" for q in qs])
-    vcb, starts, counts = _layout(df, value, by, buckets)
+    vc = _value_counts(df, value, by)
+    if bounded:
+        return _counted_percentiles(vc, by, qs, names)
+    groups = _group_sizes(vc, by)
+    if not _any_large(groups, small):
+        return _counted_percentiles(vc, by, qs, names)
+    small_vc = _join_groups(vc, groups.where(F.col("_nd") <= small).select(*by), by, "left_semi" if by else "inner")
+    exact = _counted_percentiles(small_vc, by, qs, names)
+    big_vc = _join_groups(vc, groups.where(F.col("_nd") > small).select(*by), by, "left_semi" if by else "inner")
+    return exact.unionByName(_bucketed_percentiles(big_vc, by, qs, names, buckets, small))
+
+
+def _counted_percentiles(vc: DataFrame, by: list[str], qs, names) -> DataFrame:
+    """Spark's exact `percentile` over (value, count) rows, per group."""
+    exact = vc.groupBy(*by).agg(
+        F.sum("_c").alias("n"),
+        F.percentile("_v", F.array(*[F.lit(float(q)) for q in qs]), F.col("_c")).alias("_ps"),
+    ).select(*by, "n", *[F.col("_ps")[j].alias(name) for j, name in enumerate(names)])
+    return exact.where(F.col("n").isNotNull())  # a global aggregate over no rows still gives one row
+
+
+def _bucketed_percentiles(vc, by, qs, names, buckets, small) -> DataFrame:
+    groups = _group_sizes(vc, by)
+    vcb, starts = _layout(vc, groups, by, buckets, small)
+    counts = groups.select(*by, "_n")
     # 0-based fractional position x = q*(n-1); the two ends are 1-based positions floor(x)+1, ceil(x)+1
     targets = counts.select(
         *by,
@@ -131,7 +194,7 @@ def percentiles(
     return interp.groupBy(*by).agg(
         F.max("_n").alias("n"),
         *[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(name) for j, name in enumerate(names)],
-    )
+    ).where(F.col("n").isNotNull())
 
 
 def average_ranks(
@@ -140,6 +203,7 @@ def average_ranks(
     by: Sequence[str] = (),
     rank_col: str = "rank",
     buckets: int = DEFAULT_BUCKETS,
+    small: int = SMALL_GROUP,
 ) -> DataFrame:
     """Append the ascending average rank of `value` within each group of `by`.
 
@@ -149,7 +213,8 @@ def average_ranks(
     rank side, and adaptive execution splits a skewed join partition.
     """
     by = list(by)
-    vcb, starts, _ = _layout(df, value, by, buckets)
+    vc = _value_counts(df, value, by)
+    vcb, starts = _layout(vc, _group_sizes(vc, by), by, buckets, small)
     ranked = (
         _positions_in_range(vcb, by)
         .join(starts.select(*by, "_b", "_start"), by + ["_b"])

@@ -94,17 +94,20 @@ def consolidate_geolocation(geo: DataFrame) -> DataFrame:
 
 
 def curate(raw: Mapping[str, DataFrame]) -> Model:
-    """The curated model from the nine raw tables (lazy; nothing is written)."""
-    products = curate_products(raw["products"])
+    """The curated model from the nine raw tables (lazy; nothing is written).
+
+    Each curated table is derived on first use, so a job reads only the raw
+    tables it needs.
+    """
     return Model(
-        orders=raw["market_orders"],
-        customers=raw["customers"],
-        items=raw["order_items"],
-        products=products,
-        sellers=raw["sellers"],
-        payments=raw["payments"],
-        reviews=raw["reviews"],
-        categories=complete_categories(raw["categories"], raw["products"]),
+        orders=lambda: raw["market_orders"],
+        customers=lambda: raw["customers"],
+        items=lambda: raw["order_items"],
+        products=lambda: curate_products(raw["products"]),
+        sellers=lambda: raw["sellers"],
+        payments=lambda: raw["payments"],
+        reviews=lambda: raw["reviews"],
+        categories=lambda: complete_categories(raw["categories"], raw["products"]),
         # one row per ZIP prefix, read by many joins: consolidated once, on first use
         geolocation=lambda: cut(consolidate_geolocation(raw["geolocation"])),
     )

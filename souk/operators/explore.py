@@ -92,7 +92,7 @@ def _feature_order(col: str, features: Sequence[str]) -> Column:
 
 def describe(df: DataFrame, features: Sequence[str] = FEATURES, qs: Sequence[float] = DESCRIBE_QS) -> DataFrame:
     """Count, mean, sample deviation, extremes, interpolated percentiles and corrected skewness per feature."""
-    long = to_long(df, features)
+    long = to_long(df, features, keys=())
     moments = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
@@ -125,7 +125,7 @@ def describe(df: DataFrame, features: Sequence[str] = FEATURES, qs: Sequence[flo
 
 def tail_counts(df: DataFrame, features: Sequence[str] = TAIL_FEATURES, q: float = 0.99) -> DataFrame:
     """Per feature: the interpolated q quantile and how many values lie strictly above it."""
-    long = to_long(df, features)
+    long = to_long(df, features, keys=())
     t = percentiles(long, "value", [q], ["threshold"], by=["feature"]).drop("n")
     return (
         long.join(t, "feature")  # one threshold row per feature
@@ -147,7 +147,7 @@ def trim_quantiles(
 
     Cut-offs come from the untrimmed input; a NULL feature never removes a row.
     """
-    long = to_long(df, list(upper) + list(both))
+    long = to_long(df, list(upper) + list(both), keys=())
     q = percentiles(long, "value", [lo, hi], ["_lo", "_hi"], by=["feature"])
     bounds = q.agg(
         *[F.max(F.when(F.col("feature") == f, F.col("_hi"))).alias(f"_hi_{f}") for f in list(upper) + list(both)],
@@ -171,7 +171,7 @@ def trimmed_order_features(m: Model) -> DataFrame:
 
 def histogram(df: DataFrame, features: Sequence[str] = TAIL_FEATURES, bins: int = 60) -> DataFrame:
     """Equal-width bins from min to max per feature; the last bin is closed; empty bins count 0."""
-    long = to_long(df, features)
+    long = to_long(df, features, keys=())
     stats = long.groupBy("feature").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     width = (F.col("_max") - F.col("_min")) / bins
     nbins = F.when(F.col("_max") > F.col("_min"), F.lit(bins)).otherwise(F.lit(1))
@@ -385,7 +385,7 @@ def installment_value_summary(m: Model) -> DataFrame:
     """Orders and median product GMV per installment count among single-payment card orders."""
     inst = marts.dashboard_installment_orders(m)
     counts = inst.groupBy("installments").agg(F.count(F.lit(1)).alias("orders"))
-    med = percentiles(inst, "product_gmv", [0.5], ["median_product_gmv"], by=["installments"]).drop("n")
+    med = percentiles(inst, "product_gmv", [0.5], ["median_product_gmv"], by=["installments"], bounded=True).drop("n")
     return (
         counts.join(med, "installments", "left")
         .select(F.col("installments").cast("int"), F.col("orders").cast("long"), "median_product_gmv")

@@ -347,10 +347,10 @@ def customer_value_summary(m: Model) -> DataFrame:
         F.sum("paid").alias("_paid"),
         F.count("paid").alias("_paid_n"),
     )
-    med_orders = percentiles(bt, "orders", [0.5], ["_med_orders"]).drop("n")
-    med_gmv = percentiles(bt.select((F.col("gmv") * 100).alias("gmv_cents")), "gmv_cents", [0.5], ["_med_gmv"]).drop(
-        "n"
-    )
+    med_orders = percentiles(bt, "orders", [0.5], ["_med_orders"], bounded=True).drop("n")
+    med_gmv = percentiles(
+        bt.select((F.col("gmv") * 100).alias("gmv_cents")), "gmv_cents", [0.5], ["_med_gmv"], bounded=True
+    ).drop("n")
     row = _attach(_attach(sums, med_orders), med_gmv)
     return row.select(
         F.col("customers").cast("long"),
@@ -646,7 +646,7 @@ def seller_concentration(m: Model, tops: Sequence[int] = (10, 50, 100)) -> DataF
         F.count(F.lit(1)).alias("active_sellers"),
         F.sum("product_gmv").cast(MONEY).alias("total_product_gmv"),
     )
-    med = percentiles(sg.select((F.col("product_gmv") * 100).alias("c")), "c", [0.5], ["_med"]).drop("n")
+    med = percentiles(sg.select((F.col("product_gmv") * 100).alias("c")), "c", [0.5], ["_med"], bounded=True).drop("n")
     row = _attach(stats.crossJoin(top_sums), med)
     return row.select(
         F.col("active_sellers").cast("long"),
@@ -822,7 +822,7 @@ def _delivery_measures(frame: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(F.col("_dev") > 0).alias("late_orders"),
         F.sum(F.when(F.col("_dev") > 0, F.col("_dev"))).alias("_sum_late"),
     )
-    q = percentiles(frame, "_sec", [0.5, 0.9], ["_med", "_p90"], by=by).drop("n")
+    q = percentiles(frame, "_sec", [0.5, 0.9], ["_med", "_p90"], by=by, bounded=True).drop("n")
     return agg.join(q, by, "left") if by else _attach(agg, q)
 
 
@@ -878,7 +878,7 @@ def fulfillment_stage_times(m: Model) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).alias("s")) for c in ("approval", "to_carrier", "transit")])
         ).alias("x")
     ).select("x.stage", "x.s")
-    med = percentiles(long, "s", [0.5], ["med"], by=["stage"]).agg(
+    med = percentiles(long, "s", [0.5], ["med"], by=["stage"], bounded=True).agg(
         *[F.max(F.when(F.col("stage") == c, F.col("med"))).alias(f"_m_{c}") for c in ("approval", "to_carrier", "transit")]
     )
     row = sums.crossJoin(med)
@@ -928,7 +928,7 @@ def freight_overview(m: Model) -> DataFrame:
         F.sum("gmv").cast(MONEY).alias("product_gmv"),
         F.sum("freight").cast(MONEY).alias("total_freight_value"),
     )
-    med = percentiles(o.select((F.col("freight") * 100).alias("c")), "c", [0.5], ["_med"]).drop("n")
+    med = percentiles(o.select((F.col("freight") * 100).alias("c")), "c", [0.5], ["_med"], bounded=True).drop("n")
     return _attach(s, med).select(
         F.col("orders_with_items").cast("long"),
         F.col("items_sold").cast("long"),
@@ -950,7 +950,8 @@ def freight_by_state(m: Model) -> DataFrame:
         F.sum("freight").cast(MONEY).alias("total_freight_value"),
     )
     med = percentiles(
-        o.select("customer_state", (F.col("freight") * 100).alias("c")), "c", [0.5], ["_med"], by=["customer_state"]
+        o.select("customer_state", (F.col("freight") * 100).alias("c")), "c", [0.5], ["_med"], by=["customer_state"],
+        bounded=True,
     ).drop("n")
     return (
         s.join(med, "customer_state", "left")
@@ -991,7 +992,7 @@ def review_overview(m: Model) -> DataFrame:
         F.count_if(F.col("avg_review_score") <= 2).alias("negative_review_orders"),
         F.count_if(F.col("reviewed") & F.col("has_comment")).alias("orders_with_comment"),
     )
-    med = percentiles(o, "avg_review_score", [0.5], ["_med"]).drop("n")
+    med = percentiles(o, "avg_review_score", [0.5], ["_med"], bounded=True).drop("n")
     return _attach(s, med).select(
         F.col("delivered_orders").cast("long"),
         F.col("reviewed_orders").cast("long"),

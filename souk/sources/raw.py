@@ -6,6 +6,8 @@ does not fit its declared type aborts the read instead of turning into NULL.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,31 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     )
 
 
-def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All nine raw tables from one folder, keyed by source name."""
-    return {t: read_table(spark, root, t) for t in RAW_TABLES}
+class RawTables(Mapping):
+    """The nine raw tables of one folder, each read on first use only."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in RAW_SCHEMAS:
+            raise KeyError(table)
+        if table not in self._read:
+            self._read[table] = read_table(self._spark, self._root, table)
+        return self._read[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
+def read_raw(spark: SparkSession, root: str) -> RawTables:
+    """All nine raw tables from one folder, keyed by source name (read lazily)."""
+    return RawTables(spark, root)
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
