@@ -197,7 +197,7 @@ def _bucketed_percentiles(vc, by, qs, names, buckets, small) -> DataFrame:
     ).where(F.col("n").isNotNull())
 
 
-def average_ranks(
+def value_ranks(
     df: DataFrame,
     value: str,
     by: Sequence[str] = (),
@@ -205,29 +205,71 @@ def average_ranks(
     buckets: int = DEFAULT_BUCKETS,
     small: int = SMALL_GROUP,
 ) -> DataFrame:
-    """Append the ascending average rank of `value` within each group of `by`.
+    """One row per (group, distinct non-NULL value) with its ascending average rank.
 
-    Ties share the mean of the positions they occupy (10, 20, 20, 30 give 1,
-    2.5, 2.5, 4). Rows with a NULL value get a NULL rank. Ranks are joined
-    back to rows by (group, value); a very frequent value is one row on the
-    rank side, and adaptive execution splits a skewed join partition.
+    The value column keeps its name and is cast to double; ties share the mean
+    of the positions they occupy.
     """
     by = list(by)
     vc = _value_counts(df, value, by)
     vcb, starts = _layout(vc, _group_sizes(vc, by), by, buckets, small)
-    ranked = (
+    return (
         _positions_in_range(vcb, by)
         .join(starts.select(*by, "_b", "_start"), by + ["_b"])
         .select(
             *by,
-            "_v",
+            F.col("_v").alias(value),
             (F.col("_start") + F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(rank_col),
         )
     )
+
+
+def average_ranks(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    rank_col: str = "rank",
+    buckets: int = DEFAULT_BUCKETS,
+    small: int = SMALL_GROUP,
+) -> DataFrame:
+    """Append the ascending average rank of `value` within each group of `by`.
+
+    Ties share the mean of the positions they occupy (10, 20, 20, 30 give 1,
+    2.5, 2.5, 4). Rows with a NULL value get a NULL rank. Ranks are joined
+    back to rows by (group, value); a very frequent value is one row on the
+    rank side, and adaptive execution splits a skewed join partition.
+    """
+    by = list(by)
+    ranked = value_ranks(df, value, by, rank_col, buckets, small).withColumnRenamed(value, "_v")
     keyed = df.withColumn("_v", F.col(value).cast("double"))
     return keyed.join(ranked, by + ["_v"], "left").drop("_v")
 
 
+def ranked_pairs(
+    df: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str] = (),
+    buckets: int = DEFAULT_BUCKETS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Complete (x, y) rows of `df` with both columns' average ranks `_rx`, `_ry`.
+
+    Rows missing x or y are dropped first, so both rankings use the same
+    rows. Each column is ranked on its own value counts and joined back, so
+    the plan grows linearly with the input. `keep` columns ride along.
+    """
+    by = list(by)
+    base = cut(
+        df.select(*by, *keep, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).where(
+            F.col("_x").isNotNull() & F.col("_y").isNotNull() & ~F.isnan("_x") & ~F.isnan("_y")
+        )
+    )
+    rx = value_ranks(base, "_x", by, "_rx", buckets)
+    ry = value_ranks(base, "_y", by, "_ry", buckets)
+    return base.join(rx, by + ["_x"]).join(ry, by + ["_y"])
+
+
 def spearman(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
@@ -239,14 +281,7 @@ def spearman(
     than a division error.
     """
     by = list(by)
-    base = cut(
-        df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).where(
-            F.col("_x").isNotNull() & F.col("_y").isNotNull() & ~F.isnan("_x") & ~F.isnan("_y")
-        )
-    )
-    rx = cut(average_ranks(base, "_x", by, "_rx", buckets))
-    rxy = average_ranks(rx, "_y", by, "_ry", buckets)
-    return rxy.groupBy(*by).agg(
+    return ranked_pairs(df, x, y, by, buckets).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.try_divide(
             F.covar_pop("_rx", "_ry"), F.sqrt(F.var_pop("_rx") * F.var_pop("_ry"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.lineage import cut
-from souk.functions.quantiles import average_ranks, spearman
+from souk.functions.quantiles import average_ranks, ranked_pairs, spearman
 from souk.functions.stats import spearman_t, t_critical, t_two_sided_p
 from souk.operators import explore, marts
 from souk.operators.model import Model
@@ -36,14 +36,16 @@ def delivery_review_sample(m: Model) -> DataFrame:
     )
 
 
-def geo_pairs_sample(m: Model) -> DataFrame:
+def geo_pairs_sample(m: Model, pairs: DataFrame | None = None) -> DataFrame:
     """Valid delivered (order, seller) pairs with distance and summed freight."""
-    return explore.delivered_pairs(m).where("has_valid_geolocation")
+    pairs = pairs if pairs is not None else explore.delivered_pairs(m)
+    return pairs.where("has_valid_geolocation")
 
 
-def distance_delivery_sample(m: Model) -> DataFrame:
+def distance_delivery_sample(m: Model, pairs: DataFrame | None = None) -> DataFrame:
     """Delivered orders whose pairs are all valid and that have a delivery time."""
-    geo = marts.order_geography(explore.delivered_pairs(m)).where("has_complete_geolocation")
+    pairs = pairs if pairs is not None else explore.delivered_pairs(m)
+    geo = marts.order_geography(pairs).where("has_complete_geolocation")
     f = explore.order_features(m).select("order_id", "delivery_time_days", "delivery_deviation_days")
     return geo.join(f, "order_id").where(F.col("delivery_time_days").isNotNull())
 
@@ -106,10 +108,7 @@ def clustered_spearman(df: DataFrame, x: str, y: str, cluster: str, confidence:
     of zx*zy (the slope of zy on zx). With s_g the cluster sum of
     zx*(zy - rho*zx): se = sqrt(G/(G-1) * (n-1)/(n-2) * sum(s_g^2)) / n.
     """
-    base = df.select(
-        F.col(cluster).alias("_g"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
-    ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    ranked = cut(average_ranks(cut(average_ranks(cut(base), "_x", rank_col="_rx")), "_y", rank_col="_ry"))
+    ranked = cut(ranked_pairs(df.withColumn("_g", F.col(cluster)), x, y, keep=["_g"]))
     mom = ranked.agg(
         F.avg("_rx").alias("_mx"),
         F.stddev_pop("_rx").alias("_sx"),
@@ -144,8 +143,8 @@ def clustered_spearman(df: DataFrame, x: str, y: str, cluster: str, confidence:
     )
 
 
-def distance_freight_test(m: Model) -> DataFrame:
-    return clustered_spearman(geo_pairs_sample(m), "distance_km", "freight_value", "order_id")
+def distance_freight_test(m: Model, pairs: DataFrame | None = None) -> DataFrame:
+    return clustered_spearman(geo_pairs_sample(m, pairs), "distance_km", "freight_value", "order_id")
 
 
 def holm_adjust(df: DataFrame, p: str = "p_value", family: Sequence[str] = (), key: str | None = None, alpha: float = 0.05) -> DataFrame:
@@ -179,9 +178,10 @@ HYPOTHESES = {
 
 def hypothesis_report(m: Model) -> DataFrame:
     """Four rank-correlation tests on delivered orders with Holm-adjusted p-values."""
+    pairs = cut(explore.delivered_pairs(m))  # shared by the two distance tests
     t1 = spearman_test(delivery_review_sample(m), "delivery_deviation_days", "avg_review_score")
-    t2 = distance_freight_test(m)
-    t3 = spearman_test(distance_delivery_sample(m), "max_seller_distance_km", "delivery_time_days")
+    t2 = distance_freight_test(m, pairs)
+    t3 = spearman_test(distance_delivery_sample(m, pairs), "max_seller_distance_km", "delivery_time_days")
     t4 = spearman_test(marts.dashboard_installment_orders(m), "installments", "product_gmv")
     rows = None
     for tid, df in ((1, t1), (2, t2), (3, t3), (4, t4)):

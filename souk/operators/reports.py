@@ -161,7 +161,8 @@ def monthly_dynamics(m: Model) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_status") == CANCELED).alias("canceled_orders"),
     )
-    frame = _delivered_frame(m, items=True, payments=True).withColumn("month", _month())
+    # every delivered order counts, with or without a customer record; buyers count where known
+    frame = _delivered_frame(m, items=True, payments=True, inner_buyer=False).withColumn("month", _month())
     sales = frame.groupBy("month").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.countDistinct("customer_unique_id").alias("monthly_active_buyers"),
