@@ -986,3 +986,29 @@ GRAIN_CHECKS = (
     "dashboard_installments_order_id_unique",
 )
 
+
+
+class GrainViolation(ValueError):
+    """Raised when a frame repeats a key or has a NULL where none is allowed."""
+
+
+def require_grain(df: DataFrame, keys: Sequence[str], not_null: Sequence[str] = ()) -> DataFrame:
+    """Return `df` after checking that `keys` identify its rows and `not_null` columns are filled.
+
+    The check is one aggregate job over the key counts; it raises
+    GrainViolation with the counts when the grain does not hold, so an
+    analysis never silently runs on a fanned-out or incomplete frame.
+    """
+    nulls = F.lit(False)
+    for c in list(keys) + list(not_null):
+        nulls = nulls | F.col(c).isNull()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count_if(nulls).alias("_nulls"))
+    row = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n") - 1)), F.lit(0)).alias("repeated"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nulls"),
+    ).first()
+    if row["repeated"] or row["nulls"]:
+        raise GrainViolation(
+            f"grain {list(keys)} broken: {row['repeated']} repeated key rows, {row['nulls']} rows with NULLs"
+        )
+    return df

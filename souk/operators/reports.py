@@ -1130,3 +1130,69 @@ REPORTS = {
     "reviews_by_month": reviews_by_month,
     "reviews_by_timeliness": reviews_by_timeliness,
 }
+
+
+# ---------------------------------------------------------------- further views of the same data
+
+
+def seller_delivery_performance(m: Model) -> DataFrame:
+    """Per seller over its delivered orders: lateness, delivery speed and the orders' review score.
+
+    An order counts once per seller in it, whatever its item count; speed uses
+    orders with a delivery timestamp, lateness those with both dates.
+    """
+    pairs = (
+        m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
+        .select("seller_id", "order_id")
+        .distinct()
+    )
+    o = _delivery_frame(m).select("order_id", "_sec", "_dev")
+    scores = order_review_scores(m.reviews).select("order_id", "avg_review_score")
+    g = (
+        pairs.join(o, "order_id")
+        .join(scores, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("_sec").alias("_n_sec"),
+            F.sum("_sec").alias("_sum_sec"),
+            F.count("_dev").alias("_n_dev"),
+            F.count_if(F.col("_dev") > 0).alias("late_orders"),
+            F.count("avg_review_score").alias("orders_with_review"),
+            F.avg("avg_review_score").alias("_avg_score"),
+        )
+    )
+    return g.select(
+        "seller_id",
+        F.col("orders").cast("long"),
+        F.col("late_orders").cast("long"),
+        pct("late_orders", "_n_dev").alias("late_delivery_rate"),
+        ratio("_sum_sec", F.col("_n_sec") * 86400).alias("avg_delivery_days"),
+        F.col("orders_with_review").cast("long"),
+        round_half_away("_avg_score").alias("avg_order_review_score"),
+    )
+
+
+def category_monthly_sales(m: Model) -> DataFrame:
+    """Per purchase month and category of delivered items: orders, items, GMV and share of the month's GMV."""
+    di = delivered_items(m).join(
+        m.orders.select("order_id", _month().alias("month")), "order_id"
+    )
+    g = di.groupBy("month", "category").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("items_sold"),
+        F.sum("price").cast(MONEY).alias("product_gmv"),
+    )
+    month_total = g.groupBy("month").agg(F.sum("product_gmv").alias("_month_gmv"))  # one row per month
+    return (
+        g.join(month_total, "month")
+        .select(
+            "month",
+            "category",
+            F.col("orders").cast("long"),
+            F.col("items_sold").cast("long"),
+            "product_gmv",
+            money_pct("product_gmv", "_month_gmv").alias("month_gmv_share"),
+        )
+        .orderBy("month", F.col("product_gmv").desc_nulls_last(), "category")
+    )

@@ -161,3 +161,13 @@ def reviews_by_month(spark: SparkSession, root: str) -> DataFrame:
 def reviews_by_timeliness(spark: SparkSession, root: str) -> DataFrame:
     """See `souk.operators.reports.reviews_by_timeliness`."""
     return reports.reviews_by_timeliness(load_model(spark, root))
+
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """See `souk.operators.reports.seller_delivery_performance`."""
+    return reports.seller_delivery_performance(load_model(spark, root))
+
+
+def category_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """See `souk.operators.reports.category_monthly_sales`."""
+    return reports.category_monthly_sales(load_model(spark, root))

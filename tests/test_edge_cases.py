@@ -259,3 +259,14 @@ def test_scatter_sample_is_repeatable_and_complete_when_small(spark):
     first = [r["order_id"] for r in explore.scatter_sample(df, n=5).collect()]
     assert first == [r["order_id"] for r in explore.scatter_sample(df, n=5).collect()]
     assert explore.scatter_sample(df, n=50).count() == 20
+
+
+def test_require_grain_raises_on_repeats_and_nulls(spark):
+    from souk.operators.checks import GrainViolation, require_grain
+
+    ok = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert require_grain(ok, ["k"], ["v"]) is ok
+    with pytest.raises(GrainViolation):
+        require_grain(spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int"), ["k"])
+    with pytest.raises(GrainViolation):
+        require_grain(spark.createDataFrame([("a", None)], "k string, v int"), ["k"], ["v"])
