@@ -19,7 +19,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.catalog import required_columns
@@ -523,9 +523,8 @@ def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
     sp = seller_performance(m)
     sc = reports.seller_concentration(m)
     di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    # dense ranks over distinct GMV values: contiguous when the largest rank equals the distinct count
-    ranks = sp.select("product_gmv").distinct()
-    ranked = ranks.withColumn("r", F.dense_rank().over(Window.orderBy(F.col("product_gmv").desc())))
+    # the report's dense ranks are contiguous when they run 1..k without gaps
+    ts = reports.top_sellers(m)
     row = one_row(
         ct,
         di.agg(F.countDistinct("seller_id").alias("sellers")),
@@ -538,7 +537,13 @@ def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
             sp.agg(F.sum("product_gmv").alias("_t")),
             sp.agg(F.sum("product_gmv").alias("_s")),
         ).select(F.try_divide(F.col("_s") * 100, F.col("_t")).alias("share_sum")),
-        ranked.agg((F.coalesce(F.max("r"), F.lit(0)) - F.count(F.lit(1))).alias("rank_gaps")),
+        ts.agg(
+            (
+                F.coalesce(F.max("gmv_rank"), F.lit(0))
+                - F.countDistinct("gmv_rank")
+                + F.when(F.min("gmv_rank") > 1, F.lit(1)).otherwise(F.lit(0))
+            ).alias("rank_gaps")
+        ),
         sc.select(
             "active_sellers",
             (
@@ -597,22 +602,12 @@ def payment_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFram
         ),
         idist.agg(F.sum("credit_card_payment_records").alias("id_records")),
         per_order.agg(F.count_if(F.col("any_card") & ~F.col("valid_card")).alias("excluded")),
-        iu.select(
-            "credit_card_orders",
-            "installment_orders",
-            "avg_product_value_installment_orders",
-        ),
+        iu.select("credit_card_orders", "installment_orders"),
         card_orders.agg(F.count(F.lit(1)).alias("e_card_orders"), F.sum("gmv").alias("e_card_gmv")),
-        iu.select(
-                (
-                    F.coalesce(F.col("avg_product_value_installment_orders") * F.col("installment_orders"), F.lit(0))
-                    + F.coalesce(
-                        F.col("avg_product_value_non_installment_orders")
-                        * (F.col("credit_card_orders") - F.col("installment_orders")),
-                        F.lit(0),
-                    )
-                ).alias("iu_gmv")
-            ),
+        reports.installment_order_frame(m).agg(
+            F.coalesce(F.sum(F.when(F.col("_inst"), F.col("gmv"))), F.lit(0)).alias("_gi"),
+            F.coalesce(F.sum(F.when(~F.col("_inst"), F.col("gmv"))), F.lit(0)).alias("_gn"),
+        ).select((F.col("_gi") + F.col("_gn")).alias("iu_gmv")),
         mp.select("orders_with_payment", "orders_with_multiple_payment_records", "orders_with_multiple_payment_methods"),
         per_order.agg(
             F.count_if(F.col("records") == 1).alias("single_records"),

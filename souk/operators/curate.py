@@ -18,7 +18,6 @@ from souk.catalog import (
     CURATED_KEYS,
     PRODUCT_RENAMES,
     RAW_TABLES,
-    curated_columns,
     required_columns,
 )
 from souk.functions.lineage import cut
@@ -164,6 +163,3 @@ def audit_constraints(m: Model) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def curated_table_columns(table: str) -> list[str]:
-    return curated_columns(table)

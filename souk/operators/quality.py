@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.catalog import RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RELATIONSHIPS, Relationship
+from souk.catalog import RAW_KEYS, RELATIONSHIPS, Relationship
 from souk.functions.numeric import pct
 
 
@@ -340,10 +340,3 @@ def dependency_violations(
         )
     return _union(parts)
 
-
-def raw_tables_in_order(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {t: tables[t] for t in RAW_TABLES if t in tables}
-
-
-def declared_column_count(table: str) -> int:
-    return len(RAW_SCHEMAS[table].fields)

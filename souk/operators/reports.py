@@ -30,7 +30,6 @@ from souk.operators.blocks import (
     delivered_items,
     delivered_orders,
     great_circle,
-    has_comment,
     is_delivered,
     order_review_scores,
 )
@@ -596,8 +595,9 @@ def distance_summary(m: Model) -> DataFrame:
 
 
 def _seller_gmv(m: Model) -> DataFrame:
+    """Delivered GMV per seller."""
     di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    return di, di.groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
+    return di.groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
 
 
 def top_sellers(m: Model, n: int = 20) -> DataFrame:
@@ -631,7 +631,7 @@ def top_sellers(m: Model, n: int = 20) -> DataFrame:
 
 def seller_concentration(m: Model, tops: Sequence[int] = (10, 50, 100)) -> DataFrame:
     """Share of delivered GMV held by the largest 10, 50 and 100 sellers (ties by seller_id)."""
-    _, sg = _seller_gmv(m)
+    sg = _seller_gmv(m)
     k = max(tops)
     ranked = (
         sg.orderBy(F.col("product_gmv").desc_nulls_last(), "seller_id")
