@@ -62,13 +62,14 @@ def _any_large(groups: DataFrame, small: int) -> bool:
     return bool(groups.where(F.col("_nd") > small).limit(1).count())
 
 
-def _layout(vc: DataFrame, groups: DataFrame, by: list[str], buckets: int, small: int):
+def _layout(vc: DataFrame, groups: DataFrame, by: list[str], buckets: int, small: int, few_rows: bool = False):
     """Range bucket and bucket start for each distinct value.
 
     Groups with at most `small` distinct values form one range (bucket 0);
     larger groups are cut at approximate split points computed for them only.
+    `few_rows` says the whole input has at most `small` rows, which settles it.
     """
-    if not _any_large(groups, small):
+    if few_rows or not _any_large(groups, small):
         vcb = vc.select(*by, "_v", "_c", F.lit(0).alias("_b"))
         starts = vcb.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc")).withColumn("_start", F.lit(0).cast("long"))
         return vcb, starts
@@ -204,6 +205,7 @@ def value_ranks(
     rank_col: str = "rank",
     buckets: int = DEFAULT_BUCKETS,
     small: int = SMALL_GROUP,
+    few_rows: bool = False,
 ) -> DataFrame:
     """One row per (group, distinct non-NULL value) with its ascending average rank.
 
@@ -212,7 +214,7 @@ def value_ranks(
     """
     by = list(by)
     vc = _value_counts(df, value, by)
-    vcb, starts = _layout(vc, _group_sizes(vc, by), by, buckets, small)
+    vcb, starts = _layout(vc, _group_sizes(vc, by), by, buckets, small, few_rows)
     return (
         _positions_in_range(vcb, by)
         .join(starts.select(*by, "_b", "_start"), by + ["_b"])
@@ -265,8 +267,9 @@ def ranked_pairs(
             F.col("_x").isNotNull() & F.col("_y").isNotNull() & ~F.isnan("_x") & ~F.isnan("_y")
         )
     )
-    rx = value_ranks(base, "_x", by, "_rx", buckets)
-    ry = value_ranks(base, "_y", by, "_ry", buckets)
+    few = base.limit(SMALL_GROUP + 1).count() <= SMALL_GROUP  # reads the stored rows, stops early
+    rx = value_ranks(base, "_x", by, "_rx", buckets, few_rows=few)
+    ry = value_ranks(base, "_y", by, "_ry", buckets, few_rows=few)
     return base.join(rx, by + ["_x"]).join(ry, by + ["_y"])
 
 
