@@ -1,0 +1,589 @@
+-- Rows stored for each of the thirty-one reports.
+SELECT 'business_overview' AS report_name, count(*) AS rows FROM (
+WITH items AS (
+  SELECT order_id, count(*) AS items_count, sum(price) AS gmv FROM order_items GROUP BY order_id
+), pays AS (
+  SELECT order_id, sum(payment_value) AS paid FROM payments GROUP BY order_id
+), all_orders AS (
+  SELECT count(*) AS total_orders,
+         count(*) FILTER (WHERE o.order_status = 'delivered') AS delivered_orders,
+         count(*) FILTER (WHERE o.order_status = 'canceled') AS canceled_orders,
+         count(DISTINCT c.customer_unique_id) AS total_customers,
+         min(CAST(o.order_purchase_timestamp AS DATE)) AS first_order_date,
+         max(CAST(o.order_purchase_timestamp AS DATE)) AS last_order_date
+  FROM market_orders o LEFT JOIN customers c USING (customer_id)
+), per_buyer AS (
+  SELECT c.customer_unique_id, count(*) AS n
+  FROM market_orders o JOIN customers c USING (customer_id)
+  WHERE o.order_status = 'delivered' AND c.customer_unique_id IS NOT NULL
+  GROUP BY c.customer_unique_id
+), buyers AS (
+  SELECT count(*) AS delivered_customers, count(*) FILTER (WHERE n > 1) AS repeat_customers FROM per_buyer
+), sales AS (
+  SELECT count(i.items_count) AS orders_with_items, sum(i.items_count) AS items_sold,
+         sum(i.gmv) AS product_gmv, sum(p.paid) AS total_payment_value
+  FROM market_orders o LEFT JOIN items i USING (order_id) LEFT JOIN pays p USING (order_id)
+  WHERE o.order_status = 'delivered'
+), assortment AS (
+  SELECT count(DISTINCT oi.product_id) AS sold_sku_count, count(DISTINCT oi.seller_id) AS active_sellers,
+         count(DISTINCT p.product_category_name) AS known_active_categories
+  FROM order_items oi LEFT JOIN products p USING (product_id)
+  WHERE oi.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')
+)
+SELECT total_orders, delivered_orders, (CASE WHEN (CAST((total_orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((total_orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) * sign(CAST((total_orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((total_orders) AS HUGEINT))) // (2 * abs(CAST((total_orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS delivered_rate,
+       canceled_orders, (CASE WHEN (CAST((total_orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((canceled_orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((total_orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((canceled_orders) AS HUGEINT)) AS HUGEINT)) * sign(CAST((total_orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((canceled_orders) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((total_orders) AS HUGEINT))) // (2 * abs(CAST((total_orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS cancellation_rate,
+       total_customers, first_order_date, last_order_date,
+       delivered_customers, repeat_customers, (CASE WHEN (CAST((delivered_customers) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((repeat_customers) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((delivered_customers) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((repeat_customers) AS HUGEINT)) AS HUGEINT)) * sign(CAST((delivered_customers) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((repeat_customers) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((delivered_customers) AS HUGEINT))) // (2 * abs(CAST((delivered_customers) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS repeat_customer_rate,
+       (CASE WHEN (CAST((delivered_customers) AS HUGEINT)) IS NULL OR (CAST((delivered_orders) AS HUGEINT)) IS NULL OR (CAST((delivered_customers) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((delivered_orders) AS HUGEINT)) * sign(CAST((delivered_customers) AS HUGEINT)) * CAST((2 * abs(CAST((delivered_orders) AS HUGEINT)) * 100 + abs(CAST((delivered_customers) AS HUGEINT))) // (2 * abs(CAST((delivered_customers) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS purchase_frequency,
+       items_sold, (CASE WHEN (CAST((orders_with_items) AS HUGEINT)) IS NULL OR (CAST((items_sold) AS HUGEINT)) IS NULL OR (CAST((orders_with_items) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((items_sold) AS HUGEINT)) * sign(CAST((orders_with_items) AS HUGEINT)) * CAST((2 * abs(CAST((items_sold) AS HUGEINT)) * 100 + abs(CAST((orders_with_items) AS HUGEINT))) // (2 * abs(CAST((orders_with_items) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_items_per_order,
+       sold_sku_count, active_sellers, known_active_categories,
+       CAST(product_gmv AS DECIMAL(20,2)) AS product_gmv, CAST(total_payment_value AS DECIMAL(20,2)) AS total_payment_value,
+       (CASE WHEN (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aov
+FROM all_orders, buyers, sales, assortment
+) AS r0
+UNION ALL
+SELECT 'monthly_dynamics' AS report_name, count(*) AS rows FROM (
+WITH items AS (
+  SELECT order_id, count(*) AS items_count, sum(price) AS gmv FROM order_items GROUP BY order_id
+), pays AS (
+  SELECT order_id, sum(payment_value) AS paid FROM payments GROUP BY order_id
+), counts AS (
+  SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, count(*) AS total_orders,
+         count(*) FILTER (WHERE o.order_status = 'canceled') AS canceled_orders
+  FROM market_orders o GROUP BY 1
+), sales AS (
+  SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, count(*) AS delivered_orders, count(DISTINCT c.customer_unique_id) AS buyers,
+         sum(i.items_count) AS items_sold, sum(i.gmv) AS gmv, sum(p.paid) AS paid
+  FROM market_orders o LEFT JOIN customers c USING (customer_id)
+  LEFT JOIN items i USING (order_id) LEFT JOIN pays p USING (order_id)
+  WHERE o.order_status = 'delivered' GROUP BY 1
+), cal AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM (SELECT min(month) AS lo, max(month) AS hi FROM counts) b,
+       generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 MONTH) g(m)
+), filled AS (
+  SELECT cal.month,
+         coalesce(c.total_orders, 0) AS total_orders, coalesce(s.delivered_orders, 0) AS delivered_orders,
+         coalesce(c.canceled_orders, 0) AS canceled_orders, coalesce(s.buyers, 0) AS monthly_active_buyers,
+         coalesce(s.items_sold, 0) AS items_sold, coalesce(s.gmv, 0) AS product_gmv, coalesce(s.paid, 0) AS total_payment_value
+  FROM cal LEFT JOIN counts c USING (month) LEFT JOIN sales s USING (month)
+), lagged AS (
+  SELECT *, lag(delivered_orders) OVER w AS p_d, lag(product_gmv) OVER w AS p_g,
+         lag(monthly_active_buyers) OVER w AS p_b
+  FROM filled WINDOW w AS (ORDER BY month)
+)
+SELECT month, total_orders, delivered_orders, (CASE WHEN (CAST((total_orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((total_orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) * sign(CAST((total_orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((total_orders) AS HUGEINT))) // (2 * abs(CAST((total_orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS delivered_rate,
+       canceled_orders, (CASE WHEN (CAST((total_orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((canceled_orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((total_orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((canceled_orders) AS HUGEINT)) AS HUGEINT)) * sign(CAST((total_orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((canceled_orders) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((total_orders) AS HUGEINT))) // (2 * abs(CAST((total_orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS cancellation_rate,
+       monthly_active_buyers, items_sold, (CASE WHEN (CAST((delivered_orders) AS HUGEINT)) IS NULL OR (CAST((items_sold) AS HUGEINT)) IS NULL OR (CAST((delivered_orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((items_sold) AS HUGEINT)) * sign(CAST((delivered_orders) AS HUGEINT)) * CAST((2 * abs(CAST((items_sold) AS HUGEINT)) * 100 + abs(CAST((delivered_orders) AS HUGEINT))) // (2 * abs(CAST((delivered_orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_items_per_order,
+       CAST(product_gmv AS DECIMAL(20,2)) AS product_gmv, CAST(total_payment_value AS DECIMAL(20,2)) AS total_payment_value,
+       (CASE WHEN (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aov,
+       (CASE WHEN (CAST((p_d) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((delivered_orders - p_d) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((p_d) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((delivered_orders - p_d) AS HUGEINT)) AS HUGEINT)) * sign(CAST((p_d) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((delivered_orders - p_d) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((p_d) AS HUGEINT))) // (2 * abs(CAST((p_d) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS delivered_orders_mom_growth,
+       (CASE WHEN (CAST((CAST((p_g) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((product_gmv - p_g) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((p_g) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((product_gmv - p_g) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((p_g) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((product_gmv - p_g) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((p_g) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((p_g) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS gmv_mom_growth,
+       (CASE WHEN (CAST((p_b) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((monthly_active_buyers - p_b) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((p_b) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((monthly_active_buyers - p_b) AS HUGEINT)) AS HUGEINT)) * sign(CAST((p_b) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((monthly_active_buyers - p_b) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((p_b) AS HUGEINT))) // (2 * abs(CAST((p_b) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS buyers_mom_growth
+FROM lagged ORDER BY month
+) AS r1
+UNION ALL
+SELECT 'category_performance' AS report_name, count(*) AS rows FROM (
+WITH 
+di AS (
+  SELECT d.*, coalesce(c.product_category_name_english, p.product_category_name, 'unknown') AS category
+  FROM (SELECT oi.* FROM order_items oi WHERE oi.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) d
+  LEFT JOIN products p USING (product_id)
+  LEFT JOIN (SELECT product_category_name, min(product_category_name_english) AS product_category_name_english
+             FROM categories GROUP BY 1) c ON c.product_category_name = p.product_category_name
+), rs AS (SELECT order_id, avg(review_score) AS score FROM reviews GROUP BY order_id),
+g AS (
+  SELECT category, count(DISTINCT order_id) AS orders, count(*) AS items_sold, count(DISTINCT product_id) AS sku_count,
+         count(DISTINCT seller_id) AS active_sellers, sum(price) AS gmv FROM di GROUP BY 1
+), rv AS (
+  SELECT p.category, count(rs.score) AS rev, avg(rs.score) AS a
+  FROM (SELECT DISTINCT category, order_id FROM di) p LEFT JOIN rs USING (order_id) GROUP BY 1
+), t AS (SELECT sum(price) AS total FROM di)
+SELECT g.category, orders, items_sold, sku_count, active_sellers, CAST(gmv AS DECIMAL(20,2)) AS product_gmv,
+       (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS gmv_share, (CASE WHEN (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aiv,
+       (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((items_sold) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((items_sold) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((items_sold) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_category_items_per_order, coalesce(rev, 0) AS orders_with_review,
+       (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage, (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score,
+       CAST(dense_rank() OVER (ORDER BY gmv DESC NULLS LAST) AS INTEGER) AS gmv_rank
+FROM g LEFT JOIN rv USING (category), t ORDER BY gmv DESC NULLS LAST, g.category
+) AS r2
+UNION ALL
+SELECT 'top_products' AS report_name, count(*) AS rows FROM (
+WITH 
+di AS (
+  SELECT d.*, coalesce(c.product_category_name_english, p.product_category_name, 'unknown') AS category
+  FROM (SELECT oi.* FROM order_items oi WHERE oi.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) d
+  LEFT JOIN products p USING (product_id)
+  LEFT JOIN (SELECT product_category_name, min(product_category_name_english) AS product_category_name_english
+             FROM categories GROUP BY 1) c ON c.product_category_name = p.product_category_name
+), rs AS (SELECT order_id, avg(review_score) AS score FROM reviews GROUP BY order_id),
+g AS (
+  SELECT product_id, min(category) AS category, count(DISTINCT order_id) AS orders, count(*) AS items_sold,
+         count(DISTINCT seller_id) AS active_sellers, sum(price) AS gmv FROM di GROUP BY 1
+), top AS (SELECT * FROM g ORDER BY gmv DESC NULLS LAST, product_id LIMIT 20),
+rv AS (
+  SELECT p.product_id, count(rs.score) AS rev, avg(rs.score) AS a
+  FROM (SELECT DISTINCT product_id, order_id FROM di) p LEFT JOIN rs USING (order_id) GROUP BY 1
+), t AS (SELECT sum(price) AS total FROM di)
+SELECT top.product_id, category, orders, items_sold, active_sellers, CAST(gmv AS DECIMAL(20,2)) AS product_gmv,
+       (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 10000 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(10000 AS DOUBLE) END) AS gmv_share, (CASE WHEN (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aiv,
+       coalesce(rev, 0) AS orders_with_review, (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage,
+       (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score, CAST(dense_rank() OVER (ORDER BY gmv DESC NULLS LAST) AS INTEGER) AS gmv_rank
+FROM top LEFT JOIN rv USING (product_id), t ORDER BY gmv DESC NULLS LAST, top.product_id
+) AS r3
+UNION ALL
+SELECT 'purchase_frequency_buckets' AS report_name, count(*) AS rows FROM (
+WITH per_buyer AS (
+  SELECT c.customer_unique_id, count(*) AS n
+  FROM market_orders o JOIN customers c USING (customer_id)
+  WHERE o.order_status = 'delivered' AND c.customer_unique_id IS NOT NULL GROUP BY 1
+), b AS (
+  SELECT CASE WHEN n = 1 THEN '1 order' WHEN n = 2 THEN '2 orders' WHEN n = 3 THEN '3 orders' ELSE '4+ orders' END AS order_frequency,
+         count(*) AS customers
+  FROM per_buyer GROUP BY 1
+), spine AS (
+  SELECT * FROM (VALUES ('1 order', 0), ('2 orders', 1), ('3 orders', 2), ('4+ orders', 3)) t(order_frequency, pos)
+), tot AS (SELECT count(*) AS total FROM per_buyer)
+SELECT s.order_frequency, coalesce(b.customers, 0) AS customers, (CASE WHEN (CAST((tot.total) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((coalesce(b.customers, 0)) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((tot.total) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((coalesce(b.customers, 0)) AS HUGEINT)) AS HUGEINT)) * sign(CAST((tot.total) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((coalesce(b.customers, 0)) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((tot.total) AS HUGEINT))) // (2 * abs(CAST((tot.total) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS customer_share
+FROM spine s LEFT JOIN b USING (order_frequency), tot ORDER BY s.pos
+) AS r4
+UNION ALL
+SELECT 'customer_value_summary' AS report_name, count(*) AS rows FROM (
+WITH items AS (SELECT order_id, count(*) AS n, sum(price) AS gmv FROM order_items GROUP BY 1),
+pays AS (SELECT order_id, sum(payment_value) AS v FROM payments GROUP BY 1),
+b AS (
+  SELECT c.customer_unique_id, count(*) AS orders, sum(i.n) AS items, sum(i.gmv) AS gmv, sum(p.v) AS paid
+  FROM market_orders o JOIN customers c USING (customer_id) LEFT JOIN items i USING (order_id) LEFT JOIN pays p USING (order_id)
+  WHERE o.order_status = 'delivered' GROUP BY 1
+), s AS (
+  SELECT count(*) AS customers, quantile_cont(CAST(orders AS DOUBLE), 0.5) AS mo, sum(items) AS si, count(items) AS ni,
+         sum(gmv) AS sg, count(gmv) AS ng, quantile_cont(CAST(gmv * 100 AS DOUBLE), 0.5) AS mg, sum(paid) AS sp, count(paid) AS np
+  FROM b
+)
+SELECT customers, (sign(CAST((mo) AS DOUBLE)) * floor(abs(CAST((mo) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_orders_per_customer, (CASE WHEN (CAST((ni) AS HUGEINT)) IS NULL OR (CAST((si) AS HUGEINT)) IS NULL OR (CAST((ni) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((si) AS HUGEINT)) * sign(CAST((ni) AS HUGEINT)) * CAST((2 * abs(CAST((si) AS HUGEINT)) * 100 + abs(CAST((ni) AS HUGEINT))) // (2 * abs(CAST((ni) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_items_per_customer,
+       (CASE WHEN (CAST((100 * CAST((ng) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((sg) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((ng) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((sg) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((ng) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((sg) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((ng) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((ng) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_customer_gmv, (sign(CAST((mg) AS DOUBLE)) * floor(abs(CAST((mg) AS DOUBLE)) + 0.5) / 100.0::DOUBLE) AS median_customer_gmv,
+       (CASE WHEN (CAST((100 * CAST((np) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((sp) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((np) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((sp) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((np) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((sp) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((np) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((np) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_customer_payment_value
+FROM s
+) AS r5
+UNION ALL
+SELECT 'new_vs_returning_buyers' AS report_name, count(*) AS rows FROM (
+WITH 
+bm AS (
+  SELECT DISTINCT c.customer_unique_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
+  FROM market_orders o JOIN customers c USING (customer_id)
+  WHERE o.order_status = 'delivered' AND c.customer_unique_id IS NOT NULL
+), bmf AS (
+  SELECT *, min(month) OVER (PARTITION BY customer_unique_id) AS first_month FROM bm
+), g AS (
+  SELECT month, count(*) AS a, count(*) FILTER (WHERE month = first_month) AS nw FROM bmf GROUP BY month
+)
+SELECT month, a AS monthly_active_buyers, nw AS new_buyers, a - nw AS returning_buyers,
+       (CASE WHEN (CAST((a) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((nw) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((a) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((nw) AS HUGEINT)) AS HUGEINT)) * sign(CAST((a) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((nw) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((a) AS HUGEINT))) // (2 * abs(CAST((a) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS new_buyer_share, (CASE WHEN (CAST((a) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((a - nw) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((a) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((a - nw) AS HUGEINT)) AS HUGEINT)) * sign(CAST((a) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((a - nw) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((a) AS HUGEINT))) // (2 * abs(CAST((a) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS returning_buyer_share
+FROM g ORDER BY month
+) AS r6
+UNION ALL
+SELECT 'cohort_retention' AS report_name, count(*) AS rows FROM (
+WITH 
+bm AS (
+  SELECT DISTINCT c.customer_unique_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
+  FROM market_orders o JOIN customers c USING (customer_id)
+  WHERE o.order_status = 'delivered' AND c.customer_unique_id IS NOT NULL
+), bmf AS (
+  SELECT *, min(month) OVER (PARTITION BY customer_unique_id) AS first_month FROM bm
+), sizes AS (
+  SELECT first_month AS cohort_month, count(*) AS cohort_size FROM bmf WHERE month = first_month GROUP BY 1
+), act AS (
+  SELECT first_month AS cohort_month, CAST(date_diff('month', first_month, month) AS INTEGER) AS month_number, count(*) AS a
+  FROM bmf GROUP BY 1, 2
+), last AS (SELECT max(month) AS lm FROM bmf),
+spine AS (
+  SELECT s.cohort_month, s.cohort_size, CAST(k AS INTEGER) AS month_number
+  FROM sizes s, last, range(0, date_diff('month', s.cohort_month, last.lm) + 1) r(k)
+)
+SELECT sp.cohort_month, sp.month_number, sp.cohort_size, coalesce(a.a, 0) AS active_customers,
+       (CASE WHEN (CAST((sp.cohort_size) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((coalesce(a.a, 0)) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((sp.cohort_size) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((coalesce(a.a, 0)) AS HUGEINT)) AS HUGEINT)) * sign(CAST((sp.cohort_size) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((coalesce(a.a, 0)) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((sp.cohort_size) AS HUGEINT))) // (2 * abs(CAST((sp.cohort_size) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS retention_rate
+FROM spine sp LEFT JOIN act a USING (cohort_month, month_number)
+ORDER BY 1, 2
+) AS r7
+UNION ALL
+SELECT 'rfm_table' AS report_name, count(*) AS rows FROM (
+WITH items AS (SELECT order_id, sum(price) AS gmv FROM order_items GROUP BY order_id),
+d AS (
+  SELECT c.customer_unique_id, CAST(o.order_purchase_timestamp AS DATE) AS dt, i.gmv
+  FROM market_orders o JOIN customers c USING (customer_id) LEFT JOIN items i USING (order_id)
+  WHERE o.order_status = 'delivered'
+), ref AS (SELECT max(dt) + 1 AS r FROM d)
+SELECT customer_unique_id, CAST(ref.r - max(dt) AS INTEGER) AS recency_days, count(*) AS frequency,
+       CAST(sum(gmv) AS DECIMAL(20,2)) AS monetary
+FROM d, ref GROUP BY customer_unique_id, ref.r
+) AS r8
+UNION ALL
+SELECT 'sales_by_customer_state' AS report_name, count(*) AS rows FROM (
+WITH items AS (SELECT order_id, count(*) AS items_count, sum(price) AS gmv FROM order_items GROUP BY order_id),
+s AS (
+  SELECT c.customer_state AS state, count(DISTINCT c.customer_unique_id) AS customers, count(*) AS orders,
+         sum(i.items_count) AS items_sold, sum(i.gmv) AS product_gmv
+  FROM market_orders o JOIN customers c USING (customer_id) LEFT JOIN items i USING (order_id)
+  WHERE o.order_status = 'delivered' GROUP BY 1
+), t AS (SELECT sum(product_gmv) AS total FROM s)
+SELECT state, customers, orders, items_sold, CAST(product_gmv AS DECIMAL(20,2)) AS product_gmv,
+       (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS gmv_share, (CASE WHEN (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aov,
+       (CASE WHEN (CAST((customers) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((customers) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((orders) AS HUGEINT)) * sign(CAST((customers) AS HUGEINT)) * CAST((2 * abs(CAST((orders) AS HUGEINT)) * 100 + abs(CAST((customers) AS HUGEINT))) // (2 * abs(CAST((customers) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS orders_per_customer, (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((items_sold) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((items_sold) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((items_sold) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_items_per_order
+FROM s, t ORDER BY product_gmv DESC NULLS LAST, state
+) AS r9
+UNION ALL
+SELECT 'top_customer_cities' AS report_name, count(*) AS rows FROM (
+WITH items AS (SELECT order_id, count(*) AS items_count, sum(price) AS gmv FROM order_items GROUP BY order_id),
+s AS (
+  SELECT c.customer_state AS state, c.customer_city AS city, count(DISTINCT c.customer_unique_id) AS customers,
+         count(*) AS orders, sum(i.items_count) AS items_sold, sum(i.gmv) AS product_gmv
+  FROM market_orders o JOIN customers c USING (customer_id) LEFT JOIN items i USING (order_id)
+  WHERE o.order_status = 'delivered' GROUP BY 1, 2
+), t AS (SELECT sum(product_gmv) AS total FROM s)
+SELECT state, city, customers, orders, items_sold, CAST(product_gmv AS DECIMAL(20,2)) AS product_gmv,
+       (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS gmv_share, (CASE WHEN (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aov
+FROM s, t ORDER BY product_gmv DESC NULLS LAST, state, city LIMIT 20
+) AS r10
+UNION ALL
+SELECT 'sales_by_seller_state' AS report_name, count(*) AS rows FROM (
+WITH di AS (SELECT d.*, s.seller_state FROM (SELECT oi.* FROM order_items oi WHERE oi.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) d JOIN sellers s USING (seller_id)),
+g AS (
+  SELECT seller_state AS state, count(DISTINCT seller_id) AS sellers, count(DISTINCT order_id) AS orders,
+         count(*) AS items_sold, count(DISTINCT product_id) AS sku_count, sum(price) AS product_gmv
+  FROM di GROUP BY 1
+), t AS (SELECT sum(price) AS total FROM di)
+SELECT state, sellers, orders, items_sold, sku_count, CAST(product_gmv AS DECIMAL(20,2)) AS product_gmv,
+       (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS gmv_share, (CASE WHEN (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aiv,
+       (CASE WHEN (CAST((100 * CAST((sellers) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((sellers) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((sellers) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((sellers) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((sellers) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_gmv_per_seller
+FROM g, t ORDER BY product_gmv DESC NULLS LAST, state
+) AS r11
+UNION ALL
+SELECT 'geolocation_coverage' AS report_name, count(*) AS rows FROM (
+WITH 
+
+gd AS (SELECT DISTINCT * FROM geolocation),
+gmed AS (SELECT geolocation_zip_code_prefix AS z, quantile_cont(geolocation_lat, 0.5) AS lat, quantile_cont(geolocation_lng, 0.5) AS lng
+         FROM gd GROUP BY 1),
+gpairs AS (SELECT geolocation_zip_code_prefix AS z, geolocation_city, geolocation_state, count(*) AS n FROM gd GROUP BY 1, 2, 3),
+gmode AS (SELECT *, row_number() OVER (PARTITION BY z ORDER BY n DESC, geolocation_city ASC NULLS LAST, geolocation_state ASC NULLS LAST) AS rn FROM gpairs),
+g AS (SELECT gmode.z, gmed.lat, gmed.lng, gmode.geolocation_state AS st FROM gmode LEFT JOIN gmed USING (z) WHERE rn = 1),
+pp AS (
+  SELECT DISTINCT i.order_id, i.seller_id FROM order_items i
+  WHERE i.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')
+), ppz AS (
+  SELECT pp.*, cg.lat AS clat, cg.lng AS clng, sg.lat AS slat, sg.lng AS slng,
+         cg.z IS NOT NULL AND sg.z IS NOT NULL AS both_found
+  FROM pp LEFT JOIN (SELECT o.order_id, c.customer_zip_code_prefix FROM market_orders o JOIN customers c USING (customer_id)) oc USING (order_id)
+  LEFT JOIN sellers s USING (seller_id)
+  LEFT JOIN g cg ON cg.z = oc.customer_zip_code_prefix LEFT JOIN g sg ON sg.z = s.seller_zip_code_prefix
+), t AS (SELECT count(*) AS n, count(*) FILTER (WHERE both_found) AS f FROM ppz)
+SELECT n AS delivered_order_seller_pairs, f AS pairs_with_geolocation, (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((f) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((f) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((f) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS geolocation_coverage FROM t
+) AS r12
+UNION ALL
+SELECT 'distance_summary' AS report_name, count(*) AS rows FROM (
+WITH 
+
+gd AS (SELECT DISTINCT * FROM geolocation),
+gmed AS (SELECT geolocation_zip_code_prefix AS z, quantile_cont(geolocation_lat, 0.5) AS lat, quantile_cont(geolocation_lng, 0.5) AS lng
+         FROM gd GROUP BY 1),
+gpairs AS (SELECT geolocation_zip_code_prefix AS z, geolocation_city, geolocation_state, count(*) AS n FROM gd GROUP BY 1, 2, 3),
+gmode AS (SELECT *, row_number() OVER (PARTITION BY z ORDER BY n DESC, geolocation_city ASC NULLS LAST, geolocation_state ASC NULLS LAST) AS rn FROM gpairs),
+g AS (SELECT gmode.z, gmed.lat, gmed.lng, gmode.geolocation_state AS st FROM gmode LEFT JOIN gmed USING (z) WHERE rn = 1),
+pp AS (
+  SELECT DISTINCT i.order_id, i.seller_id FROM order_items i
+  WHERE i.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')
+), ppz AS (
+  SELECT pp.*, cg.lat AS clat, cg.lng AS clng, sg.lat AS slat, sg.lng AS slng,
+         cg.z IS NOT NULL AND sg.z IS NOT NULL AS both_found
+  FROM pp LEFT JOIN (SELECT o.order_id, c.customer_zip_code_prefix FROM market_orders o JOIN customers c USING (customer_id)) oc USING (order_id)
+  LEFT JOIN sellers s USING (seller_id)
+  LEFT JOIN g cg ON cg.z = oc.customer_zip_code_prefix LEFT JOIN g sg ON sg.z = s.seller_zip_code_prefix
+), d AS (SELECT acos(least(1.0, greatest(-1.0, (cos(clat * (pi() / 180)) * cos(slat * (pi() / 180)) * cos((slng - clng) * (pi() / 180)) + sin(clat * (pi() / 180)) * sin(slat * (pi() / 180)))))) * 6371.0 AS km FROM ppz WHERE both_found),
+s AS (SELECT count(*) AS n, avg(km) AS a, quantile_cont(km, 0.5) AS med, quantile_cont(km, 0.9) AS p90, max(km) AS mx FROM d)
+SELECT n AS pairs_with_distance, (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_distance_km, (sign(CAST((med) AS DOUBLE)) * floor(abs(CAST((med) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_distance_km,
+       (sign(CAST((p90) AS DOUBLE)) * floor(abs(CAST((p90) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS p90_distance_km, (sign(CAST((mx) AS DOUBLE)) * floor(abs(CAST((mx) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS max_distance_km
+FROM s
+) AS r13
+UNION ALL
+SELECT 'top_sellers' AS report_name, count(*) AS rows FROM (
+WITH di AS (SELECT oi.* FROM order_items oi WHERE oi.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')), rs AS (SELECT order_id, avg(review_score) AS score FROM reviews GROUP BY order_id),
+g AS (
+  SELECT seller_id, count(DISTINCT order_id) AS orders, count(*) AS items_sold, count(DISTINCT product_id) AS sku_count,
+         sum(price) AS gmv FROM di GROUP BY 1
+), top AS (SELECT * FROM g ORDER BY gmv DESC NULLS LAST, seller_id LIMIT 20),
+rv AS (
+  SELECT p.seller_id, count(rs.score) AS rev, avg(rs.score) AS a
+  FROM (SELECT DISTINCT seller_id, order_id FROM di) p LEFT JOIN rs USING (order_id) GROUP BY 1
+), t AS (SELECT sum(price) AS total FROM di)
+SELECT top.seller_id, orders, items_sold, sku_count, CAST(gmv AS DECIMAL(20,2)) AS product_gmv,
+       (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 10000 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(10000 AS DOUBLE) END) AS gmv_share, (CASE WHEN (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aiv,
+       (CASE WHEN (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_seller_gmv_per_order, coalesce(rev, 0) AS orders_with_review,
+       (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage, (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score,
+       CAST(dense_rank() OVER (ORDER BY gmv DESC NULLS LAST) AS INTEGER) AS gmv_rank
+FROM top LEFT JOIN rv USING (seller_id), t ORDER BY gmv DESC NULLS LAST, top.seller_id
+) AS r14
+UNION ALL
+SELECT 'seller_concentration' AS report_name, count(*) AS rows FROM (
+WITH sg AS (SELECT seller_id, sum(price) AS gmv FROM (SELECT oi.* FROM order_items oi WHERE oi.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) d GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY gmv DESC NULLS LAST, seller_id) AS rn FROM sg),
+s AS (
+  SELECT count(*) AS n, sum(gmv) AS total, quantile_cont(CAST(gmv * 100 AS DOUBLE), 0.5) AS med,
+         sum(gmv) FILTER (WHERE rn <= 10) AS t10, sum(gmv) FILTER (WHERE rn <= 50) AS t50, sum(gmv) FILTER (WHERE rn <= 100) AS t100
+  FROM r
+)
+SELECT n AS active_sellers, CAST(total AS DECIMAL(20,2)) AS total_product_gmv, (sign(CAST((med) AS DOUBLE)) * floor(abs(CAST((med) AS DOUBLE)) + 0.5) / 100.0::DOUBLE) AS median_seller_gmv,
+       (CASE WHEN (CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_seller_gmv, (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((t10) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((t10) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((t10) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS top_10_sellers_gmv_share,
+       (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((t50) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((t50) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((t50) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS top_50_sellers_gmv_share, (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((t100) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((t100) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((t100) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS top_100_sellers_gmv_share
+FROM s
+) AS r15
+UNION ALL
+SELECT 'payment_method_mix' AS report_name, count(*) AS rows FROM (
+WITH dp AS (SELECT p.* FROM payments p WHERE p.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')),
+g AS (SELECT payment_type, count(DISTINCT order_id) AS o, sum(payment_value) AS v FROM dp GROUP BY 1),
+t AS (SELECT count(DISTINCT order_id) AS orders, sum(payment_value) AS value FROM dp)
+SELECT payment_type, o AS orders_using_method, (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_usage_share,
+       CAST(v AS DECIMAL(20,2)) AS payment_value, (CASE WHEN (CAST((CAST((value) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((value) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((value) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((value) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((value) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS payment_value_share,
+       (CASE WHEN (CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((o) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_method_value_per_order_using_method
+FROM g, t ORDER BY v DESC NULLS LAST, payment_type
+) AS r16
+UNION ALL
+SELECT 'installment_distribution' AS report_name, count(*) AS rows FROM (
+WITH dp AS (SELECT * FROM (SELECT p.* FROM payments p WHERE p.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) x WHERE payment_type = 'credit_card' AND payment_installments > 0),
+g AS (SELECT payment_installments, count(*) AS r, sum(payment_value) AS v FROM dp GROUP BY 1),
+t AS (SELECT count(*) AS total FROM dp)
+SELECT CAST(payment_installments AS INTEGER) AS payment_installments, r AS credit_card_payment_records,
+       (CASE WHEN (CAST((total) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((total) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * sign(CAST((total) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((total) AS HUGEINT))) // (2 * abs(CAST((total) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS payment_record_share, CAST(v AS DECIMAL(20,2)) AS credit_card_payment_value,
+       (CASE WHEN (CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((v) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_credit_card_payment_value
+FROM g, t ORDER BY payment_installments
+) AS r17
+UNION ALL
+SELECT 'installment_usage' AS report_name, count(*) AS rows FROM (
+WITH per AS (
+  SELECT order_id,
+         bool_or(payment_type = 'credit_card' AND payment_installments > 0) AS card,
+         bool_or(payment_type = 'credit_card' AND payment_installments > 1) AS inst
+  FROM (SELECT p.* FROM payments p WHERE p.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) x GROUP BY 1
+), g AS (SELECT order_id, sum(price) AS gmv FROM order_items GROUP BY 1),
+o AS (SELECT per.*, g.gmv FROM per JOIN g USING (order_id) WHERE card),
+s AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE inst) AS i,
+         sum(gmv) FILTER (WHERE NOT inst) AS gn, sum(gmv) FILTER (WHERE inst) AS gi
+  FROM o
+)
+SELECT n AS credit_card_orders, i AS installment_orders, (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS installment_order_share,
+       (CASE WHEN (CAST((100 * CAST((n - i) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gn) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((n - i) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gn) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((n - i) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gn) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((n - i) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((n - i) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_product_value_non_installment_orders,
+       (CASE WHEN (CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gi) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gi) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gi) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((i) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_product_value_installment_orders
+FROM s
+) AS r18
+UNION ALL
+SELECT 'multiple_payments_summary' AS report_name, count(*) AS rows FROM (
+WITH per AS (SELECT order_id, count(*) AS r, count(DISTINCT payment_type) AS m FROM (SELECT p.* FROM payments p WHERE p.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) x GROUP BY 1),
+s AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE r > 1) AS mr, count(*) FILTER (WHERE m > 1) AS mm,
+         sum(r) AS recs, max(r) AS maxr, max(m) AS maxm
+  FROM per
+)
+SELECT n AS orders_with_payment, mr AS orders_with_multiple_payment_records,
+       (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((mr) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((mr) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((mr) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS multiple_payment_records_share, mm AS orders_with_multiple_payment_methods,
+       (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((mm) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((mm) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((mm) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS multiple_payment_methods_share, (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((recs) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((recs) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((recs) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_payment_records_per_order,
+       maxr AS max_payment_records_per_order, maxm AS max_payment_methods_per_order
+FROM s
+) AS r19
+UNION ALL
+SELECT 'primary_payment_method' AS report_name, count(*) AS rows FROM (
+WITH bt AS (SELECT order_id, payment_type, sum(payment_value) AS v FROM (SELECT p.* FROM payments p WHERE p.order_id IN (SELECT order_id FROM market_orders WHERE order_status = 'delivered')) x GROUP BY 1, 2),
+pr AS (
+  SELECT order_id, payment_type AS primary_payment_type,
+         row_number() OVER (PARTITION BY order_id ORDER BY v DESC, payment_type) AS rn
+  FROM bt
+), g AS (SELECT order_id, sum(price) AS gmv FROM order_items GROUP BY 1),
+s AS (SELECT primary_payment_type, count(*) AS orders, sum(gmv) AS gmv FROM pr JOIN g USING (order_id) WHERE rn = 1 GROUP BY 1)
+SELECT primary_payment_type, orders, CAST(gmv AS DECIMAL(20,2)) AS product_gmv, (CASE WHEN (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((orders) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aov
+FROM s ORDER BY gmv DESC NULLS LAST, primary_payment_type
+) AS r20
+UNION ALL
+SELECT 'delivery_overview' AS report_name, count(*) AS rows FROM (
+WITH d AS (
+  SELECT date_diff('second', o.order_purchase_timestamp, o.order_delivered_customer_date) AS sec, (CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE)) AS dev FROM market_orders o WHERE o.order_status = 'delivered'
+), s AS (
+  SELECT count(*) AS n, count(sec) AS n_sec, sum(sec) AS s_sec, quantile_cont(CAST(sec AS DOUBLE), 0.5) AS med,
+         quantile_cont(CAST(sec AS DOUBLE), 0.9) AS p90, count(dev) AS n_dev, count(*) FILTER (WHERE dev > 0) AS late,
+         sum(dev) AS s_dev, sum(dev) FILTER (WHERE dev > 0) AS s_late
+  FROM d
+)
+SELECT n AS delivered_orders, n_sec AS orders_with_delivery_timestamp, (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((n_sec) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((n_sec) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((n_sec) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS delivery_timestamp_coverage,
+       (CASE WHEN (CAST((n_sec * 86400) AS HUGEINT)) IS NULL OR (CAST((s_sec) AS HUGEINT)) IS NULL OR (CAST((n_sec * 86400) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_sec) AS HUGEINT)) * sign(CAST((n_sec * 86400) AS HUGEINT)) * CAST((2 * abs(CAST((s_sec) AS HUGEINT)) * 100 + abs(CAST((n_sec * 86400) AS HUGEINT))) // (2 * abs(CAST((n_sec * 86400) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_days, (sign(CAST((med / 86400.0) AS DOUBLE)) * floor(abs(CAST((med / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_delivery_days,
+       (sign(CAST((p90 / 86400.0) AS DOUBLE)) * floor(abs(CAST((p90 / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS p90_delivery_days, n_dev AS orders_with_delivery_comparison, late AS late_orders,
+       (CASE WHEN (CAST((n_dev) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n_dev) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n_dev) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n_dev) AS HUGEINT))) // (2 * abs(CAST((n_dev) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS late_delivery_rate, (CASE WHEN (CAST((n_dev) AS HUGEINT)) IS NULL OR (CAST((s_dev) AS HUGEINT)) IS NULL OR (CAST((n_dev) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_dev) AS HUGEINT)) * sign(CAST((n_dev) AS HUGEINT)) * CAST((2 * abs(CAST((s_dev) AS HUGEINT)) * 100 + abs(CAST((n_dev) AS HUGEINT))) // (2 * abs(CAST((n_dev) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_deviation_days,
+       (CASE WHEN (CAST((late) AS HUGEINT)) IS NULL OR (CAST((s_late) AS HUGEINT)) IS NULL OR (CAST((late) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_late) AS HUGEINT)) * sign(CAST((late) AS HUGEINT)) * CAST((2 * abs(CAST((s_late) AS HUGEINT)) * 100 + abs(CAST((late) AS HUGEINT))) // (2 * abs(CAST((late) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_late_days
+FROM s
+) AS r21
+UNION ALL
+SELECT 'fulfillment_stage_times' AS report_name, count(*) AS rows FROM (
+WITH d AS (
+  SELECT CASE WHEN date_diff('second', order_purchase_timestamp, order_approved_at) >= 0 THEN date_diff('second', order_purchase_timestamp, order_approved_at) END AS a,
+         CASE WHEN date_diff('second', order_approved_at, order_delivered_carrier_date) >= 0 THEN date_diff('second', order_approved_at, order_delivered_carrier_date) END AS c,
+         CASE WHEN date_diff('second', order_delivered_carrier_date, order_delivered_customer_date) >= 0 THEN date_diff('second', order_delivered_carrier_date, order_delivered_customer_date) END AS t
+  FROM market_orders WHERE order_status = 'delivered'
+), s AS (
+  SELECT sum(a) AS sa, count(a) AS na, quantile_cont(CAST(a AS DOUBLE), 0.5) AS ma,
+         sum(c) AS sc, count(c) AS nc, quantile_cont(CAST(c AS DOUBLE), 0.5) AS mc,
+         sum(t) AS st, count(t) AS nt, quantile_cont(CAST(t AS DOUBLE), 0.5) AS mt FROM d
+)
+SELECT (CASE WHEN (CAST((na * 3600) AS HUGEINT)) IS NULL OR (CAST((sa) AS HUGEINT)) IS NULL OR (CAST((na * 3600) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((sa) AS HUGEINT)) * sign(CAST((na * 3600) AS HUGEINT)) * CAST((2 * abs(CAST((sa) AS HUGEINT)) * 100 + abs(CAST((na * 3600) AS HUGEINT))) // (2 * abs(CAST((na * 3600) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_approval_time_hours, (sign(CAST((ma / 3600.0) AS DOUBLE)) * floor(abs(CAST((ma / 3600.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_approval_time_hours,
+       (CASE WHEN (CAST((nc * 86400) AS HUGEINT)) IS NULL OR (CAST((sc) AS HUGEINT)) IS NULL OR (CAST((nc * 86400) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((sc) AS HUGEINT)) * sign(CAST((nc * 86400) AS HUGEINT)) * CAST((2 * abs(CAST((sc) AS HUGEINT)) * 100 + abs(CAST((nc * 86400) AS HUGEINT))) // (2 * abs(CAST((nc * 86400) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_approved_to_carrier_days, (sign(CAST((mc / 86400.0) AS DOUBLE)) * floor(abs(CAST((mc / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_approved_to_carrier_days,
+       (CASE WHEN (CAST((nt * 86400) AS HUGEINT)) IS NULL OR (CAST((st) AS HUGEINT)) IS NULL OR (CAST((nt * 86400) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((st) AS HUGEINT)) * sign(CAST((nt * 86400) AS HUGEINT)) * CAST((2 * abs(CAST((st) AS HUGEINT)) * 100 + abs(CAST((nt * 86400) AS HUGEINT))) // (2 * abs(CAST((nt * 86400) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_carrier_to_customer_days, (sign(CAST((mt / 86400.0) AS DOUBLE)) * floor(abs(CAST((mt / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_carrier_to_customer_days
+FROM s
+) AS r22
+UNION ALL
+SELECT 'delivery_by_month' AS report_name, count(*) AS rows FROM (
+
+WITH d AS (
+  SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, date_diff('second', o.order_purchase_timestamp, o.order_delivered_customer_date) AS sec, (CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE)) AS dev
+  FROM market_orders o  WHERE o.order_status = 'delivered'
+), s AS (
+  SELECT month, count(*) AS n, count(sec) AS n_sec, sum(sec) AS s_sec,
+         quantile_cont(CAST(sec AS DOUBLE), 0.5) AS med, quantile_cont(CAST(sec AS DOUBLE), 0.9) AS p90,
+         count(dev) AS n_dev, count(*) FILTER (WHERE dev > 0) AS late, sum(dev) AS s_dev
+  FROM d GROUP BY 1
+)
+SELECT month, n AS delivered_orders, (CASE WHEN (CAST((n_sec * 86400) AS HUGEINT)) IS NULL OR (CAST((s_sec) AS HUGEINT)) IS NULL OR (CAST((n_sec * 86400) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_sec) AS HUGEINT)) * sign(CAST((n_sec * 86400) AS HUGEINT)) * CAST((2 * abs(CAST((s_sec) AS HUGEINT)) * 100 + abs(CAST((n_sec * 86400) AS HUGEINT))) // (2 * abs(CAST((n_sec * 86400) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_days,
+       (sign(CAST((med / 86400.0) AS DOUBLE)) * floor(abs(CAST((med / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_delivery_days, (sign(CAST((p90 / 86400.0) AS DOUBLE)) * floor(abs(CAST((p90 / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS p90_delivery_days,
+       late AS late_orders, (CASE WHEN (CAST((n_dev) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n_dev) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n_dev) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n_dev) AS HUGEINT))) // (2 * abs(CAST((n_dev) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS late_delivery_rate, (CASE WHEN (CAST((n_dev) AS HUGEINT)) IS NULL OR (CAST((s_dev) AS HUGEINT)) IS NULL OR (CAST((n_dev) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_dev) AS HUGEINT)) * sign(CAST((n_dev) AS HUGEINT)) * CAST((2 * abs(CAST((s_dev) AS HUGEINT)) * 100 + abs(CAST((n_dev) AS HUGEINT))) // (2 * abs(CAST((n_dev) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_deviation_days
+FROM s ORDER BY month
+) AS r23
+UNION ALL
+SELECT 'delivery_by_state' AS report_name, count(*) AS rows FROM (
+
+WITH d AS (
+  SELECT c.customer_state AS state, date_diff('second', o.order_purchase_timestamp, o.order_delivered_customer_date) AS sec, (CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE)) AS dev
+  FROM market_orders o JOIN customers c USING (customer_id) WHERE o.order_status = 'delivered'
+), s AS (
+  SELECT state, count(*) AS n, count(sec) AS n_sec, sum(sec) AS s_sec,
+         quantile_cont(CAST(sec AS DOUBLE), 0.5) AS med, quantile_cont(CAST(sec AS DOUBLE), 0.9) AS p90,
+         count(dev) AS n_dev, count(*) FILTER (WHERE dev > 0) AS late, sum(dev) AS s_dev
+  FROM d GROUP BY 1
+)
+SELECT state, n AS delivered_orders, (CASE WHEN (CAST((n_sec * 86400) AS HUGEINT)) IS NULL OR (CAST((s_sec) AS HUGEINT)) IS NULL OR (CAST((n_sec * 86400) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_sec) AS HUGEINT)) * sign(CAST((n_sec * 86400) AS HUGEINT)) * CAST((2 * abs(CAST((s_sec) AS HUGEINT)) * 100 + abs(CAST((n_sec * 86400) AS HUGEINT))) // (2 * abs(CAST((n_sec * 86400) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_days,
+       (sign(CAST((med / 86400.0) AS DOUBLE)) * floor(abs(CAST((med / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_delivery_days, (sign(CAST((p90 / 86400.0) AS DOUBLE)) * floor(abs(CAST((p90 / 86400.0) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS p90_delivery_days,
+       late AS late_orders, (CASE WHEN (CAST((n_dev) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n_dev) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n_dev) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n_dev) AS HUGEINT))) // (2 * abs(CAST((n_dev) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS late_delivery_rate, (CASE WHEN (CAST((n_dev) AS HUGEINT)) IS NULL OR (CAST((s_dev) AS HUGEINT)) IS NULL OR (CAST((n_dev) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_dev) AS HUGEINT)) * sign(CAST((n_dev) AS HUGEINT)) * CAST((2 * abs(CAST((s_dev) AS HUGEINT)) * 100 + abs(CAST((n_dev) AS HUGEINT))) // (2 * abs(CAST((n_dev) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_deviation_days
+FROM s ORDER BY avg_delivery_days DESC NULLS LAST, state
+) AS r24
+UNION ALL
+SELECT 'freight_overview' AS report_name, count(*) AS rows FROM (
+WITH o AS (
+  SELECT i.order_id, count(*) AS items_count, sum(price) AS gmv, sum(freight_value) AS freight
+  FROM order_items i JOIN market_orders m USING (order_id) WHERE m.order_status = 'delivered' GROUP BY 1
+), s AS (
+  SELECT count(*) AS n, sum(items_count) AS items, sum(gmv) AS gmv, sum(freight) AS freight,
+         quantile_cont(CAST(freight * 100 AS DOUBLE), 0.5) AS med FROM o
+)
+SELECT n AS orders_with_items, items AS items_sold, CAST(gmv AS DECIMAL(20,2)) AS product_gmv,
+       CAST(freight AS DECIMAL(20,2)) AS total_freight_value, (CASE WHEN (CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_freight_value_per_order,
+       (sign(CAST((med) AS DOUBLE)) * floor(abs(CAST((med) AS DOUBLE)) + 0.5) / 100.0::DOUBLE) AS median_freight_value_per_order, (CASE WHEN (CAST((100 * CAST((items) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((items) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((items) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((items) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((items) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_freight_value_per_item,
+       (CASE WHEN (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS freight_to_product_gmv_pct
+FROM s
+) AS r25
+UNION ALL
+SELECT 'freight_by_state' AS report_name, count(*) AS rows FROM (
+WITH o AS (
+  SELECT i.order_id, c.customer_state, sum(price) AS gmv, sum(freight_value) AS freight
+  FROM order_items i JOIN market_orders m USING (order_id) JOIN customers c USING (customer_id)
+  WHERE m.order_status = 'delivered' GROUP BY 1, 2
+), s AS (
+  SELECT customer_state AS state, count(*) AS n, sum(gmv) AS gmv, sum(freight) AS freight,
+         quantile_cont(CAST(freight * 100 AS DOUBLE), 0.5) AS med FROM o GROUP BY 1
+)
+SELECT state, n AS orders, CAST(gmv AS DECIMAL(20,2)) AS product_gmv, CAST(freight AS DECIMAL(20,2)) AS total_freight_value,
+       (CASE WHEN (CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((n) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_freight_value_per_order, (sign(CAST((med) AS DOUBLE)) * floor(abs(CAST((med) AS DOUBLE)) + 0.5) / 100.0::DOUBLE) AS median_freight_value_per_order,
+       (CASE WHEN (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((freight) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS freight_to_product_gmv_pct
+FROM s ORDER BY avg_freight_value_per_order DESC NULLS LAST, state
+) AS r26
+UNION ALL
+SELECT 'review_overview' AS report_name, count(*) AS rows FROM (
+WITH 
+rs AS (
+  SELECT order_id, count(*) AS n, avg(review_score) AS score,
+         coalesce(bool_or(trim(review_comment_message, ' ') <> ''), false) AS has_comment
+  FROM reviews GROUP BY order_id
+), d AS (
+  SELECT o.order_id, o.order_purchase_timestamp, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+         rs.score, rs.has_comment
+  FROM market_orders o LEFT JOIN rs USING (order_id) WHERE o.order_status = 'delivered'
+), s AS (
+  SELECT count(*) AS n, count(score) AS r, avg(score) AS a, quantile_cont(score, 0.5) AS med,
+         count(*) FILTER (WHERE score >= 4) AS pos, count(*) FILTER (WHERE score <= 2) AS neg,
+         count(*) FILTER (WHERE score IS NOT NULL AND has_comment) AS com
+  FROM d
+)
+SELECT n AS delivered_orders, r AS reviewed_orders, (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage,
+       (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score, (sign(CAST((med) AS DOUBLE)) * floor(abs(CAST((med) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_order_review_score,
+       pos AS positive_review_orders, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS positive_review_rate,
+       neg AS negative_review_orders, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS negative_review_rate,
+       com AS orders_with_comment, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS review_comment_rate
+FROM s
+) AS r27
+UNION ALL
+SELECT 'satisfaction_distribution' AS report_name, count(*) AS rows FROM (
+WITH 
+rs AS (
+  SELECT order_id, count(*) AS n, avg(review_score) AS score,
+         coalesce(bool_or(trim(review_comment_message, ' ') <> ''), false) AS has_comment
+  FROM reviews GROUP BY order_id
+), d AS (
+  SELECT o.order_id, o.order_purchase_timestamp, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+         rs.score, rs.has_comment
+  FROM market_orders o LEFT JOIN rs USING (order_id) WHERE o.order_status = 'delivered'
+), g AS (
+  SELECT CASE WHEN score <= 2 THEN 'negative' WHEN score >= 4 THEN 'positive' ELSE 'neutral/mixed' END AS satisfaction_group,
+         count(*) AS r, avg(score) AS a, count(*) FILTER (WHERE has_comment) AS com
+  FROM d WHERE score IS NOT NULL GROUP BY 1
+), t AS (SELECT sum(r) AS total FROM g)
+SELECT satisfaction_group, r AS reviewed_orders, (CASE WHEN (CAST((total) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((total) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * sign(CAST((total) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((total) AS HUGEINT))) // (2 * abs(CAST((total) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS reviewed_order_share,
+       (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score, com AS orders_with_comment, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS review_comment_rate
+FROM g, t ORDER BY CASE satisfaction_group WHEN 'negative' THEN 0 WHEN 'neutral/mixed' THEN 1 ELSE 2 END
+) AS r28
+UNION ALL
+SELECT 'reviews_by_month' AS report_name, count(*) AS rows FROM (
+WITH 
+rs AS (
+  SELECT order_id, count(*) AS n, avg(review_score) AS score,
+         coalesce(bool_or(trim(review_comment_message, ' ') <> ''), false) AS has_comment
+  FROM reviews GROUP BY order_id
+), d AS (
+  SELECT o.order_id, o.order_purchase_timestamp, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+         rs.score, rs.has_comment
+  FROM market_orders o LEFT JOIN rs USING (order_id) WHERE o.order_status = 'delivered'
+), g AS (
+  SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, count(*) AS n, count(score) AS r,
+         avg(score) AS a, count(*) FILTER (WHERE score >= 4) AS pos, count(*) FILTER (WHERE score <= 2) AS neg
+  FROM d GROUP BY 1
+)
+SELECT month, n AS delivered_orders, r AS reviewed_orders, (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage,
+       (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS positive_review_rate, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS negative_review_rate
+FROM g ORDER BY month
+) AS r29
+UNION ALL
+SELECT 'reviews_by_timeliness' AS report_name, count(*) AS rows FROM (
+WITH 
+rs AS (
+  SELECT order_id, count(*) AS n, avg(review_score) AS score,
+         coalesce(bool_or(trim(review_comment_message, ' ') <> ''), false) AS has_comment
+  FROM reviews GROUP BY order_id
+), d AS (
+  SELECT o.order_id, o.order_purchase_timestamp, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+         rs.score, rs.has_comment
+  FROM market_orders o LEFT JOIN rs USING (order_id) WHERE o.order_status = 'delivered'
+), x AS (
+  SELECT score, CAST(order_delivered_customer_date AS DATE) - CAST(order_estimated_delivery_date AS DATE) AS dev
+  FROM d WHERE score IS NOT NULL
+), g AS (
+  SELECT CASE WHEN dev < 0 THEN 'early' WHEN dev = 0 THEN 'on estimated date' WHEN dev <= 3 THEN '1-3 days late'
+              WHEN dev <= 7 THEN '4-7 days late' ELSE '8+ days late' END AS delivery_group,
+         count(*) AS r, sum(dev) AS s_dev, avg(score) AS a,
+         count(*) FILTER (WHERE score >= 4) AS pos, count(*) FILTER (WHERE score <= 2) AS neg
+  FROM x WHERE dev IS NOT NULL GROUP BY 1
+)
+SELECT delivery_group, r AS reviewed_orders, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((s_dev) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_dev) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((s_dev) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_deviation_days,
+       (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS positive_review_rate, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS negative_review_rate
+FROM g
+) AS r30
