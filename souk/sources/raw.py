@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.catalog import RAW_SCHEMAS, RAW_TABLES
@@ -26,14 +26,17 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """
     schema = RAW_SCHEMAS[table]
     df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-    return df.select(
-        [
-            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(
-                f.name
-            )
-            for f in schema.fields
-        ]
-    )
+    return df.select([_typed(df, table, f.name, f.dataType) for f in schema.fields])
+
+
+def _typed(df: DataFrame, table: str, name: str, dtype) -> Column:
+    """The column in its declared type; a stored value that does not fit raises, whatever the session's ANSI mode."""
+    if df.schema[name].dataType == dtype:
+        return F.col(name)
+    cast = F.col(name).try_cast(dtype)
+    message = F.lit(f"{table}.{name}: value does not fit {dtype.simpleString()}: ")
+    failed = F.col(name).isNotNull() & cast.isNull()
+    return F.when(failed, F.raise_error(F.concat(message, F.col(name).cast("string")))).otherwise(cast).alias(name)
 
 
 class RawTables(Mapping):

@@ -61,3 +61,24 @@ def test_audit_counts_each_kind_of_violation(spark):
     assert got["market_orders.fk.customer_id"] == 1
     assert got["customers.pk"] == 0 and got["market_orders.not_null"] == 0
     assert all(v >= 0 for v in got.values())
+
+
+def test_parquet_source_with_a_value_that_does_not_fit_fails(spark):
+    from souk.sources.raw import read_table
+
+    folder = tempfile.mkdtemp(prefix="souk-parquet-")
+    # made-up payment rows whose installment count is stored as text
+    bad = spark.createDataFrame(
+        [("o1", 1, "credit_card", "two", "10.00")],
+        "order_id string, payment_sequential int, payment_type string, payment_installments string, payment_value string",
+    )
+    bad.write.parquet(f"{folder}/payments.parquet")
+    with pytest.raises(Exception, match="does not fit"):
+        read_table(spark, folder, "payments").collect()
+    good = spark.createDataFrame(
+        [("o1", 1, "credit_card", "2", "10.00")],
+        "order_id string, payment_sequential int, payment_type string, payment_installments string, payment_value string",
+    )
+    good.write.parquet(f"{folder}/ok/payments.parquet")
+    row = read_table(spark, f"{folder}/ok", "payments").first()
+    assert row["payment_installments"] == 2 and str(row["payment_value"]) == "10.00"
