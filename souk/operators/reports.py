@@ -258,16 +258,18 @@ def category_performance(m: Model) -> DataFrame:
 def top_products(m: Model, n: int = 20) -> DataFrame:
     """The n products with the largest delivered GMV (ties by product_id), with reach and reviews."""
     di = delivered_items(m)
-    per_product = di.groupBy("product_id").agg(
+    # rank on GMV alone (one partial-aggregated sum), then count distinct orders and sellers for the survivors only
+    gmv = di.groupBy("product_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
+    top_ids = gmv.orderBy(F.col("product_gmv").desc_nulls_last(), "product_id").limit(n)
+    top_items = di.join(F.broadcast(top_ids.select("product_id")), "product_id", "left_semi")  # at most n products
+    top = top_items.groupBy("product_id").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items_sold"),
         F.countDistinct("seller_id").alias("active_sellers"),
         F.sum("price").cast(MONEY).alias("product_gmv"),
         F.min("category").alias("category"),
     )
-    top = per_product.orderBy(F.col("product_gmv").desc_nulls_last(), "product_id").limit(n)
     total = di.agg(F.sum("price").cast(MONEY).alias("_total"))
-    top_items = di.join(F.broadcast(top.select("product_id")), "product_id", "left_semi")  # at most n rows
     revs = attribute_reviews(top_items, order_review_scores(m.reviews), ["product_id"])
     out = _one_row(top.join(revs, "product_id", "left"), total).select(
         "product_id",
@@ -603,15 +605,17 @@ def _seller_gmv(m: Model) -> DataFrame:
 def top_sellers(m: Model, n: int = 20) -> DataFrame:
     """The n sellers with the largest delivered GMV (ties by seller_id), with reach and reviews."""
     di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    per_seller = di.groupBy("seller_id").agg(
+    # rank on GMV alone, then count distinct orders and products for the survivors only
+    gmv = di.groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
+    top_ids = gmv.orderBy(F.col("product_gmv").desc_nulls_last(), "seller_id").limit(n)
+    top_items = di.join(F.broadcast(top_ids.select("seller_id")), "seller_id", "left_semi")  # at most n sellers
+    top = top_items.groupBy("seller_id").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items_sold"),
         F.countDistinct("product_id").alias("sku_count"),
         F.sum("price").cast(MONEY).alias("product_gmv"),
     )
-    top = per_seller.orderBy(F.col("product_gmv").desc_nulls_last(), "seller_id").limit(n)
     total = di.agg(F.sum("price").cast(MONEY).alias("_total"))
-    top_items = di.join(F.broadcast(top.select("seller_id")), "seller_id", "left_semi")  # at most n rows
     revs = attribute_reviews(top_items, order_review_scores(m.reviews), ["seller_id"])
     out = _one_row(top.join(revs, "seller_id", "left"), total).select(
         "seller_id",
