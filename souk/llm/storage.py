@@ -1,0 +1,22 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from souk.functions.lineage import checkpoint_folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` once as a fresh Parquet table in the shared folder and return a reader of it.
+
+    Used where several branches read one derived result, and where a layout
+    (partition numbers, row positions) must not be computed twice. Columns
+    are compressed, and a lost executor only costs a new read.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_folder(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
