@@ -6,15 +6,19 @@ columns (digests, counts, identifiers) from its operator's full output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.content_sort import exact_copies
 from souk.llm.curriculum_mix import curriculum_mix, cycled_plan
 from souk.llm.hilbert_shards import hilbert_shards
 from souk.llm.license_scan import license_scan
+from souk.llm.posting_search import nearest_vectors
+from souk.llm.quality_vote import SAMPLE, Voters, fit_voters, quality_score
 from souk.llm.words import SPACED_WORD
 
+#: Documents with at least this quality score stay.
+KEPT_SCORE = 0.7
 #: Mean weight and ramp of the sources in turn: the heaviest fade out, the lightest come in late.
 SOURCE_CYCLE = [(5.0, -0.5), (2.0, 0.0), (1.0, 0.5)]
 
@@ -23,11 +27,39 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def word_count(text: str = "text"):
+def word_count(text: str = "text") -> Column:
     """Number of words between ASCII white space; null for a null text."""
     return F.regexp_count(F.col(text), F.lit(SPACED_WORD)).cast("long")
 
 
+def held_out() -> Column:
+    """Documents whose labels are kept for measuring, never for fitting."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+
+
+def quality_voters(spark: SparkSession, root: str) -> Voters:
+    """The quality model, fitted on a bounded sample of labels outside the held-out quarter."""
+    labels = table(spark, root, "labels").where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    # SAMPLE rows of two numbers
+    sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id", "quality")).limit(SAMPLE))
+    texts = table(spark, root, "documents").select("doc_id", "text")
+    return fit_voters(texts.join(sample, "doc_id"), label="quality")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every whole text, and whether the document would stay."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    score = quality_score(docs, quality_voters(spark, root))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= KEPT_SCORE).cast("int")
+    )
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, searched among all."""
+    return nearest_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Documents in 24 shards of equal row counts along a curve through language, source and length."""
     whole = F.coalesce(F.col("text"), F.lit(""))
