@@ -15,6 +15,7 @@ from souk.llm.hilbert_shards import hilbert_shards
 from souk.llm.license_scan import license_scan
 from souk.llm.posting_search import nearest_vectors
 from souk.llm.quality_vote import SAMPLE, Voters, fit_voters, quality_score
+from souk.llm.shingle_join import similar_documents
 from souk.llm.words import SPACED_WORD
 
 #: Documents with at least this quality score stay.
@@ -108,3 +109,8 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(found["labels"], ",").alias("labels"),
         found["score"].alias("score"),
     )
+
+
+def similar_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return similar_documents(table(spark, root, "documents").select("doc_id", "text"))
