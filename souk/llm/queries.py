@@ -6,16 +6,22 @@ columns (digests, counts, identifiers) from its operator's full output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.functions.lineage import checkpoint_folder
 from souk.llm.content_sort import exact_copies
 from souk.llm.curriculum_mix import curriculum_mix, cycled_plan
 from souk.llm.hilbert_shards import hilbert_shards
 from souk.llm.license_scan import license_scan
+from souk.llm.merge_dropout import encode_documents, read_model
 from souk.llm.posting_search import nearest_vectors
 from souk.llm.quality_vote import SAMPLE, Voters, fit_voters, quality_score
+from souk.llm.reply_examples import reply_examples, transcript_digests
 from souk.llm.shingle_join import similar_documents
+from souk.llm.warc import read_archives, write_archives
 from souk.llm.words import SPACED_WORD
 
 #: Documents with at least this quality score stay.
@@ -114,3 +120,29 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def similar_text_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies."""
     return similar_documents(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def varied_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every whole text under merge-dropout, and whether they decode to it."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return encode_documents(docs, read_model()).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "restored")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """One row per conversation, read back from its training examples."""
+    return transcript_digests(reply_examples(turns)).withColumnRenamed("conversation", "conv_id")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it comes back from web archives written for it."""
+    path = f"{checkpoint_folder(spark)}/archives/{uuid.uuid4().hex}"
+    write_archives(table(spark, root, "pages").select("page_id", "url", "html"), path)
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d*):", 1).try_cast("long")
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "complete",
+    )
