@@ -1,26 +1,23 @@
-"""Cutting long lineages with reliable checkpoints in the cluster's shared folder."""
+"""Stored intermediate results in the cluster's shared folder."""
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
+    """The shared folder for checkpoints and intermediate tables.
 
-    A session without one (a local run) gets a fresh scratch folder, which is
-    then set as its checkpoint folder so later jobs reuse it.
+    `spark.checkpoint.dir` names it. Without that setting a folder inside the
+    session's warehouse serves, which every executor can reach as well.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="souk-")
-        sc.setCheckpointDir(folder)
-    elif sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -32,3 +29,15 @@ def cut(df: DataFrame) -> DataFrame:
     """
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` once as a fresh Parquet table in the shared folder and return a reader of it.
+
+    For layouts that must not be computed twice (partition numbers, row
+    positions) and for wide rows: columns are compressed and pruned on reading.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_folder(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

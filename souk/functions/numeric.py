@@ -66,3 +66,18 @@ def round_half_away(x: Column | str, scale: int = 2) -> Column:
 def safe_div(num: Column | str, den: Column | str) -> Column:
     """num / den as a double, NULL when den is 0 or NULL (never raises)."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+#: Least common multiple of 1 to 20.
+_SCORE_PARTS = 232_792_560
+
+
+def mean_score(score: Column | str, scale: int = 2) -> Column:
+    """Aggregate: the mean of per-order mean scores, rounded half away from zero.
+
+    An order's mean is a sum of whole scores over its number of reviews, so in
+    parts of 1/232792560 it is a whole number for up to 20 reviews; adding
+    these keeps ties exact where a mean of doubles would not.
+    """
+    parts = F.round(_col(score) * _SCORE_PARTS).cast(_WIDE)
+    return ratio(F.sum(parts), F.count(_col(score)).cast(_WIDE) * _SCORE_PARTS, scale)

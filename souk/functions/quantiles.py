@@ -1,101 +1,51 @@
 """Exact interpolated percentiles and average ranks that scale with skew.
 
-Both rest on one distributed layout of a column:
+Both rest on one distributed layout of a column, the same at every size:
 
 1. Rows are reduced to distinct values with their multiplicity (a shuffle
    with map-side combine), so a value repeated a billion times is one row.
-2. A group with more than `small` distinct values is cut into about
-   `buckets` value ranges at approximate split points (a bounded-memory
-   sketch, computed for such groups only). The ranges follow the value
-   order, so they never split equal values. Smaller groups are one range.
-3. A prefix sum over the small table of range totals gives every range its
-   starting position; within a range, a window over its distinct values
-   (one range per task) gives exact positions.
-
-So no task ever sorts or holds more than one value range of one group,
-whatever the size of the column or of a hot group, and nothing is collected. Percentiles
-interpolate between the values at 0-based positions floor(q*(n-1)) and
-ceil(q*(n-1)) (the usual linear, PERCENTILE_CONT rule);
-average ranks give tied values the mean of the positions they occupy.
+2. The counts are range-partitioned by group and value and written once with
+   their partition number, so ranges are fixed and never split equal values.
+3. Prefix sums over the totals of each (group, partition) give every range its
+   starting position; a window inside the range gives exact positions.
+
+So no task ever holds more than one value range, whatever the size of the
+column or of a hot group, and nothing is collected. Percentiles interpolate
+between the values at 0-based positions floor(q*(n-1)) and ceil(q*(n-1)) (the
+usual linear, PERCENTILE_CONT rule); average ranks give tied values the mean
+of the positions they occupy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.lineage import cut
-
-DEFAULT_BUCKETS = 64
-# Groups with at most this many distinct values are ranked or cut in one piece.
-SMALL_GROUP = 100_000
-_SKETCH_ACCURACY = 1000
-
+from souk.functions.lineage import cut, stored
 
-def _join_groups(left: DataFrame, right: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
-    if by:
-        return left.join(right, by, how)
-    return left.crossJoin(F.broadcast(right))
 
-
-def _value_counts(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    return (
-        df.select(*by, F.col(value).cast("double").alias("_v"))
+def _positions(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Distinct non-NULL values per group (a struct `_g`) with count `_c`, last position `_end` and group size `_n`."""
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("_all"))
+    counts = (
+        df.select(group.alias("_g"), F.col(value).cast("double").alias("_v"))
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy(*by, "_v")
+        .groupBy("_g", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-
-
-def _group_sizes(vc: DataFrame, by: list[str]) -> DataFrame:
-    return vc.groupBy(*by).agg(F.count(F.lit(1)).alias("_nd"), F.sum("_c").alias("_n"))
-
-
-def _any_large(groups: DataFrame, small: int) -> bool:
-    """Whether any group has more than `small` distinct values (a one-row probe job).
-
-    The answer picks the plan: without large groups the value-count path alone
-    is exact and bounded, and the range-bucketed branch is left out entirely.
-    """
-    return bool(groups.where(F.col("_nd") > small).limit(1).count())
-
-
-def _layout(vc: DataFrame, groups: DataFrame, by: list[str], buckets: int, small: int, few_rows: bool = False):
-    """Range bucket and bucket start for each distinct value.
-
-    Groups with at most `small` distinct values form one range (bucket 0);
-    larger groups are cut at approximate split points computed for them only.
-    `few_rows` says the whole input has at most `small` rows, which settles it.
-    """
-    if few_rows or not _any_large(groups, small):
-        vcb = vc.select(*by, "_v", "_c", F.lit(0).alias("_b"))
-        starts = vcb.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc")).withColumn("_start", F.lit(0).cast("long"))
-        return vcb, starts
-    fracs = [i / buckets for i in range(1, buckets)]
-    big = groups.where(F.col("_nd") > small).select(*by)
-    splits = _join_groups(vc, big, by, "left_semi" if by else "inner").groupBy(*by).agg(
-        F.array_distinct(F.percentile_approx("_v", fracs, _SKETCH_ACCURACY)).alias("_splits")
-    )
-    bucket = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_splits", lambda s: s < F.col("_v")))
-    )
-    with_splits = vc.join(splits, by, "left") if by else vc.join(F.broadcast(splits), F.lit(True), "left")
-    vcb = with_splits.select(*by, "_v", "_c", bucket.alias("_b"))
-    order = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        vcb.groupBy(*by, "_b")
-        .agg(F.sum("_c").alias("_bc"))
-        .withColumn("_start", F.coalesce(F.sum("_bc").over(order), F.lit(0)))
+    ranges = stored(counts.repartitionByRange("_g", "_v").withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy("_g", "_range").agg(F.sum("_c").alias("_total"))
+    group_wide = Window.partitionBy("_g")
+    before = F.sum("_total").over(group_wide.orderBy("_range")) - F.col("_total")
+    starts = totals.select("_g", "_range", before.alias("_start"), F.sum("_total").over(group_wide).alias("_n"))
+    inside = Window.partitionBy("_g", "_range").orderBy("_v")
+    return (
+        ranges.withColumn("_end", F.sum("_c").over(inside))
+        .join(starts, ["_g", "_range"])
+        .withColumn("_end", F.col("_start") + F.col("_end"))
     )
-    return vcb, starts
-
-
-def _positions_in_range(vcb: DataFrame, by: list[str]) -> DataFrame:
-    """Cumulative count of each distinct value within its value range."""
-    w = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    return vcb.withColumn("_cum", F.sum("_c").over(w))
 
 
 def percentiles(
@@ -104,136 +54,47 @@ def percentiles(
     qs: Sequence[float],
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    small: int = SMALL_GROUP,
-    bounded: bool = False,
 ) -> DataFrame:
     """Exact interpolated percentiles of `value` per group of `by`.
 
     Returns one row per group that has a non-NULL value, with `by`, `n` (the
-    non-NULL count) and one double column per q (named by `names`). Groups
-    with at most `small` distinct values use Spark's exact `percentile` over
-    their value counts (memory bounded by `small` per group); larger groups
-    use the range-bucketed positions, so no group is ever held whole.
-
-    `bounded=True` declares that the value has a small fixed domain (whole
-    cents of an order, whole seconds of a delivery, review scores), so every
-    group has few distinct values whatever the data size; the value-count
-    path alone is then used, with a much smaller plan.
+    non-NULL count) and one double column per q (named by `names`).
     """
     by = list(by)
     names = list(names or [f"p{int(round(q * 100))}" for q in qs])
-    vc = _value_counts(df, value, by)
-    if bounded:
-        return _counted_percentiles(vc, by, qs, names)
-    groups = _group_sizes(vc, by)
-    if not _any_large(groups, small):
-        return _counted_percentiles(vc, by, qs, names)
-    small_vc = _join_groups(vc, groups.where(F.col("_nd") <= small).select(*by), by, "left_semi" if by else "inner")
-    exact = _counted_percentiles(small_vc, by, qs, names)
-    big_vc = _join_groups(vc, groups.where(F.col("_nd") > small).select(*by), by, "left_semi" if by else "inner")
-    return exact.unionByName(_bucketed_percentiles(big_vc, by, qs, names, buckets, small))
 
-
-def _counted_percentiles(vc: DataFrame, by: list[str], qs, names) -> DataFrame:
-    """Spark's exact `percentile` over (value, count) rows, per group."""
-    exact = vc.groupBy(*by).agg(
-        F.sum("_c").alias("n"),
-        F.percentile("_v", F.array(*[F.lit(float(q)) for q in qs]), F.col("_c")).alias("_ps"),
-    ).select(*by, "n", *[F.col("_ps")[j].alias(name) for j, name in enumerate(names)])
-    return exact.where(F.col("n").isNotNull())  # a global aggregate over no rows still gives one row
-
-
-def _bucketed_percentiles(vc, by, qs, names, buckets, small) -> DataFrame:
-    groups = _group_sizes(vc, by)
-    vcb, starts = _layout(vc, groups, by, buckets, small)
-    counts = groups.select(*by, "_n")
-    # 0-based fractional position x = q*(n-1); the two ends are 1-based positions floor(x)+1, ceil(x)+1
-    targets = counts.select(
-        *by,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(j).alias("j"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("pos"))
-                    for j, q in enumerate(qs)
-                ]
-            )
-        ).alias("t"),
-    ).select(*by, "_n", F.col("t.j").alias("_j"), F.col("t.pos").alias("_pos"))
-    ends = targets.select(
-        *by,
-        "_j",
-        F.explode(
-            F.array(
-                F.struct(F.lit("lo").alias("k"), (F.floor("_pos") + 1).alias("p")),
-                F.struct(F.lit("hi").alias("k"), (F.ceil("_pos") + 1).alias("p")),
-            )
-        ).alias("e"),
-    ).select(*by, "_j", F.col("e.k").alias("_k"), F.col("e.p").alias("_p"))
-    needed = _join_groups(ends, starts, by).where(
-        (F.col("_start") < F.col("_p")) & (F.col("_p") <= F.col("_start") + F.col("_bc"))
-    )
-    ranged = vcb.join(needed.select(*by, "_b").distinct(), by + ["_b"], "left_semi")
-    hits = (
-        _positions_in_range(ranged, by)
-        .join(needed.select(*by, "_b", "_j", "_k", "_p", "_start"), by + ["_b"])
-        .where(F.col("_start") + F.col("_cum") >= F.col("_p"))
-        .groupBy(*by, "_j", "_k")
-        .agg(F.min("_v").alias("_val"))
-    )
-    ends_val = hits.groupBy(*by, "_j").agg(
-        F.max(F.when(F.col("_k") == "lo", F.col("_val"))).alias("_lo"),
-        F.max(F.when(F.col("_k") == "hi", F.col("_val"))).alias("_hi"),
+    def at(position: Column) -> Column:
+        """The value that occupies a 0-based position."""
+        return F.max(F.when((F.col("_end") - F.col("_c") <= position) & (position < F.col("_end")), F.col("_v")))
+
+    place = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs]
+    ends = [e for j, p in enumerate(place) for e in (at(F.floor(p)).alias(f"_lo{j}"), at(F.ceil(p)).alias(f"_hi{j}"))]
+    found = _positions(df, value, by).groupBy("_g").agg(F.first("_n").alias("_n"), *ends)
+    return found.select(
+        *([F.col("_g")[b].alias(b) for b in by]),
+        F.col("_n").alias("n"),
+        *[
+            (F.col(f"_lo{j}") + (p - F.floor(p)) * (F.col(f"_hi{j}") - F.col(f"_lo{j}"))).alias(name)
+            for j, (p, name) in enumerate(zip(place, names))
+        ],
     )
-    interp = ends_val.join(targets, by + ["_j"]).select(
-        *by,
-        "_n",
-        "_j",
-        (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))).alias("_q"),
-    )
-    return interp.groupBy(*by).agg(
-        F.max("_n").alias("n"),
-        *[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(name) for j, name in enumerate(names)],
-    ).where(F.col("n").isNotNull())
 
 
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    rank_col: str = "rank",
-    buckets: int = DEFAULT_BUCKETS,
-    small: int = SMALL_GROUP,
-    few_rows: bool = False,
-) -> DataFrame:
+def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """One row per (group, distinct non-NULL value) with its ascending average rank.
 
     The value column keeps its name and is cast to double; ties share the mean
     of the positions they occupy.
     """
     by = list(by)
-    vc = _value_counts(df, value, by)
-    vcb, starts = _layout(vc, _group_sizes(vc, by), by, buckets, small, few_rows)
-    return (
-        _positions_in_range(vcb, by)
-        .join(starts.select(*by, "_b", "_start"), by + ["_b"])
-        .select(
-            *by,
-            F.col("_v").alias(value),
-            (F.col("_start") + F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(rank_col),
-        )
+    return _positions(df, value, by).select(
+        *[F.col("_g")[b].alias(b) for b in by],
+        F.col("_v").alias(value),
+        (F.col("_end") - (F.col("_c") - 1) / 2.0).alias(rank_col),
     )
 
 
-def average_ranks(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    rank_col: str = "rank",
-    buckets: int = DEFAULT_BUCKETS,
-    small: int = SMALL_GROUP,
-) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """Append the ascending average rank of `value` within each group of `by`.
 
     Ties share the mean of the positions they occupy (10, 20, 20, 30 give 1,
@@ -242,19 +103,12 @@ def average_ranks(
     rank side, and adaptive execution splits a skewed join partition.
     """
     by = list(by)
-    ranked = value_ranks(df, value, by, rank_col, buckets, small).withColumnRenamed(value, "_v")
+    ranked = value_ranks(df, value, by, rank_col).withColumnRenamed(value, "_v")
     keyed = df.withColumn("_v", F.col(value).cast("double"))
     return keyed.join(ranked, by + ["_v"], "left").drop("_v")
 
 
-def ranked_pairs(
-    df: DataFrame,
-    x: str,
-    y: str,
-    by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    keep: Sequence[str] = (),
-) -> DataFrame:
+def ranked_pairs(df: DataFrame, x: str, y: str, by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Complete (x, y) rows of `df` with both columns' average ranks `_rx`, `_ry`.
 
     Rows missing x or y are dropped first, so both rankings use the same
@@ -267,15 +121,12 @@ def ranked_pairs(
             F.col("_x").isNotNull() & F.col("_y").isNotNull() & ~F.isnan("_x") & ~F.isnan("_y")
         )
     )
-    few = base.limit(SMALL_GROUP + 1).count() <= SMALL_GROUP  # reads the stored rows, stops early
-    rx = value_ranks(base, "_x", by, "_rx", buckets, few_rows=few)
-    ry = value_ranks(base, "_y", by, "_ry", buckets, few_rows=few)
+    rx = value_ranks(base, "_x", by, "_rx")
+    ry = value_ranks(base, "_y", by, "_ry")
     return base.join(rx, by + ["_x"]).join(ry, by + ["_y"])
 
 
-def spearman(
-    df: DataFrame, x: str, y: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Spearman rank correlation per group: `by`, n and rho.
 
     Rows missing x or y are dropped first; each column is then ranked with
@@ -284,7 +135,7 @@ def spearman(
     than a division error.
     """
     by = list(by)
-    return ranked_pairs(df, x, y, by, buckets).groupBy(*by).agg(
+    return ranked_pairs(df, x, y, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.try_divide(
             F.covar_pop("_rx", "_ry"), F.sqrt(F.var_pop("_rx") * F.var_pop("_ry"))

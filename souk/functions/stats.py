@@ -1,107 +1,83 @@
 """Student t tail probabilities and quantiles as vectorised Spark functions.
 
 Spark has no t distribution. These pandas UDFs run only on result rows (one
-per test), never on the data path. Each is self-contained so that executors
-need nothing but NumPy and pandas.
+per test), never on the data path.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# nodes and weights of the half-line rule s = exp(pi/2 * sinh(k)); it covers every scale of s that doubles can hold
+_STEP = 1 / 64
+_K = np.arange(-4.5, 4.5, _STEP)
+_NODES = np.exp(np.pi / 2 * np.sinh(_K))
+_WEIGHTS = _STEP * np.pi / 2 * np.cosh(_K) * _NODES
 
-def _t_sf2(t: float, dof: float) -> float:
-    """Two-sided tail probability P(|T| >= |t|) for Student t with `dof` degrees."""
-    import math
 
-    if t is None or dof is None or math.isnan(t) or math.isnan(dof) or dof <= 0:
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    if dof > 1e7:  # the t distribution is normal to within 1e-7 here
-        return math.erfc(abs(t) / math.sqrt(2.0))
-    x = dof / (dof + t * t)
-    a, b = dof / 2.0, 0.5
-
-    def betacf(a: float, b: float, x: float) -> float:
-        tiny = 1e-300
-        qab, qap, qam = a + b, a + 1.0, a - 1.0
-        c, d = 1.0, 1.0 - qab * x / qap
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        h = d
-        for m in range(1, 100000):
-            m2 = 2 * m
-            aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-            d = 1.0 + aa * d
-            d = 1.0 / (d if abs(d) > tiny else tiny)
-            c = 1.0 + aa / c
-            c = c if abs(c) > tiny else tiny
-            h *= d * c
-            aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-            d = 1.0 + aa * d
-            d = 1.0 / (d if abs(d) > tiny else tiny)
-            c = 1.0 + aa / c
-            c = c if abs(c) > tiny else tiny
-            delta = d * c
-            h *= delta
-            if abs(delta - 1.0) < 1e-15:
-                break
-        return h
-
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * betacf(b, a, 1.0 - x) / b
+def _gamma_ratio(z: float) -> float:
+    """gamma(z + 1/2) / (gamma(z) * sqrt(z)), by its asymptotic series above 30 and recurrence up to there."""
+    factor, start = 1.0, z
+    while z < 30:
+        factor *= z / (z + 0.5)
+        z += 1
+    r = 1 / z
+    series = 1 - r / 8 + r**2 / 128 + 5 * r**3 / 1024 - 21 * r**4 / 32768 - 399 * r**5 / 262144 + 869 * r**6 / 4194304
+    return factor * series * math.sqrt(z / start)
 
 
-def _t_crit(conf: float, dof: float) -> float:
-    """The t value whose two-sided tail probability is 1 - conf."""
-    import math
+def t_tails(t: float, dof: float) -> float:
+    """Two-sided tail probability P(|T| >= |t|) for Student t with `dof` degrees, by integrating the density.
 
-    if dof is None or math.isnan(dof) or dof <= 0:
+    The density at t is taken out of the integral, so small tails keep their
+    relative accuracy; one rule serves all degrees of freedom.
+    """
+    if math.isnan(t) or math.isnan(dof) or dof <= 0:
         return float("nan")
-    alpha = 1.0 - conf
-    lo, hi = 0.0, 1.0
-    while _t_sf2(hi, dof) > alpha:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if _t_sf2(mid, dof) > alpha:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
-
-
-def _series_map(fn, *cols: pd.Series) -> pd.Series:
-    out = [fn(*vals) for vals in zip(*cols)]
-    return pd.Series(out, dtype="float64")
-
-
-def _p_values(t: pd.Series, dof: pd.Series) -> pd.Series:
-    return _series_map(lambda a, b: _t_sf2(float(a), float(b)), t.astype("float64"), dof.astype("float64"))
+    t = abs(t)
+    if math.isinf(t):
+        return 0.0
+    power = -(dof + 1) / 2
+    beyond = np.exp(power * np.log1p(_NODES * (2 * t + _NODES) / (dof + t * t)))
+    density = _gamma_ratio(dof / 2) / math.sqrt(2 * math.pi) * math.exp(power * math.log1p(t * t / dof))
+    return min(1.0, 2 * density * float((_WEIGHTS * beyond).sum()))
 
 
-def _quantiles(conf: pd.Series, dof: pd.Series) -> pd.Series:
-    return _series_map(lambda c, d: _t_crit(float(c), float(d)), conf.astype("float64"), dof.astype("float64"))
+def t_quantile(confidence: float, dof: float) -> float:
+    """The t value whose two-sided tail probability is 1 - confidence."""
+    if math.isnan(dof) or dof <= 0:
+        return float("nan")
+    low, high = 0.0, 1.0
+    while t_tails(high, dof) > 1 - confidence:
+        high *= 2
+    while (middle := (low + high) / 2) not in (low, high):
+        low, high = (middle, high) if t_tails(middle, dof) > 1 - confidence else (low, middle)
+    return high
 
 
 def t_two_sided_p(t: Column, dof: Column) -> Column:
     """Two-sided p-value of a t statistic; NULL when t or the degrees are NULL."""
-    udf = F.pandas_udf(_p_values, "double")  # built per call: workers import this module without a session
-    return F.when(t.isNotNull() & dof.isNotNull() & (dof > 0), udf(t.cast("double"), dof.cast("double")))
+
+    @F.pandas_udf("double")  # made per call: workers import this module without a session
+    def tails(ts: pd.Series, dofs: pd.Series) -> pd.Series:
+        return pd.Series([t_tails(float(a), float(b)) for a, b in zip(ts, dofs)], dtype="float64")
+
+    return F.when(t.isNotNull() & dof.isNotNull() & (dof > 0), tails(t.cast("double"), dof.cast("double")))
 
 
 def t_critical(conf: float, dof: Column) -> Column:
     """Two-sided critical t value for confidence `conf` (e.g. 0.95)."""
-    udf = F.pandas_udf(_quantiles, "double")
-    return F.when(dof.isNotNull() & (dof > 0), udf(F.lit(float(conf)), dof.cast("double")))
+
+    @F.pandas_udf("double")
+    def critical(dofs: pd.Series) -> pd.Series:
+        return pd.Series([t_quantile(conf, float(d)) for d in dofs], dtype="float64")
+
+    return F.when(dof.isNotNull() & (dof > 0), critical(dof.cast("double")))
 
 
 def spearman_t(rho: Column, n: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.geo import great_circle_km
+from souk.functions.numeric import mean_score
 from souk.operators.model import Model
 
 DELIVERED = "delivered"
@@ -108,15 +109,18 @@ def category_label(english: Column, original: Column, fallback: str = "unknown")
 def delivered_items(m: Model) -> DataFrame:
     """Items of delivered orders with `category` (English, original, else 'unknown')."""
     items = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    products = m.products.select("product_id", "product_category_name")
-    cats = F.broadcast(m.categories)  # the completed lookup: one row per category name
-    return (
-        items.join(products, "product_id", "left")
-        .join(cats, "product_category_name", "left")
-        .withColumn(
-            "category", category_label(F.col("product_category_name_english"), F.col("product_category_name"))
+    # products are labelled first, so items are never dealt out by the few category names
+    labelled = (
+        m.products.select("product_id", "product_category_name")
+        .join(m.categories, "product_category_name", "left")
+        .select(
+            "product_id",
+            "product_category_name",
+            "product_category_name_english",
+            category_label(F.col("product_category_name_english"), F.col("product_category_name")).alias("category"),
         )
     )
+    return items.join(labelled, "product_id", "left").withColumn("category", F.coalesce("category", F.lit("unknown")))
 
 
 def attribute_reviews(items: DataFrame, scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -130,7 +134,7 @@ def attribute_reviews(items: DataFrame, scores: DataFrame, by: Sequence[str]) ->
         .groupBy(*by)
         .agg(
             F.count("avg_review_score").alias("orders_with_review"),
-            F.avg("avg_review_score").alias("avg_order_review_score"),
+            mean_score("avg_review_score").alias("avg_order_review_score"),
         )
     )
 

@@ -57,7 +57,7 @@ def consolidate_geolocation(geo: DataFrame) -> DataFrame:
     ZIP case is handled by the range-bucketed exact median and by map-side
     combined pair counts.
     """
-    # the de-duplicated rows feed three branches (medians, their plan probe, the mode): store them once
+    # the de-duplicated rows feed two branches (medians and mode): store them once
     distinct_rows = cut(geo.distinct())
     coords = distinct_rows.select(
         ZIP,

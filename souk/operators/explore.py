@@ -128,7 +128,7 @@ def tail_counts(df: DataFrame, features: Sequence[str] = TAIL_FEATURES, q: float
     long = to_long(df, features, keys=())
     t = percentiles(long, "value", [q], ["threshold"], by=["feature"]).drop("n")
     return (
-        long.join(t, "feature")  # one threshold row per feature
+        long.join(F.broadcast(t), "feature")  # one threshold row per feature
         .groupBy("feature")
         .agg(F.first("threshold").alias("threshold"), F.count_if(F.col("value") > F.col("threshold")).alias("rows_above"))
         .select("feature", "threshold", F.col("rows_above").cast("long"))
@@ -183,9 +183,15 @@ def histogram(df: DataFrame, features: Sequence[str] = TAIL_FEATURES, bins: int
         (F.col("_min") + (F.col("bin") - 1) * width).alias("bin_low"),
         F.when(F.col("bin") == nbins, F.col("_max")).otherwise(F.col("_min") + F.col("bin") * width).alias("bin_high"),
     )
-    raw_bin = F.floor((F.col("value") - F.col("_min")) / width) + 1
+    # the division can miss an edge by one rounding, so the value is compared with the edges themselves
+    near = F.floor((F.col("value") - F.col("_min")) / width) + 1
+    raw_bin = (
+        F.when(F.col("value") < F.col("_min") + (near - 1) * width, near - 1)
+        .when(F.col("value") >= F.col("_min") + near * width, near + 1)
+        .otherwise(near)
+    )
     binned = (
-        long.join(stats, "feature")  # one stats row per feature
+        long.join(F.broadcast(stats), "feature")  # one stats row per feature
         .select(
             "feature",
             F.when(F.col("_max") > F.col("_min"), F.least(F.lit(bins).cast("long"), raw_bin)).otherwise(F.lit(1)).cast("int").alias("bin"),
@@ -204,7 +210,10 @@ BOX_FEATURES = ("delivery_time_days", "delivery_deviation_days")
 
 
 def box_stats(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per feature and group."""
+    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per feature and group.
+
+    Meant for groups of a few kinds, such as scores: one row for each is broadcast.
+    """
     by = list(by)
     long = to_long(df, features, keys=by)
     keys = ["feature", *by]
@@ -213,7 +222,7 @@ def box_stats(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) ->
     lo_f, hi_f = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     inside = (F.col("value") >= lo_f) & (F.col("value") <= hi_f)
     agg = (
-        long.join(q, keys)
+        long.join(F.broadcast(q), keys)
         .groupBy(*keys)
         .agg(
             F.first("q1").alias("q1"),
@@ -366,10 +375,10 @@ def distance_samples(m: Model) -> DataFrame:
 
 def correlation_sensitivity(m: Model, q: float = 0.99) -> DataFrame:
     """Spearman of distance with freight, delivery time and deviation: all data and without the top 1% distances."""
-    s = distance_samples(m).where(F.col("distance").isNotNull() & F.col("yv").isNotNull())
+    s = distance_samples(m).where(F.col("distance").isNotNull())  # the cut-off is taken over the whole sample
     cut = percentiles(s, "distance", [q], ["_cut"], by=["y"]).drop("n")
     both = s.select("*", F.lit("all_data").alias("variant")).unionByName(
-        s.join(cut, "y").where(F.col("distance") <= F.col("_cut")).drop("_cut").withColumn(
+        s.join(F.broadcast(cut), "y").where(F.col("distance") <= F.col("_cut")).drop("_cut").withColumn(
             "variant", F.lit("without_top_1pct_distance")
         )
     )
@@ -385,7 +394,7 @@ def installment_value_summary(m: Model) -> DataFrame:
     """Orders and median product GMV per installment count among single-payment card orders."""
     inst = marts.dashboard_installment_orders(m)
     counts = inst.groupBy("installments").agg(F.count(F.lit(1)).alias("orders"))
-    med = percentiles(inst, "product_gmv", [0.5], ["median_product_gmv"], by=["installments"], bounded=True).drop("n")
+    med = percentiles(inst, "product_gmv", [0.5], ["median_product_gmv"], by=["installments"]).drop("n")
     return (
         counts.join(med, "installments", "left")
         .select(F.col("installments").cast("int"), F.col("orders").cast("long"), "median_product_gmv")

@@ -89,17 +89,22 @@ def dashboard_orders(m: Model) -> DataFrame:
 
 def dashboard_order_categories(m: Model) -> DataFrame:
     """Items of each order grouped by original category ('unknown' when NULL or no product)."""
-    items = m.items.join(m.products.select("product_id", "product_category_name"), "product_id", "left")
-    labelled = items.join(m.categories, "product_category_name", "left").select(
+    # products are labelled first, so items are never dealt out by the few category names
+    original = F.coalesce("product_category_name", F.lit("unknown"))
+    named = category_label(F.col("product_category_name_english"), F.nullif(original, F.lit("unknown")), "Unknown")
+    products = (
+        m.products.select("product_id", "product_category_name")
+        .join(m.categories, "product_category_name", "left")
+        .select("product_id", original.alias("product_category_name"), named.alias("category_name"))
+    )
+    labelled = m.items.join(products, "product_id", "left").select(
         "order_id",
         "product_id",
         "seller_id",
         "price",
         "freight_value",
         F.coalesce("product_category_name", F.lit("unknown")).alias("product_category_name"),
-        category_label(
-            F.col("product_category_name_english"), F.col("product_category_name"), "Unknown"
-        ).alias("category_name"),
+        F.coalesce("category_name", F.lit("Unknown")).alias("category_name"),
     )
     # category_name depends on the name alone (the completed lookup has one row per name)
     return (

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.numeric import money_pct, money_per, pct, ratio, round_half_away
+from souk.functions.numeric import mean_score, money_pct, money_per, pct, ratio, round_half_away
 from souk.functions.quantiles import percentiles
 from souk.operators.blocks import (
     CANCELED,
@@ -86,7 +86,8 @@ def _money_quantile(c: Column) -> Column:
 
 
 def _seconds_quantile(c: Column, unit: int) -> Column:
-    return round_half_away(c / float(unit))
+    """A median or 0.9 quantile of whole seconds (so a multiple of a tenth) in larger units, exactly rounded."""
+    return ratio(F.round(c * 10), 10 * F.lit(unit))
 
 
 def _gmv_rank(df: DataFrame, col: str = "product_gmv") -> DataFrame:
@@ -250,7 +251,7 @@ def category_performance(m: Model) -> DataFrame:
         ratio("items_sold", "orders").alias("avg_category_items_per_order"),
         F.coalesce("orders_with_review", F.lit(0)).cast("long").alias("orders_with_review"),
         pct(F.coalesce("orders_with_review", F.lit(0)), "orders").alias("order_review_coverage"),
-        round_half_away("avg_order_review_score").alias("avg_order_review_score"),
+        "avg_order_review_score",
     )
     return _gmv_rank(out).orderBy(F.col("product_gmv").desc_nulls_last(), "category")
 
@@ -282,7 +283,7 @@ def top_products(m: Model, n: int = 20) -> DataFrame:
         money_per("product_gmv", "items_sold").alias("aiv"),
         F.coalesce("orders_with_review", F.lit(0)).cast("long").alias("orders_with_review"),
         pct(F.coalesce("orders_with_review", F.lit(0)), "orders").alias("order_review_coverage"),
-        round_half_away("avg_order_review_score").alias("avg_order_review_score"),
+        "avg_order_review_score",
     )
     return _gmv_rank(out).orderBy(F.col("product_gmv").desc_nulls_last(), "product_id")
 
@@ -349,9 +350,9 @@ def customer_value_summary(m: Model) -> DataFrame:
         F.sum("paid").alias("_paid"),
         F.count("paid").alias("_paid_n"),
     )
-    med_orders = percentiles(bt, "orders", [0.5], ["_med_orders"], bounded=True).drop("n")
+    med_orders = percentiles(bt, "orders", [0.5], ["_med_orders"]).drop("n")
     med_gmv = percentiles(
-        bt.select((F.col("gmv") * 100).alias("gmv_cents")), "gmv_cents", [0.5], ["_med_gmv"], bounded=True
+        bt.select((F.col("gmv") * 100).alias("gmv_cents")), "gmv_cents", [0.5], ["_med_gmv"]
     ).drop("n")
     row = _attach(_attach(sums, med_orders), med_gmv)
     return row.select(
@@ -628,7 +629,7 @@ def top_sellers(m: Model, n: int = 20) -> DataFrame:
         money_per("product_gmv", "orders").alias("avg_seller_gmv_per_order"),
         F.coalesce("orders_with_review", F.lit(0)).cast("long").alias("orders_with_review"),
         pct(F.coalesce("orders_with_review", F.lit(0)), "orders").alias("order_review_coverage"),
-        round_half_away("avg_order_review_score").alias("avg_order_review_score"),
+        "avg_order_review_score",
     )
     return _gmv_rank(out).orderBy(F.col("product_gmv").desc_nulls_last(), "seller_id")
 
@@ -651,7 +652,7 @@ def seller_concentration(m: Model, tops: Sequence[int] = (10, 50, 100)) -> DataF
         F.count(F.lit(1)).alias("active_sellers"),
         F.sum("product_gmv").cast(MONEY).alias("total_product_gmv"),
     )
-    med = percentiles(sg.select((F.col("product_gmv") * 100).alias("c")), "c", [0.5], ["_med"], bounded=True).drop("n")
+    med = percentiles(sg.select((F.col("product_gmv") * 100).alias("c")), "c", [0.5], ["_med"]).drop("n")
     row = _attach(stats.crossJoin(top_sums), med)
     return row.select(
         F.col("active_sellers").cast("long"),
@@ -827,7 +828,7 @@ def _delivery_measures(frame: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(F.col("_dev") > 0).alias("late_orders"),
         F.sum(F.when(F.col("_dev") > 0, F.col("_dev"))).alias("_sum_late"),
     )
-    q = percentiles(frame, "_sec", [0.5, 0.9], ["_med", "_p90"], by=by, bounded=True).drop("n")
+    q = percentiles(frame, "_sec", [0.5, 0.9], ["_med", "_p90"], by=by).drop("n")
     return agg.join(q, by, "left") if by else _attach(agg, q)
 
 
@@ -883,7 +884,7 @@ def fulfillment_stage_times(m: Model) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).alias("s")) for c in ("approval", "to_carrier", "transit")])
         ).alias("x")
     ).select("x.stage", "x.s")
-    med = percentiles(long, "s", [0.5], ["med"], by=["stage"], bounded=True).agg(
+    med = percentiles(long, "s", [0.5], ["med"], by=["stage"]).agg(
         *[F.max(F.when(F.col("stage") == c, F.col("med"))).alias(f"_m_{c}") for c in ("approval", "to_carrier", "transit")]
     )
     row = sums.crossJoin(med)
@@ -933,7 +934,7 @@ def freight_overview(m: Model) -> DataFrame:
         F.sum("gmv").cast(MONEY).alias("product_gmv"),
         F.sum("freight").cast(MONEY).alias("total_freight_value"),
     )
-    med = percentiles(o.select((F.col("freight") * 100).alias("c")), "c", [0.5], ["_med"], bounded=True).drop("n")
+    med = percentiles(o.select((F.col("freight") * 100).alias("c")), "c", [0.5], ["_med"]).drop("n")
     return _attach(s, med).select(
         F.col("orders_with_items").cast("long"),
         F.col("items_sold").cast("long"),
@@ -956,7 +957,6 @@ def freight_by_state(m: Model) -> DataFrame:
     )
     med = percentiles(
         o.select("customer_state", (F.col("freight") * 100).alias("c")), "c", [0.5], ["_med"], by=["customer_state"],
-        bounded=True,
     ).drop("n")
     return (
         s.join(med, "customer_state", "left")
@@ -992,17 +992,17 @@ def review_overview(m: Model) -> DataFrame:
     s = o.agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if("reviewed").alias("reviewed_orders"),
-        F.avg("avg_review_score").alias("_avg"),
+        mean_score("avg_review_score").alias("_avg"),
         F.count_if(F.col("avg_review_score") >= 4).alias("positive_review_orders"),
         F.count_if(F.col("avg_review_score") <= 2).alias("negative_review_orders"),
         F.count_if(F.col("reviewed") & F.col("has_comment")).alias("orders_with_comment"),
     )
-    med = percentiles(o, "avg_review_score", [0.5], ["_med"], bounded=True).drop("n")
+    med = percentiles(o, "avg_review_score", [0.5], ["_med"]).drop("n")
     return _attach(s, med).select(
         F.col("delivered_orders").cast("long"),
         F.col("reviewed_orders").cast("long"),
         pct("reviewed_orders", "delivered_orders").alias("order_review_coverage"),
-        round_half_away("_avg").alias("avg_order_review_score"),
+        F.col("_avg").alias("avg_order_review_score"),
         round_half_away("_med").alias("median_order_review_score"),
         F.col("positive_review_orders").cast("long"),
         pct("positive_review_orders", "reviewed_orders").alias("positive_review_rate"),
@@ -1022,7 +1022,7 @@ def satisfaction_distribution(m: Model) -> DataFrame:
     o = _reviewed_delivered(m).where("reviewed")
     g = o.groupBy(satisfaction_group(F.col("avg_review_score")).alias("satisfaction_group")).agg(
         F.count(F.lit(1)).alias("reviewed_orders"),
-        F.avg("avg_review_score").alias("_avg"),
+        mean_score("avg_review_score").alias("_avg"),
         F.count_if("has_comment").alias("orders_with_comment"),
     )
     total = o.agg(F.count(F.lit(1)).alias("_total"))
@@ -1035,7 +1035,7 @@ def satisfaction_distribution(m: Model) -> DataFrame:
             "satisfaction_group",
             F.col("reviewed_orders").cast("long"),
             pct("reviewed_orders", "_total").alias("reviewed_order_share"),
-            round_half_away("_avg").alias("avg_order_review_score"),
+            F.col("_avg").alias("avg_order_review_score"),
             F.col("orders_with_comment").cast("long"),
             pct("orders_with_comment", "reviewed_orders").alias("review_comment_rate"),
         )
@@ -1049,7 +1049,7 @@ def reviews_by_month(m: Model) -> DataFrame:
     g = o.groupBy("month").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if("reviewed").alias("reviewed_orders"),
-        F.avg("avg_review_score").alias("_avg"),
+        mean_score("avg_review_score").alias("_avg"),
         F.count_if(F.col("avg_review_score") >= 4).alias("_pos"),
         F.count_if(F.col("avg_review_score") <= 2).alias("_neg"),
     )
@@ -1058,7 +1058,7 @@ def reviews_by_month(m: Model) -> DataFrame:
         F.col("delivered_orders").cast("long"),
         F.col("reviewed_orders").cast("long"),
         pct("reviewed_orders", "delivered_orders").alias("order_review_coverage"),
-        round_half_away("_avg").alias("avg_order_review_score"),
+        F.col("_avg").alias("avg_order_review_score"),
         pct("_pos", "reviewed_orders").alias("positive_review_rate"),
         pct("_neg", "reviewed_orders").alias("negative_review_rate"),
     ).orderBy("month")
@@ -1085,7 +1085,7 @@ def reviews_by_timeliness(m: Model) -> DataFrame:
     g = o.groupBy(timeliness_group(F.col("_dev")).alias("delivery_group")).agg(
         F.count(F.lit(1)).alias("reviewed_orders"),
         F.sum("_dev").alias("_sum_dev"),
-        F.avg("avg_review_score").alias("_avg"),
+        mean_score("avg_review_score").alias("_avg"),
         F.count_if(F.col("avg_review_score") >= 4).alias("_pos"),
         F.count_if(F.col("avg_review_score") <= 2).alias("_neg"),
     )
@@ -1094,7 +1094,7 @@ def reviews_by_timeliness(m: Model) -> DataFrame:
         "delivery_group",
         F.col("reviewed_orders").cast("long"),
         ratio("_sum_dev", "reviewed_orders").alias("avg_delivery_deviation_days"),
-        round_half_away("_avg").alias("avg_order_review_score"),
+        F.col("_avg").alias("avg_order_review_score"),
         pct("_pos", "reviewed_orders").alias("positive_review_rate"),
         pct("_neg", "reviewed_orders").alias("negative_review_rate"),
     ).orderBy(order)
@@ -1163,7 +1163,7 @@ def seller_delivery_performance(m: Model) -> DataFrame:
             F.count("_dev").alias("_n_dev"),
             F.count_if(F.col("_dev") > 0).alias("late_orders"),
             F.count("avg_review_score").alias("orders_with_review"),
-            F.avg("avg_review_score").alias("_avg_score"),
+            mean_score("avg_review_score").alias("_avg_score"),
         )
     )
     return g.select(
@@ -1173,7 +1173,7 @@ def seller_delivery_performance(m: Model) -> DataFrame:
         pct("late_orders", "_n_dev").alias("late_delivery_rate"),
         ratio("_sum_sec", F.col("_n_sec") * 86400).alias("avg_delivery_days"),
         F.col("orders_with_review").cast("long"),
-        round_half_away("_avg_score").alias("avg_order_review_score"),
+        F.col("_avg_score").alias("avg_order_review_score"),
     )
 
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souk.catalog import RAW_SCHEMAS, RAW_TABLES
 
@@ -36,6 +37,9 @@ def _typed(df: DataFrame, table: str, name: str, dtype) -> Column:
     cast = F.col(name).try_cast(dtype)
     message = F.lit(f"{table}.{name}: value does not fit {dtype.simpleString()}: ")
     failed = F.col(name).isNotNull() & cast.isNull()
+    if isinstance(df.schema[name].dataType, T.NumericType):
+        # a cast that cuts or rounds a number loses part of it
+        failed = failed | (cast.cast(df.schema[name].dataType) != F.col(name))
     return F.when(failed, F.raise_error(F.concat(message, F.col(name).cast("string")))).otherwise(cast).alias(name)
 
 

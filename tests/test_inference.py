@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from souk.functions.stats import _t_crit, _t_sf2
+from souk.functions.stats import t_quantile, t_tails
 from souk.operators.inference import clustered_spearman, spearman_test
 
 
@@ -27,7 +27,7 @@ def test_spearman_test_matches_numpy(spark):
     assert row["n"] == 200
     assert row["rho"] == pytest.approx(rho, rel=1e-9)
     assert row["t_stat"] == pytest.approx(t, rel=1e-9)
-    assert row["p_value"] == pytest.approx(_t_sf2(t, 198.0), rel=1e-9)
+    assert row["p_value"] == pytest.approx(t_tails(t, 198.0), rel=1e-9)
 
 
 def test_clustered_spearman_matches_the_sandwich_formula(spark):
@@ -43,9 +43,9 @@ def test_clustered_spearman_matches_the_sandwich_formula(spark):
     s = pd.Series(zx * (zy - rho * zx)).groupby(g).sum().to_numpy()
     n, G = 300, len(np.unique(g))
     se = math.sqrt(G / (G - 1) * (n - 1) / (n - 2) * float(np.sum(s * s))) / n
-    tc = _t_crit(0.95, G - 1)
+    tc = t_quantile(0.95, G - 1)
     assert (row["n"], row["clusters"]) == (n, G)
     assert row["rho"] == pytest.approx(rho, rel=1e-9)
     assert row["se"] == pytest.approx(se, rel=1e-9)
     assert row["ci_low"] == pytest.approx(rho - tc * se, rel=1e-9)
-    assert row["p_value"] == pytest.approx(_t_sf2(rho / se, G - 1.0), rel=1e-6, abs=1e-300)
+    assert row["p_value"] == pytest.approx(t_tails(rho / se, G - 1.0), rel=1e-6, abs=1e-300)

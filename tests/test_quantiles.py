@@ -1,4 +1,4 @@
-"""Exact percentiles and average ranks against NumPy and pandas, on both code paths."""
+"""Exact percentiles and average ranks against NumPy and pandas, in one value range and in many."""
 
 from __future__ import annotations
 
@@ -11,6 +11,14 @@ from souk.functions.quantiles import average_ranks, percentiles, spearman
 QS = [0.0, 0.01, 0.25, 0.5, 0.9, 0.99, 1.0]
 
 
+@pytest.fixture(params=["one", "many"])
+def ranges(spark, request):
+    """Lets adaptive execution merge the small value ranges, or keeps all of them apart."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(request.param == "one").lower())
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def _frame(spark, rng, n_groups=4):
     rows = []
     for g in range(n_groups):
@@ -21,11 +29,10 @@ def _frame(spark, rng, n_groups=4):
     return spark.createDataFrame(rows, "g string, v double"), pd.DataFrame(rows, columns=["g", "v"])
 
 
-@pytest.mark.parametrize("small", [100_000, 3])
-def test_grouped_percentiles_match_numpy(spark, small):
+def test_grouped_percentiles_match_numpy(spark, ranges):
     rng = np.random.default_rng(7)
     df, pdf = _frame(spark, rng)
-    got = {r["g"]: r for r in percentiles(df, "v", QS, [f"q{i}" for i in range(len(QS))], by=["g"], small=small, buckets=8).collect()}
+    got = {r["g"]: r for r in percentiles(df, "v", QS, [f"q{i}" for i in range(len(QS))], by=["g"]).collect()}
     for g, part in pdf.dropna().groupby("g"):
         want = np.quantile(part["v"].to_numpy(), QS, method="linear")
         assert got[g]["n"] == len(part)
@@ -33,11 +40,10 @@ def test_grouped_percentiles_match_numpy(spark, small):
             assert got[g][f"q{i}"] == pytest.approx(w, rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("small", [100_000, 3])
-def test_global_percentiles_match_numpy(spark, small):
+def test_global_percentiles_match_numpy(spark, ranges):
     rng = np.random.default_rng(11)
     df, pdf = _frame(spark, rng)
-    row = percentiles(df, "v", [0.5, 0.9], ["med", "p90"], small=small, buckets=16).first()
+    row = percentiles(df, "v", [0.5, 0.9], ["med", "p90"]).first()
     vals = pdf["v"].dropna().to_numpy()
     assert row["med"] == pytest.approx(np.quantile(vals, 0.5))
     assert row["p90"] == pytest.approx(np.quantile(vals, 0.9))
@@ -48,19 +54,17 @@ def test_percentiles_of_empty_input_give_no_row(spark):
     assert percentiles(df, "v", [0.5]).count() == 0
 
 
-@pytest.mark.parametrize("small", [100_000, 2])
-def test_average_ranks_share_ties(spark, small):
+def test_average_ranks_share_ties(spark, ranges):
     df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 30.0), (5, None)], "id int, v double")
-    got = {r["id"]: r["rank"] for r in average_ranks(df, "v", small=small, buckets=4).collect()}
+    got = {r["id"]: r["rank"] for r in average_ranks(df, "v").collect()}
     assert got == {1: 1.0, 2: 2.5, 3: 2.5, 4: 4.0, 5: None}
 
 
-@pytest.mark.parametrize("small", [100_000, 5])
-def test_average_ranks_match_pandas(spark, small):
+def test_average_ranks_match_pandas(spark, ranges):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 40, size=500).astype(float)
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "id int, v double")
-    got = pd.Series({r["id"]: r["rank"] for r in average_ranks(df, "v", small=small, buckets=8).collect()}).sort_index()
+    got = pd.Series({r["id"]: r["rank"] for r in average_ranks(df, "v").collect()}).sort_index()
     want = pd.Series(vals).rank(method="average")
     assert np.allclose(got.to_numpy(), want.to_numpy())
 
