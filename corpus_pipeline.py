@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.functions.lineage import stored
 from souk.llm.content_sort import exact_copies
 from souk.llm.curriculum_mix import curriculum_mix, cycled_plan, training_order
 from souk.llm.merge_dropout import encode_documents, read_model
 from souk.llm.quality_vote import quality_score
 from souk.llm.queries import KEPT_SCORE, SOURCE_CYCLE, quality_voters, table, word_count
 from souk.llm.shingle_join import similar_documents
-from souk.llm.storage import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.storage import stored
+from souk.functions.lineage import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

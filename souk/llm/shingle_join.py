@@ -29,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.functions.lineage import stored
 from souk.llm.components import components
 from souk.llm.shingles import mixed, shingle_sets
-from souk.llm.storage import stored
 
 ORDERS = 2
 #: Counters for the frequency of shingles, in pieces that are summed apart.
@@ -81,11 +81,11 @@ def _levels(counts: DataFrame) -> np.ndarray:
 
     def add(pieces: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(p.as_py(), np.uint8).astype(np.int64) for p in pieces["counts"])
-        return pa.table({"piece": pieces["piece"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+        return pa.table({"piece": pieces["piece"][:1], "total": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     summed = counts.groupBy("piece").applyInArrow(add, "piece int, total binary").toArrow().sort_by("piece")
-    total = np.concatenate([np.frombuffer(p.as_py(), np.int64) for p in summed["total"]])
-    return np.ceil(np.log2(np.maximum(total / max(total.mean(), 1.0), 1.0))).astype(np.uint64)
+    total = np.concatenate([np.frombuffer(p.as_py(), np.float32) for p in summed["total"]])
+    return np.ceil(np.log2(np.maximum(total / max(total.mean(), 1.0), 1.0))).astype(np.uint8)
 
 
 def _prefix_size(size: np.ndarray | int):
@@ -94,7 +94,7 @@ def _prefix_size(size: np.ndarray | int):
 
 def _first_shingles(shingles: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
     """The shingles that a similar set must share one of, under the given order."""
-    key = (levels[_counter(shingles)] << np.uint64(58)) | (mixed(shingles + np.uint64(order)) >> np.uint64(6))
+    key = (levels[_counter(shingles)].astype(np.uint64) << np.uint64(58)) | (mixed(shingles + np.uint64(order)) >> np.uint64(6))
     n = int(_prefix_size(len(shingles)))
     return shingles[np.argpartition(key, n - 1)[:n]] if n < len(shingles) else shingles
 
