@@ -19,7 +19,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.catalog import required_columns
@@ -523,8 +523,11 @@ def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
     sp = seller_performance(m)
     sc = reports.seller_concentration(m)
     di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    # the report's dense ranks are contiguous when they run 1..k without gaps
+    # rank k of the report must hold the k-th largest GMV of all sellers
     ts = reports.top_sellers(m)
+    largest = sp.select(F.col("product_gmv").alias("_gmv")).distinct().orderBy(F.desc_nulls_last("_gmv")).limit(20)
+    largest = largest.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("_gmv"))))
+    misplaced = ts.join(F.broadcast(largest), F.col("gmv_rank") == F.col("_rank"), "left")
     row = one_row(
         ct,
         di.agg(F.countDistinct("seller_id").alias("sellers")),
@@ -533,17 +536,7 @@ def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
             F.sum("product_gmv").alias("p_gmv"),
             F.count_if(F.col("orders_with_review") > F.col("orders")).alias("p_cov"),
         ),
-        one_row(
-            sp.agg(F.sum("product_gmv").alias("_t")),
-            sp.agg(F.sum("product_gmv").alias("_s")),
-        ).select(F.try_divide(F.col("_s") * 100, F.col("_t")).alias("share_sum")),
-        ts.agg(
-            (
-                F.coalesce(F.max("gmv_rank"), F.lit(0))
-                - F.countDistinct("gmv_rank")
-                + F.when(F.min("gmv_rank") > 1, F.lit(1)).otherwise(F.lit(0))
-            ).alias("rank_gaps")
-        ),
+        misplaced.agg(F.count_if(~F.col("product_gmv").eqNullSafe(F.col("_gmv"))).alias("rank_gaps")),
         sc.select(
             "active_sellers",
             (
@@ -562,7 +555,7 @@ def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
         equal("seller_items_match_overall", "items_sold", "p_items", 0),
         equal("seller_gmv_matches_overall", "product_gmv", "p_gmv"),
         none("seller_review_coverage_exceeds_orders", "p_cov"),
-        equal("seller_gmv_shares_sum_to_100", F.lit(100), "share_sum", 2),
+        equal("seller_gmv_shares_sum_to_100", F.lit(100), F.try_divide(F.col("p_gmv") * 100, F.col("product_gmv")), 2),
         none("seller_ranking_is_contiguous", "rank_gaps"),
         none("seller_concentration_shares_not_monotonic", "non_mono"),
         none("seller_concentration_share_above_100", "above_100"),
@@ -729,18 +722,17 @@ def freight_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFram
         .withColumnRenamed("items_sold", "fo_items"),
         di.agg(F.sum("freight_value").alias("freight_all")),
         fs.agg(
-            F.sum("orders").alias("fs_orders"),
             F.sum("product_gmv").alias("fs_gmv"),
             F.sum("total_freight_value").alias("fs_freight"),
         ),
-        with_state.agg(F.count(F.lit(1)).alias("ws_orders")),
-        state_items.agg(F.sum("price").alias("ws_gmv"), F.sum("freight_value").alias("ws_freight")),
+        reports._freight_orders(m, by_state=True).agg(F.sum("items_count").alias("fs_items")),
+        state_items.agg(F.count(F.lit(1)).alias("ws_items"), F.sum("price").alias("ws_gmv"), F.sum("freight_value").alias("ws_freight")),
     )
     checks = [
         equal("freight_items_match_overall", "items_sold", "fo_items", 0),
         equal("freight_product_gmv_matches_overall", "product_gmv", "fo_gmv"),
         equal("freight_value_matches_overall", "freight_all", "total_freight_value"),
-        equal("state_freight_items_match", "ws_orders", "fs_orders", 0),
+        equal("state_freight_items_match", "ws_items", "fs_items", 0),
         equal("state_freight_gmv_matches", "ws_gmv", "fs_gmv"),
         equal("state_freight_value_matches", "ws_freight", "fs_freight"),
     ]
@@ -769,18 +761,19 @@ def review_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
         reviewed.agg(
             F.count_if(F.col("avg_review_score") < 1).alias("below"),
             F.count_if(F.col("avg_review_score") > 5).alias("above"),
-            F.count_if(F.col("avg_review_score").isNull()).alias("null_score"),
             F.count_if(
                 (F.col("avg_review_score") > 2) & (F.col("avg_review_score") < 4)
             ).alias("neutral"),
             F.count(dev).alias("with_dates"),
         ),
+        # orders whose reviews all lack a score count as unreviewed in the reports
+        frame.agg(F.count_if((F.col("review_records_count") > 0) & F.col("avg_review_score").isNull()).alias("null_score")),
         sd.agg(F.sum("reviewed_orders").alias("sd_orders"), F.sum("orders_with_comment").alias("sd_comments")),
         rm.agg(F.sum("delivered_orders").alias("rm_delivered"), F.sum("reviewed_orders").alias("rm_reviewed")),
         monthly.agg(F.sum("pos").alias("rm_pos"), F.sum("neg").alias("rm_neg")),
         rt.agg(
             F.sum("reviewed_orders").alias("rt_orders"),
-            F.count_if(F.col("delivery_group").isNull()).alias("rt_null"),
+            F.sum(F.when(F.col("delivery_group").isin(*reports.TIMELINESS_GROUPS), F.col("reviewed_orders"))).alias("rt_named"),
         ),
     )
     checks = [
@@ -803,7 +796,7 @@ def review_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
         equal("monthly_positive_reviews_match", "positive_review_orders", "rm_pos", 0),
         equal("monthly_negative_reviews_match", "negative_review_orders", "rm_neg", 0),
         equal("delivery_review_groups_reconcile", "with_dates", "rt_orders", 0),
-        none("null_delivery_review_group", "rt_null"),
+        none("null_delivery_review_group", F.col("rt_orders") - F.coalesce("rt_named", F.lit(0))),
     ]
     return run_checks(row, checks, known)
 

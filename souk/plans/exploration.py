@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import explore, inference
-from souk.plans.layers import model_snapshot, publish_tables
+from souk.plans.layers import publish_tables, published_layers
 from souk.plans.loading import load_model
 
 
@@ -110,11 +110,11 @@ def hypothesis_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exploratory_statistics_run(spark: SparkSession, root: str) -> DataFrame:
-    """Produce every exploratory table over one model snapshot and store each by name.
+    """Produce every exploratory table over the curated layer and store each by name.
 
     Returns (table_name, rows) read back from the written `exploration` layer version.
     """
-    m, _ = model_snapshot(spark, root)
+    _, m = published_layers(spark, root)
     features = explore.order_features(m)
     tables = {
         "order_features": features,

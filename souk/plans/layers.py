@@ -1,4 +1,4 @@
-"""Layer jobs: publish the raw and curated layers, snapshot the model for batch runs."""
+"""Layer jobs: publish the raw and curated layers, and read them for batch runs."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from souk.catalog import RAW_TABLES
 from souk.operators.curate import audit_constraints, curate
 from souk.operators.model import Model
-from souk.sources.layers import current_version, new_version, publish_layer, read_layer, register_views, version_dir
+from souk.sources.layers import current_version, publish_layer, read_layer, register_views, version_dir
 from souk.plans.loading import load_raw, shared_folder
 
 
@@ -79,19 +79,16 @@ def curated_layer_publish(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(spark, base, RAW_TABLES)
 
 
-def model_snapshot(spark: SparkSession, root: str) -> tuple[Model, str]:
-    """Write the curated model of `root` once into a fresh run folder and read it back.
+def published_layers(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], Model]:
+    """The current raw and curated layers of `root`, as written; whichever is missing is published first.
 
-    Batch runs compute many tables from one model; reading it from Parquet
-    cuts the lineage (an executor loss recomputes from the snapshot, not
-    from the sources) and computes the coordinate consolidation only once.
-    Returns the model and the run folder.
+    New source data enters with the next `raw_layer_load` and `curated_layer_publish`.
     """
-    run = f"{dataset_folder(spark, root)}/runs/{new_version()}"
-    m = curate(load_raw(spark, root))
-    for name, df in m.tables().items():
-        df.write.parquet(f"{run}/model/{name}")
-    return Model.from_tables({t: spark.read.parquet(f"{run}/model/{t}") for t in RAW_TABLES}), run
+    folder = dataset_folder(spark, root)
+    raw = _raw_layer(spark, root)
+    if current_version(spark, folder, "curated") is None:
+        curated_layer_publish(spark, root)
+    return raw, Model.from_tables(read_layer(spark, folder, "curated", list(RAW_TABLES)))
 
 
 def publish_tables(

@@ -21,5 +21,10 @@ def load_model(spark: SparkSession, root: str) -> Model:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables (the checkpoint folder)."""
-    return checkpoint_folder(spark)
+    """The cluster's shared folder for published layers.
+
+    `spark.checkpoint.dir` itself, so later sessions find them; without that
+    setting the session's own checkpoint folder, and layers last as long as it does.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else checkpoint_folder(spark)

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import checks, reports
-from souk.operators.curate import curate
-from souk.plans.layers import dataset_folder, model_snapshot, publish_tables
+from souk.plans.layers import dataset_folder, publish_tables, published_layers
 from souk.sources.layers import publish_layer, version_dir
-from souk.plans.loading import load_model, load_raw
+from souk.plans.loading import load_model
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw against curated rows for the seven row-preserving tables."""
-    raw = load_raw(spark, root)
-    return checks.layer_row_counts(raw, curate(raw))
+    """Rows of the published raw and curated layers for the seven row-preserving tables."""
+    return checks.layer_row_counts(*published_layers(spark, root))
 
 
 def dimension_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +43,7 @@ def geo_coverage_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def analytics_layer_validation(spark: SparkSession, root: str) -> DataFrame:
     """All layer validations as one long table: (validation, subject, measure, value)."""
-    raw = load_raw(spark, root)
-    m, _ = model_snapshot(spark, root)
+    raw, m = published_layers(spark, root)
 
     def long(df: DataFrame, validation: str, subject, measures: list[str]) -> DataFrame:
         return df.select(
@@ -161,14 +158,14 @@ def dashboard_payment_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_reconciliation_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the 109 named report checks over one model snapshot; one result row per check.
+    """Run the 109 named report checks over the curated layer; one result row per check.
 
     Each suite is written as its own table (a new version of the
     `reconciliation` layer), so suites run as separate jobs and the result is
     read back from storage: (suite, check_name, expected_value, actual_value,
     difference, status).
     """
-    m, _ = model_snapshot(spark, root)
+    _, m = published_layers(spark, root)
     suites = {name: fn(m) for name, fn in checks.REPORT_CHECK_SUITES.items()}
     folder = dataset_folder(spark, root)
     version = publish_layer(spark, suites, folder, "reconciliation")
@@ -181,11 +178,11 @@ def business_reconciliation_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the thirty-one reports over one model snapshot and store each by name.
+    """Recompute the thirty-one reports over the curated layer and store each by name.
 
     Returns (report_name, rows) read back from the written `reports` layer version.
     """
-    m, _ = model_snapshot(spark, root)
+    _, m = published_layers(spark, root)
     return publish_tables(
         spark, root, "reports", {name: fn(m) for name, fn in reports.REPORTS.items()}, label="report_name"
     )

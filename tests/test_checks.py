@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from souk.operators import checks
 from souk.plans.loading import load_model
 from tests.builders import customer, item, model, order, payment, review
@@ -87,3 +89,33 @@ def test_items_of_a_missing_order_are_caught_by_relationship_validation(spark):
     m = _small_model(spark, order_items=[item("o1", 1), item("o2", 1), item("ghost", 1)])
     got = {r["relationship"]: r["unmatched_rows"] for r in checks.relationship_validation(m).collect()}
     assert got["items_to_orders"] == 1
+
+
+def test_a_seller_missing_from_the_ranking_is_caught(spark, monkeypatch):
+    m = _small_model(spark, order_items=[item("o1", 1, sid="s1", price=30), item("o2", 1, sid="s2", price=10)])
+    assert set(_status(checks.seller_checks(m)).values()) == {"PASS"}
+    whole = checks.reports.top_sellers(m)
+    # made-up fault: the best seller is left out and the second keeps its rank's place
+    monkeypatch.setattr(checks.reports, "top_sellers", lambda _: whole.where("seller_id = 's2'").withColumn("gmv_rank", F.lit(1)))
+    assert _status(checks.seller_checks(m))["seller_ranking_is_contiguous"] == "FAIL"
+
+
+def test_seller_shares_are_measured_against_the_control_total(spark, monkeypatch):
+    m = _small_model(spark, order_items=[item("o1", 1, sid="s1", price=30), item("o2", 1, sid="s2", price=10)])
+    whole = checks.seller_performance(m)
+    monkeypatch.setattr(checks, "seller_performance", lambda _: whole.where("seller_id = 's1'"))
+    assert _status(checks.seller_checks(m))["seller_gmv_shares_sum_to_100"] == "FAIL"
+
+
+def test_items_lost_from_the_freight_orders_are_caught(spark, monkeypatch):
+    m = _small_model(spark)
+    assert set(_status(checks.freight_checks(m)).values()) == {"PASS"}
+    whole = checks.reports._freight_orders
+    monkeypatch.setattr(checks.reports, "_freight_orders", lambda m, by_state=False: whole(m, by_state).where("order_id = 'o1'"))
+    assert _status(checks.freight_checks(m))["state_freight_items_match"] == "FAIL"
+
+
+def test_reviews_without_a_score_are_caught(spark):
+    assert set(_status(checks.review_checks(_small_model(spark))).values()) == {"PASS"}
+    m = _small_model(spark, reviews=[review("r1", "o1"), review("r2", "o2", score=None)])
+    assert _status(checks.review_checks(m))["null_order_review_score"] == "FAIL"

@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from souk.operators import checks
 from souk.operators.curate import audit_constraints
+from souk.operators.model import Model
+from souk.plans.layers import ConstraintViolation, curated_layer_publish, dataset_folder, published_layers
 from souk.sources.layers import current_version, publish_layer, read_layer
 from souk.sources.raw import read_csv_table
-from tests.builders import customer, model, order
+from tests.builders import customer, model, order, raw_tables
 
 
 def test_failed_publish_keeps_the_previous_version(spark):
@@ -82,3 +86,38 @@ def test_parquet_source_with_a_value_that_does_not_fit_fails(spark):
     good.write.parquet(f"{folder}/ok/payments.parquet")
     row = read_table(spark, f"{folder}/ok", "payments").first()
     assert row["payment_installments"] == 2 and str(row["payment_value"]) == "10.00"
+
+
+@pytest.mark.parametrize("column, kind, value", [("payment_installments", "double", 2.7), ("payment_value", "double", 10.005)])
+def test_a_number_that_would_be_cut_or_rounded_stops_the_load(spark, column, kind, value):
+    from souk.sources.raw import read_table
+
+    folder = tempfile.mkdtemp(prefix="souk-parquet-")
+    row = {"order_id": "o1", "payment_sequential": 1, "payment_type": "boleto", "payment_installments": 1.0, "payment_value": 10.1}
+    fits = spark.createDataFrame([row], "order_id string, payment_sequential int, payment_type string, payment_installments double, payment_value double")
+    fits.write.parquet(f"{folder}/good/payments.parquet")
+    assert str(read_table(spark, f"{folder}/good", "payments").first()["payment_value"]) == "10.10"
+    fits.withColumn(column, F.lit(value).cast(kind)).write.parquet(f"{folder}/bad/payments.parquet")
+    with pytest.raises(Exception, match="does not fit"):
+        read_table(spark, f"{folder}/bad", "payments").collect()
+
+
+def test_layer_counts_notice_a_row_missing_from_a_written_table(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    raw, curated = published_layers(spark, root)
+    counts = {r["table_name"]: (r["raw_rows"], r["analytics_rows"]) for r in checks.layer_row_counts(raw, curated).collect()}
+    assert all(a == b for a, b in counts.values())
+    short = dict(curated.tables(), sellers=curated.sellers.limit(counts["sellers"][0] - 1))
+    row = checks.layer_row_counts(raw, Model.from_tables(short)).where("table_name = 'sellers'").first()
+    assert row["raw_rows"] == row["analytics_rows"] + 1
+
+
+def test_a_broken_key_refuses_the_curated_layer(spark):
+    root = tempfile.mkdtemp(prefix="souk-raw-")
+    # made-up sources in which a customer is listed twice
+    tables = raw_tables(spark, market_orders=[order("o1", "c1")], customers=[customer("c1", "b1"), customer("c1", "b2")])
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    with pytest.raises(ConstraintViolation, match="customers.pk"):
+        curated_layer_publish(spark, root)
+    assert current_version(spark, dataset_folder(spark, root), "curated") is None
