@@ -18,7 +18,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+
 from dataclasses import dataclass, field
 
 import numpy as np

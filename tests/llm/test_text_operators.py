@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 
 from souk.llm.license_scan import license_scan
 from souk.llm.merge_dropout import Pieces, encode_documents, read_model
