@@ -171,7 +171,11 @@ def trimmed_order_features(m: Model) -> DataFrame:
 
 def histogram(df: DataFrame, features: Sequence[str] = TAIL_FEATURES, bins: int = 60) -> DataFrame:
     """Equal-width bins from min to max per feature; the last bin is closed; empty bins count 0."""
-    long = to_long(df, features, keys=())
+    return histogram_of(to_long(df, features, keys=()), features, bins)
+
+
+def histogram_of(long: DataFrame, features: Sequence[str], bins: int = 60) -> DataFrame:
+    """`histogram` over (feature, value) rows."""
     stats = long.groupBy("feature").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     width = (F.col("_max") - F.col("_min")) / bins
     nbins = F.when(F.col("_max") > F.col("_min"), F.lit(bins)).otherwise(F.lit(1))
@@ -206,6 +210,19 @@ def histogram(df: DataFrame, features: Sequence[str] = TAIL_FEATURES, bins: int
     )
 
 
+def trimmed_histogram(df: DataFrame, upper: Sequence[str] = TRIM_UPPER, both: Sequence[str] = TRIM_BOTH) -> DataFrame:
+    """`histogram` of each feature without its own extreme values.
+
+    Values above the 0.99 quantile go, on `both` features also those below the 0.01 quantile.
+    """
+    features = [*upper, *both]
+    long = to_long(df, features, keys=())
+    q = percentiles(long, "value", [0.01, 0.99], ["_lo", "_hi"], by=["feature"]).drop("n")
+    low = ~F.col("feature").isin(*both) | (F.col("value") >= F.col("_lo"))
+    kept = long.join(F.broadcast(q), "feature").where((F.col("value") <= F.col("_hi")) & low)  # one row per feature
+    return histogram_of(kept.select("feature", "value"), features)
+
+
 BOX_FEATURES = ("delivery_time_days", "delivery_deviation_days")
 
 
@@ -252,6 +269,22 @@ def box_stats_by_score(m: Model) -> DataFrame:
     )
 
 
+def order_value_box_stats(m: Model) -> DataFrame:
+    """Box statistics of delivered order value, over all orders and by number of card installments.
+
+    Values are taken in cents, so quartiles and whisker limits are exact.
+    """
+    cents = lambda: (F.col("product_gmv") * 100).cast("double").alias("cents")
+    delivered = order_features(m).where("items_count > 0").select(F.lit("all").alias("order_group"), cents())
+    cards = marts.dashboard_installment_orders(m).select(F.col("installments").cast("string").alias("order_group"), cents())
+    values = delivered.unionByName(cards)
+    counts = values.groupBy("order_group").agg(F.count(F.lit(1)).alias("orders"))
+    measures = ["q1", "median", "q3", "lower_whisker", "upper_whisker"]
+    return counts.join(box_stats(values, ["cents"], by=["order_group"]), "order_group", "left").select(
+        "order_group", "orders", *[(F.col(c) / 100).alias(c) for c in measures], F.coalesce("outliers", F.lit(0)).alias("outliers")
+    )
+
+
 def extremes(df: DataFrame, features: Sequence[str] = TAIL_FEATURES, n: int = 10, key: str = "order_id") -> DataFrame:
     """The n rows with the largest value per feature (ties by key ascending), ranked 1..n."""
     long = to_long(df, features, keys=[key])

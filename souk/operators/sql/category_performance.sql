@@ -17,6 +17,6 @@ g AS (
 SELECT g.category, orders, items_sold, sku_count, active_sellers, CAST(gmv AS DECIMAL(20,2)) AS product_gmv,
        (CASE WHEN (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((CAST((total) * 100 AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS gmv_share, (CASE WHEN (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((items_sold) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aiv,
        (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((items_sold) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((items_sold) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((items_sold) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_category_items_per_order, coalesce(rev, 0) AS orders_with_review,
-       (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage, (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score,
+       (CASE WHEN (CAST((orders) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * sign(CAST((orders) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((coalesce(rev, 0)) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((orders) AS HUGEINT))) // (2 * abs(CAST((orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage, (sign(CAST((a) AS DOUBLE)) * floor(round(abs(CAST((a) AS DOUBLE)) * 100, 9) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score,
        CAST(dense_rank() OVER (ORDER BY gmv DESC NULLS LAST) AS INTEGER) AS gmv_rank
 FROM g LEFT JOIN rv USING (category), t ORDER BY gmv DESC NULLS LAST, g.category

@@ -15,7 +15,7 @@ rs AS (
   FROM d
 )
 SELECT n AS delivered_orders, r AS reviewed_orders, (CASE WHEN (CAST((n) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((r) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n) AS HUGEINT))) // (2 * abs(CAST((n) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS order_review_coverage,
-       (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score, (sign(CAST((med) AS DOUBLE)) * floor(abs(CAST((med) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_order_review_score,
+       (sign(CAST((a) AS DOUBLE)) * floor(round(abs(CAST((a) AS DOUBLE)) * 100, 9) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score, (sign(CAST((med) AS DOUBLE)) * floor(abs(CAST((med) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS median_order_review_score,
        pos AS positive_review_orders, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((pos) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS positive_review_rate,
        neg AS negative_review_orders, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((neg) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS negative_review_rate,
        com AS orders_with_comment, (CASE WHEN (CAST((r) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((r) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) * sign(CAST((r) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((com) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((r) AS HUGEINT))) // (2 * abs(CAST((r) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS review_comment_rate

@@ -8,5 +8,5 @@ g AS (
   FROM pairs JOIN o USING (order_id) LEFT JOIN rs USING (order_id) GROUP BY 1
 )
 SELECT seller_id, orders, late AS late_orders, (CASE WHEN (CAST((n_dev) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((n_dev) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * sign(CAST((n_dev) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((late) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((n_dev) AS HUGEINT))) // (2 * abs(CAST((n_dev) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS late_delivery_rate,
-       (CASE WHEN (CAST((n_sec * 86400) AS HUGEINT)) IS NULL OR (CAST((s_sec) AS HUGEINT)) IS NULL OR (CAST((n_sec * 86400) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_sec) AS HUGEINT)) * sign(CAST((n_sec * 86400) AS HUGEINT)) * CAST((2 * abs(CAST((s_sec) AS HUGEINT)) * 100 + abs(CAST((n_sec * 86400) AS HUGEINT))) // (2 * abs(CAST((n_sec * 86400) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_days, rev AS orders_with_review, (sign(CAST((a) AS DOUBLE)) * floor(abs(CAST((a) AS DOUBLE)) * CAST(100 AS DOUBLE) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score
+       (CASE WHEN (CAST((n_sec * 86400) AS HUGEINT)) IS NULL OR (CAST((s_sec) AS HUGEINT)) IS NULL OR (CAST((n_sec * 86400) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((s_sec) AS HUGEINT)) * sign(CAST((n_sec * 86400) AS HUGEINT)) * CAST((2 * abs(CAST((s_sec) AS HUGEINT)) * 100 + abs(CAST((n_sec * 86400) AS HUGEINT))) // (2 * abs(CAST((n_sec * 86400) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_delivery_days, rev AS orders_with_review, (sign(CAST((a) AS DOUBLE)) * floor(round(abs(CAST((a) AS DOUBLE)) * 100, 9) + 0.5) / CAST(100 AS DOUBLE)) AS avg_order_review_score
 FROM g

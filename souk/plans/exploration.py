@@ -132,3 +132,13 @@ def exploratory_statistics_run(spark: SparkSession, root: str) -> DataFrame:
         "installment_value_summary": explore.installment_value_summary(m),
     }
     return publish_tables(spark, root, "exploration", tables)
+
+
+def gmv_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box statistics of order value, overall and by card installments."""
+    return explore.order_value_box_stats(load_model(spark, root))
+
+
+def trimmed_feature_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Histograms of order features without their extreme tails."""
+    return explore.trimmed_histogram(explore.order_features(load_model(spark, root)))

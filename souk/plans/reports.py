@@ -1,173 +1,54 @@
-"""Business report jobs: one function per report over the raw tables in `root`."""
+"""Business report jobs: one function (spark, root) per report over the raw tables in `root`."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import reports
+from souk.operators.model import Model
 from souk.plans.loading import load_model
 
 
-def business_overview(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.business_overview`."""
-    return reports.business_overview(load_model(spark, root))
-
-
-def monthly_dynamics(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.monthly_dynamics`."""
-    return reports.monthly_dynamics(load_model(spark, root))
-
-
-def category_performance(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.category_performance`."""
-    return reports.category_performance(load_model(spark, root))
-
-
-def top_products(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.top_products`."""
-    return reports.top_products(load_model(spark, root))
-
-
-def purchase_frequency_buckets(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.purchase_frequency_buckets`."""
-    return reports.purchase_frequency_buckets(load_model(spark, root))
-
-
-def customer_value_summary(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.customer_value_summary`."""
-    return reports.customer_value_summary(load_model(spark, root))
-
-
-def new_vs_returning_buyers(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.new_vs_returning_buyers`."""
-    return reports.new_vs_returning_buyers(load_model(spark, root))
-
-
-def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.cohort_retention`."""
-    return reports.cohort_retention(load_model(spark, root))
-
-
-def rfm_table(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.rfm_table`."""
-    return reports.rfm_table(load_model(spark, root))
-
-
-def sales_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.sales_by_customer_state`."""
-    return reports.sales_by_customer_state(load_model(spark, root))
-
-
-def top_customer_cities(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.top_customer_cities`."""
-    return reports.top_customer_cities(load_model(spark, root))
-
-
-def sales_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.sales_by_seller_state`."""
-    return reports.sales_by_seller_state(load_model(spark, root))
-
-
-def geolocation_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.geolocation_coverage`."""
-    return reports.geolocation_coverage(load_model(spark, root))
-
-
-def distance_summary(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.distance_summary`."""
-    return reports.distance_summary(load_model(spark, root))
-
-
-def top_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.top_sellers`."""
-    return reports.top_sellers(load_model(spark, root))
-
-
-def seller_concentration(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.seller_concentration`."""
-    return reports.seller_concentration(load_model(spark, root))
-
-
-def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.payment_method_mix`."""
-    return reports.payment_method_mix(load_model(spark, root))
-
-
-def installment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.installment_distribution`."""
-    return reports.installment_distribution(load_model(spark, root))
-
-
-def installment_usage(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.installment_usage`."""
-    return reports.installment_usage(load_model(spark, root))
-
-
-def multiple_payments_summary(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.multiple_payments_summary`."""
-    return reports.multiple_payments_summary(load_model(spark, root))
-
-
-def primary_payment_method(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.primary_payment_method`."""
-    return reports.primary_payment_method(load_model(spark, root))
-
-
-def delivery_overview(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.delivery_overview`."""
-    return reports.delivery_overview(load_model(spark, root))
-
-
-def fulfillment_stage_times(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.fulfillment_stage_times`."""
-    return reports.fulfillment_stage_times(load_model(spark, root))
-
-
-def delivery_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.delivery_by_month`."""
-    return reports.delivery_by_month(load_model(spark, root))
-
-
-def delivery_by_state(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.delivery_by_state`."""
-    return reports.delivery_by_state(load_model(spark, root))
-
-
-def freight_overview(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.freight_overview`."""
-    return reports.freight_overview(load_model(spark, root))
-
-
-def freight_by_state(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.freight_by_state`."""
-    return reports.freight_by_state(load_model(spark, root))
-
-
-def review_overview(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.review_overview`."""
-    return reports.review_overview(load_model(spark, root))
-
-
-def satisfaction_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.satisfaction_distribution`."""
-    return reports.satisfaction_distribution(load_model(spark, root))
-
-
-def reviews_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.reviews_by_month`."""
-    return reports.reviews_by_month(load_model(spark, root))
-
-
-def reviews_by_timeliness(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.reviews_by_timeliness`."""
-    return reports.reviews_by_timeliness(load_model(spark, root))
-
-
-def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.seller_delivery_performance`."""
-    return reports.seller_delivery_performance(load_model(spark, root))
-
-
-def category_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """See `souk.operators.reports.category_monthly_sales`."""
-    return reports.category_monthly_sales(load_model(spark, root))
+def _job(report: Callable[[Model], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return report(load_model(spark, root))
+
+    run.__name__, run.__doc__ = report.__name__, report.__doc__
+    return run
+
+
+business_overview = _job(reports.business_overview)
+monthly_dynamics = _job(reports.monthly_dynamics)
+category_performance = _job(reports.category_performance)
+top_products = _job(reports.top_products)
+purchase_frequency_buckets = _job(reports.purchase_frequency_buckets)
+customer_value_summary = _job(reports.customer_value_summary)
+new_vs_returning_buyers = _job(reports.new_vs_returning_buyers)
+cohort_retention = _job(reports.cohort_retention)
+rfm_table = _job(reports.rfm_table)
+sales_by_customer_state = _job(reports.sales_by_customer_state)
+top_customer_cities = _job(reports.top_customer_cities)
+sales_by_seller_state = _job(reports.sales_by_seller_state)
+geolocation_coverage = _job(reports.geolocation_coverage)
+distance_summary = _job(reports.distance_summary)
+top_sellers = _job(reports.top_sellers)
+seller_concentration = _job(reports.seller_concentration)
+payment_method_mix = _job(reports.payment_method_mix)
+installment_distribution = _job(reports.installment_distribution)
+installment_usage = _job(reports.installment_usage)
+multiple_payments_summary = _job(reports.multiple_payments_summary)
+primary_payment_method = _job(reports.primary_payment_method)
+delivery_overview = _job(reports.delivery_overview)
+fulfillment_stage_times = _job(reports.fulfillment_stage_times)
+delivery_by_month = _job(reports.delivery_by_month)
+delivery_by_state = _job(reports.delivery_by_state)
+freight_overview = _job(reports.freight_overview)
+freight_by_state = _job(reports.freight_by_state)
+review_overview = _job(reports.review_overview)
+satisfaction_distribution = _job(reports.satisfaction_distribution)
+reviews_by_month = _job(reports.reviews_by_month)
+reviews_by_timeliness = _job(reports.reviews_by_timeliness)
+seller_delivery_performance = _job(reports.seller_delivery_performance)
+category_monthly_sales = _job(reports.category_monthly_sales)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,22 @@ def test_require_grain_raises_on_repeats_and_nulls(spark):
         require_grain(spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int"), ["k"])
     with pytest.raises(GrainViolation):
         require_grain(spark.createDataFrame([("a", None)], "k string, v int"), ["k"], ["v"])
+
+
+def test_trimmed_histograms_hold_every_kept_value(spark):
+    values = [float(v) for v in range(1000)] + [1e6] * 5
+    df = spark.createDataFrame([(v, -v) for v in values], "product_gmv double, delivery_deviation_days double")
+    got = explore.trimmed_histogram(df, upper=["product_gmv"], both=["delivery_deviation_days"]).collect()
+    low, high = np.quantile(values, 0.99), np.quantile([-v for v in values], 0.01)
+    counts = {f: sum(r["count"] for r in got if r["feature"] == f) for f in ("product_gmv", "delivery_deviation_days")}
+    top = np.quantile([-v for v in values], 0.99)
+    assert counts == {
+        "product_gmv": sum(v <= low for v in values),
+        "delivery_deviation_days": sum(high <= -v <= top for v in values),
+    }
+    assert len(got) == 120 and max(r["bin_high"] for r in got) <= low
+
+
+def test_a_value_on_an_edge_falls_into_the_bin_it_opens(spark):
+    df = spark.createDataFrame([(0.0,), (23.0,), (46.0,)], "v double")
+    assert [r["bin"] for r in explore.histogram(df, ["v"]).where("count > 0").collect()] == [1, 31, 60]
