@@ -67,6 +67,10 @@ def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
         yield out
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
 @dataclass(frozen=True)
 class Voters:
     """The fitted space and the labelled vectors in it."""
@@ -77,8 +81,7 @@ class Voters:
     labels: np.ndarray
 
     def embed(self, terms: np.ndarray) -> np.ndarray:
-        v = (terms * self.weights) @ self.directions
-        return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12)
+        return _unit((terms * self.weights) @ self.directions)
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """The weighted share of neighbours labelled 1 for each text; 0.5 without labelled documents."""
@@ -94,6 +97,12 @@ class Voters:
         return np.concatenate(parts)
 
 
+def _matrix(terms: pa.BinaryArray) -> np.ndarray:
+    """Rows of terms as a matrix over Arrow's own memory, where they lie end to end."""
+    data = np.frombuffer(terms.buffers()[2], np.float32)
+    return data[terms.offset * TERMS : (terms.offset + len(terms)) * TERMS].reshape(-1, TERMS)
+
+
 def fit_voters(labelled: DataFrame, text: str = "text", label: str = "label", sample: int = SAMPLE) -> Voters:
     """Fit on at most `sample` rows of `labelled`, those with the smallest hashes of their texts.
 
@@ -112,20 +121,21 @@ def fit_voters(labelled: DataFrame, text: str = "text", label: str = "label", sa
             terms = [t.tobytes() for block in term_counts(batch.column(0)) for t in block]
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.binary()), batch.column(1)], names=["terms", "label"])
 
-    found = rows.mapInArrow(describe, "terms binary, label int").toPandas()
-    if found.empty:
+    found = rows.mapInArrow(describe, "terms binary, label int").toArrow().combine_chunks()
+    if not len(found):
         none = np.empty((0, DIRECTIONS), np.float32)
         return Voters(np.empty(0, np.float32), none, none, np.empty(0))
-    terms = np.stack([np.frombuffer(t, np.float32) for t in found["terms"]])
-    weights = np.log1p(len(terms) / (1 + (terms > 0).sum(axis=0))).astype(np.float32)
+    labels = found["label"].to_numpy()
+    terms = np.concatenate([_matrix(c) for c in found["terms"].chunks])
+    del found
+    weights = np.log1p(len(terms) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32)
     weights[-len(_REPEATS) - 1 :] = 2.0
-    weighted = terms * weights
+    terms *= weights
     # leading right singular vectors by repeated multiplication of a random start
     directions = np.random.default_rng(0).standard_normal((TERMS, DIRECTIONS)).astype(np.float32)
     for _ in range(8):
-        directions, _ = np.linalg.qr(weighted.T @ (weighted @ directions))
-    fitted = Voters(weights, directions, np.empty((0, 0)), found["label"].to_numpy())
-    return Voters(weights, directions, fitted.embed(terms), fitted.labels)
+        directions, _ = np.linalg.qr(terms.T @ (terms @ directions))
+    return Voters(weights, directions, _unit(terms @ directions), labels)
 
 
 def quality_score(docs: DataFrame, voters: Voters, text: str = "text") -> Column:
