@@ -3,8 +3,10 @@
 A bounded sample of the vectors is halved again and again at the median of
 its widest direction, which gives equally full cells; their centres head the
 posting lists. A graph that links every centre to its nearest ones finds the
-centres near any vector. Vectors near a boundary enter several lists, and a
-query reads the lists whose centres are not much farther than the nearest.
+centres near any vector. Vectors near a boundary enter several lists. How
+many of its nearest lists a query reads is measured: a sample of the queries
+is compared with all vectors, and the lists that hold their true neighbours
+tell how far to go, however many lists there are.
 
 Equal vectors are searched as one. Lists are cut into blocks by a hash, so
 no task holds more than a block of vectors and a block of queries, whatever
@@ -13,7 +15,7 @@ the size of a list; a block's cosines are one matrix product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +29,10 @@ from souk.functions.lineage import cut
 SAMPLE = 32_768
 #: Distinct vectors for each list, as long as a list keeps SMALLEST_CELL vectors of the sample.
 LIST, SMALLEST_CELL = 1000, 16
-#: A vector enters lists up to REPLICA_RATIO times its nearest centre's distance, a query reads up to PROBE_RATIO.
+#: A vector enters up to REPLICAS lists within REPLICA_RATIO times its nearest centre's distance.
 REPLICAS, REPLICA_RATIO = 3, 1.1
-PROBES, PROBE_RATIO = 32, 1.2
+#: Queries read as many lists as PILOTS of them need to find this share of their true neighbours.
+RECALL, PILOTS = 0.995, 512
 #: Links of each centre in the graph.
 LINKS = 24
 #: Vectors or queries in a block.
@@ -51,6 +54,15 @@ class Centres:
         rows, at = np.nonzero(keep)
         return rows, ids[rows, at]
 
+    def apart(self, vectors: np.ndarray) -> np.ndarray:
+        """Squared distances of unit vectors from every centre."""
+        return (self.points**2).sum(axis=1) + 1 - 2 * vectors @ self.points.T
+
+    def nearest(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of `vectors` and their `most` nearest lists, out of all."""
+        lists = np.argpartition(self.apart(vectors), most - 1, axis=1)[:, :most]
+        return np.repeat(np.arange(len(vectors)), most), lists.ravel()
+
     def _search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centres found from a few entry points along the links, nearest first."""
         n = len(vectors)
@@ -115,21 +127,49 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(sound & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _listed(rows: DataFrame, centres: Centres, ratio: float, most: int) -> DataFrame:
-    """`rows` (group, vector) once for each list they belong to."""
+def _listed(rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """`rows` (group, vector) once for each list that `choose` gives them."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 part = batch.slice(at, BLOCK)
-                row, lists = centres.near(_unit(_matrix(part.column(1))).astype(np.float32), ratio, most)
-                found = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*found.columns, pa.array(lists, pa.int32())], names=["group", "vector", "list"])
+                row, lists = choose(_unit(_matrix(part.column(1))).astype(np.float32))
+                for low in range(0, len(row), 16 * BLOCK):
+                    some = slice(low, low + 16 * BLOCK)
+                    found = part.take(pa.array(row[some]))
+                    yield pa.RecordBatch.from_arrays([*found.columns, pa.array(lists[some], pa.int32())], names=["group", "vector", "list"])
 
     kind = rows.schema["vector"].dataType.simpleString()
     return rows.mapInArrow(enter, f"group long, vector {kind}, list int")
 
 
+def _lists_to_read(groups: DataFrame, pilots: pa.Table, centres: Centres, k: int) -> int:
+    """How many of their nearest lists `pilots` must read to find RECALL of their k nearest others in `groups`."""
+    own, asked = pilots["group"].to_numpy(), _unit(_matrix(pilots["vector"]))
+    turn = np.argsort(np.argsort(centres.apart(asked.astype(np.float32)), axis=1), axis=1) + 1
+
+    def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, reads = np.full((len(own), k), -np.inf), np.zeros((len(own), k), np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.slice(at, BLOCK)
+                vectors = _unit(_matrix(part.column(1)))
+                cosines = np.where(own[:, None] == part.column(0).to_numpy(), -np.inf, asked @ vectors.T)
+                row, lists = centres.near(vectors.astype(np.float32), REPLICA_RATIO, REPLICAS)
+                first = np.minimum.reduceat(turn[:, lists], np.searchsorted(row, np.arange(len(part))), axis=1)
+                scores, reads = np.hstack([scores, cosines]), np.hstack([reads, first])
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                scores, reads = np.take_along_axis(scores, top, axis=1), np.take_along_axis(reads, top, axis=1)
+        pilot, at = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pilot, scores[pilot, at], reads[pilot, at])], names=["pilot", "score", "reads"])
+
+    best = Window.partitionBy("pilot").orderBy(F.desc("score"))
+    found = groups.select("group", "vector").mapInArrow(seek, "pilot long, score double, reads long")
+    reads = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k).select("reads").toArrow()["reads"].to_numpy()
+    return int(np.quantile(reads, RECALL, method="higher")) if len(reads) else 1
+
+
 def _compare(k: int):
     """The k best vectors of a block for each query of a block, by cosines in double precision."""
 
@@ -186,12 +226,14 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 5, key: str = "v
 
     lists = len(centres.points)
     vector_blocks = -(-count * min(REPLICAS, lists) // (lists * BLOCK))
-    query_blocks = -(-asked.count() * min(PROBES, lists) // (lists * BLOCK)) or 1
+    pilots = asked.orderBy(F.xxhash64("group")).limit(PILOTS).toArrow()
+    probed = _lists_to_read(groups, pilots, centres, k)
+    query_blocks = -(-asked.count() * probed // (lists * BLOCK)) or 1
     block = lambda n: F.pmod(F.xxhash64("group"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    entries = _listed(groups.select("group", "vector"), centres, REPLICA_RATIO, REPLICAS)
+    entries = _listed(groups.select("group", "vector"), lambda v: centres.near(v, REPLICA_RATIO, REPLICAS))
     entries = entries.withColumn("held", block(vector_blocks)).withColumn("asking", every(query_blocks))
-    probes = _listed(asked, centres, PROBE_RATIO, PROBES)
+    probes = _listed(asked, lambda v: centres.nearest(v, probed))
     probes = probes.withColumn("asking", block(query_blocks)).withColumn("held", every(vector_blocks))
     at = ["list", "held", "asking"]
     found = probes.groupBy(*at).cogroup(entries.groupBy(*at)).applyInArrow(

@@ -89,6 +89,16 @@ def test_nearest_vectors_match_a_full_search(spark, monkeypatch):
     assert [i for i, _ in got[100]] == [7, 101, 102, 103, 104]
 
 
+def test_more_lists_do_not_lose_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(posting_search, "LIST", 16)
+    vectors = np.random.default_rng(5).normal(size=(6000, 32))  # no structure: neighbours lie in many of the 512 lists
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(df, F.col("vec_id") % 60 == 0).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = {(q, int(i)) for q in range(0, 6000, 60) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(got & want) >= 0.98 * len(want)
+
+
 def test_searches_with_few_vectors_return_all_others(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     got = nearest_vectors(df, F.col("vec_id") == 0).collect()
