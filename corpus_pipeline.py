@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.lineage import stored
 from souk.llm.content_sort import exact_copies
-from souk.llm.curriculum_mix import curriculum_mix, cycled_plan, training_order
+from souk.llm.curriculum_mix import curriculum_mix, cycled_plan, training_order, training_position
 from souk.llm.merge_dropout import encode_documents, read_model
 from souk.llm.quality_vote import quality_score
 from souk.llm.queries import KEPT_SCORE, SOURCE_CYCLE, quality_voters, table, word_count
@@ -47,8 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every training document."""
-    return encode_documents(docs.select("doc_id", "source", "text"), read_model()).drop("text")
+    """Token ids of every training document, with its position in the training run."""
+    placed = training_position(docs).select("doc_id", "source", "position", "text")
+    return encode_documents(placed, read_model()).drop("text")
 
 
 STAGES = [

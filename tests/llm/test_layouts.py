@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from souk.functions.lineage import stored
 from souk.llm import posting_search
 from souk.llm.curriculum_mix import curriculum_mix, cycled_plan, training_order
 from souk.llm.hilbert_shards import hilbert_index, hilbert_shards
@@ -59,6 +61,15 @@ def test_a_mixture_meets_its_targets(spark):
     assert training_order(mixed).columns == df.columns
 
 
+def test_tokens_keep_the_training_order(spark):
+    # later files are larger, and larger files are read first
+    rows = [(i, "a", "word " * (1 + i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs = stored(df.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id"))
+    got = corpus_pipeline.encode_tokens(spark, docs, "").select("doc_id", "position").collect()
+    assert len(got) == 300 and all(r["position"] == r["doc_id"] for r in got)
+
+
 def test_unmeasured_and_missing_rows_mix_to_nothing(spark):
     df = spark.createDataFrame([(1, "a", None), (None, None, None)], "doc_id long, source string, size long")
     plan = cycled_plan(df, [(1.0, 0.0)])
