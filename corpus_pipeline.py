@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every training document, with its position in the training run."""
     placed = training_position(docs).select("doc_id", "source", "position", "text")
-    return encode_documents(placed, read_model()).drop("text")
+    return encode_documents(placed, read_model(), key=["doc_id", "position"]).drop("text")
 
 
 STAGES = [

@@ -1,16 +1,19 @@
 """SentencePiece token ids with seeded merge-dropout, and the way back to the text.
 
 A word's characters are merged pair by pair, best-scored piece first, as the
-model's own encoder does; but a keyed hash of the seed, the word, the place
-and the two pieces decides for every candidate merge whether it is skipped.
-So a text gets other, finer segmentations under other seeds, the same ones
-under the same seed, and with a dropout of 0 those of the model itself.
-Characters without a piece become byte pieces, so decoding restores every
-text exactly.
-
-Words of ordinary length are merged together in arrays, one merge per word
-and step; `merge_word` states the same rule for one word with an agenda and
-handles very long ones.
+model's own encoder does; but some merges are skipped when their turn comes,
+drawn by a hash of the seed, the row's key and the word's place in the text.
+So every occurrence of a word is cut on its own, a text gets other
+segmentations under other seeds or keys, the same ones under the same, and
+with a dropout of 0 those of the model itself. Characters without a piece
+become byte pieces, so decoding restores every text exactly.
+
+A word's pieces follow from which of its merges are skipped. Occurrences that
+skip the same merges, mostly none or one, therefore share the work: each word
+has a tree whose branches are the merges skipped, filled as they are drawn.
+New branches are merged together in arrays, one merge per word and step;
+`merge_word` states the same rule for one word with an agenda and handles
+very long ones.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import heapq
 import os
 import re
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,14 +34,12 @@ from pyspark.sql import functions as F
 
 from souk.llm.shingles import mixed
 
-#: Segmentations of a word that documents choose from, by a hash of their text.
-VARIANTS = 2
 #: Words longer than this go through the agenda one by one.
 LONG = 32
 #: Words merged together, so that their arrays stay in the CPU's cache.
 ROWS = 1024
-#: Texts encoded together, and distinct words remembered before starting afresh.
-CHUNK, REMEMBERED = 2048, 300_000
+#: Texts encoded together, and segmented words remembered before starting afresh.
+CHUNK, REMEMBERED = 2048, 600_000
 _NONE = np.int64(1) << 40
 # leading spaces belong to the next word; no piece crosses from a word into a space, or a line end
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
@@ -50,17 +52,31 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class _Words:
-    """Segmented words: their number by text, and their pieces end to end."""
+    """Segmented words: a node for each word and each set of skipped merges met, with its pieces end to end.
+
+    A node has `turns` merges that are made or skipped, the last skipped one
+    being `last`; each later one could be skipped too and has a place in
+    `branches`, from `first` on, for the node where it is (-1 if not met yet).
+    """
 
     def __init__(self) -> None:
         self.known: dict[str, int] = {}
-        self.pieces, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def add(self, words: list[str], pieces: np.ndarray, lengths: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.pieces) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.pieces = np.concatenate([self.pieces, pieces])
+        self.words: list[str] = []
+        self.pieces, self.branches = np.empty(0, np.int32), np.empty(0, np.int32)
+        self.starts, self.lengths, self.turns, self.last, self.first, self.parent = (np.empty(0, np.int64) for _ in range(6))
+
+    def add(self, words: list[str], pieces: np.ndarray, lengths: np.ndarray, turns: np.ndarray, last: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        """The numbers of new nodes."""
+        new = np.arange(len(self.words), len(self.words) + len(words))
+        places = np.maximum(turns - last - 1, 0)
+        self.words += words
+        for name, more in (
+            ("starts", len(self.pieces) + np.cumsum(lengths) - lengths), ("lengths", lengths), ("turns", turns), ("last", last),
+            ("first", len(self.branches) + np.cumsum(places) - places), ("parent", parent),
+            ("pieces", pieces), ("branches", np.full(places.sum(), -1, np.int32)),
+        ):
+            setattr(self, name, np.concatenate([getattr(self, name), more]))
+        return new
 
 
 @dataclass
@@ -70,7 +86,7 @@ class Pieces:
     model: bytes
     dropout: float
     seed: int
-    _memory: list = field(default_factory=list)
+    _memory: _Words = field(default_factory=_Words)
 
     def __post_init__(self) -> None:
         sp = sentencepiece.SentencePieceProcessor(model_proto=self.model)
@@ -89,6 +105,7 @@ class Pieces:
                 left, right = ids.get(text[:cut]), ids.get(text[cut:])
                 if left is not None and right is not None:
                     pairs[left * self.count + right] = rank[i] * self.count + i
+        self.pairs = pairs
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in sorted(pairs)], np.int64)
         # a character is its piece, or -1 minus its code point; a space is written as the mark of a word's start
@@ -103,54 +120,63 @@ class Pieces:
         self.lengths = np.array([len(r) for r in raw], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
-        self._memory = [_Words() for _ in range(VARIANTS)]
 
     def __reduce__(self):
         return Pieces, (self.model, self.dropout, self.seed)
 
-    def _candidates(self, left, right, start, word):
-        """Rank and piece of merging neighbours, packed in a number; _NONE if they do not merge or are skipped."""
+    def _candidates(self, left, right):
+        """Rank and piece of merging neighbours, packed in a number; _NONE if they do not merge."""
         key = left * self.count + right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        merges = (self.keys[at] == key) & (left >= 0) & (right >= 0)
-        if self.dropout > 0:
-            drawn = mixed(word ^ mixed(key.astype(np.uint64) * np.uint64(64) + start.astype(np.uint64)))
-            merges &= (drawn >> np.uint64(11)).astype(np.float64) >= self.dropout * (1 << 53)
-        return np.where(merges, self.merged[at], _NONE)
-
-    def _key(self, word: str, variant: int) -> np.ndarray:
-        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        powers = np.multiply.accumulate(np.full(len(codes), 0x9E3779B97F4A7C15, np.uint64))
-        return mixed((codes * powers).sum(keepdims=True) + np.uint64(self.seed * VARIANTS + variant))
-
-    def merge_word(self, word: str, variant: int = 0) -> list[int]:
+        return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.merged[at], _NONE)
+
+    def _made(self, keys: np.ndarray, skipped: int) -> np.ndarray:
+        """How many merges are made before the next skipped one, when so many have been skipped: each is with the same chance."""
+        if self.dropout <= 0:
+            return np.full(len(keys), _NONE)
+        if self.dropout >= 1:
+            return np.zeros(len(keys), np.int64)
+        salt = np.array([self.seed, skipped + 1], np.int64).view(np.uint64)
+        drawn = mixed(mixed(keys + mixed(salt[:1])) + mixed(salt[1:]))
+        even = ((drawn >> np.uint64(11)).astype(np.float64) + 1) / (1 << 53)
+        return np.minimum(np.log(even) / np.log1p(-self.dropout), float(_NONE)).astype(np.int64)
+
+    def merge_word(self, word: str, key: int = 0) -> list[int]:
         """The pieces of one word: an agenda of candidate merges, best first, then leftmost."""
-        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32)
-        piece, key = self.of_char[codes].tolist(), self._key(word, variant)
+        keys = np.array([key]).astype(np.uint64)
+        return self._merge_alone(word, lambda skipped: int(self._made(keys, skipped)[0]))[0]
+
+    def _merge_alone(self, word: str, made: Callable[[int], int]) -> tuple[list[int], int]:
+        """The pieces of one word and the number of merges made or skipped."""
+        piece = self.of_char[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32)].tolist()
         after, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece) - 1))
         agenda = []
 
-        def propose(at: np.ndarray) -> None:
-            left, right = np.array([piece[i] for i in at]), np.array([piece[after[i]] for i in at])
-            found = self._candidates(left, right, np.array(at), key)
-            for i, a, b, f in zip(at, left.tolist(), right.tolist(), found.tolist()):
-                if f < _NONE:
-                    heapq.heappush(agenda, (f // self.count, i, a, b, f % self.count))
+        def propose(i: int) -> None:
+            left, right = piece[i], piece[after[i]]
+            if left >= 0 and right >= 0 and (found := self.pairs.get(left * self.count + right)) is not None:
+                heapq.heappush(agenda, (found // self.count, i, left, right, found % self.count))
 
-        if len(piece) > 1:
-            propose(range(len(piece) - 1))
+        for i in range(len(piece) - 1):
+            propose(i)
+        turn, skipped, skip = 0, 0, made(0)
         while agenda:
             _, i, left, right, whole = heapq.heappop(agenda)
             j = after[i]
             if piece[i] != left or j >= len(piece) or piece[j] != right:
                 continue
+            turn += 1
+            if turn - 1 == skip:
+                skipped += 1
+                skip = turn + made(skipped)
+                continue
             piece[i], piece[j], after[i] = whole, None, after[j]
             if after[i] < len(piece):
                 before[after[i]] = i
-                propose([i])
+                propose(i)
             if before[i] >= 0:
-                propose([before[i]])
-        return self._with_bytes([p for p in piece if p is not None])
+                propose(before[i])
+        return self._with_bytes([p for p in piece if p is not None]), turn
 
     def _with_bytes(self, pieces: list[int]) -> list[int]:
         if min(pieces, default=0) >= 0:
@@ -158,94 +184,132 @@ class Pieces:
         spelt = [[p] if p >= 0 else [self.of_byte[b] for b in chr(-1 - p).encode("utf-8", "surrogatepass")] for p in pieces]
         return [i for s in spelt for i in s]
 
-    def merge_words(self, words: list[str], variant: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of many words, end to end, and their numbers; all words take their next merge together."""
+    def merge_words(self, words: list[str], keys: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of many words, each under its key, end to end, and their numbers."""
+        if len(self._memory.words) > REMEMBERED:
+            self._memory = _Words()
+        memory = self._memory
+        new = list(set(words).difference(memory.known))
+        if new:
+            none = np.full(len(new), -1)
+            memory.known.update(zip(new, self._branch(new, none, none).tolist()))
+        node = np.fromiter(map(memory.known.__getitem__, words), np.int64, len(words))
+        keys = np.broadcast_to(np.asarray(keys).astype(np.uint64), len(words))
+        going, skipped = np.arange(len(words)), 0
+        while len(going):
+            here = node[going]
+            made = self._made(keys[going], skipped)
+            some = made < memory.turns[here] - memory.last[here] - 1
+            going, here, made = going[some], here[some], made[some]
+            if not skipped:
+                # so long a word hardly ever skips the same merges again
+                long = np.fromiter((len(words[i]) > LONG for i in going), bool, len(going))
+                if long.any():
+                    node[going[long]] = self._alone([words[i] for i in going[long]], keys[going[long]])
+                    going, here, made = going[~long], here[~long], made[~long]
+            place = memory.first[here] + made
+            missing, at = np.unique(place[memory.branches[place] < 0], return_index=True)
+            if len(missing):
+                at = np.flatnonzero(memory.branches[place] < 0)[at]
+                parent = here[at]
+                found = self._branch([memory.words[i] for i in parent], memory.last[parent] + 1 + made[at], parent)
+                memory.branches[missing] = found
+            node[going] = memory.branches[place]
+            skipped += 1
+        lengths = memory.lengths[node]
+        return memory.pieces[_ragged(memory.starts[node], lengths)], lengths
+
+    def _alone(self, words: list[str], keys: np.ndarray) -> np.ndarray:
+        """New nodes without branches for long words, each merged under its key."""
+        found = [self.merge_word(w, k) for w, k in zip(words, keys)]
+        none = np.full(len(words), -1)
+        return self._memory.add(
+            words, np.array([p for f in found for p in f], np.int32), np.array([len(f) for f in found]), np.zeros(len(words), np.int64), none, none
+        )
+
+    def _branch(self, words: list[str], last: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        """New nodes for words that skip the merges of their parent and the one numbered `last`; -1 stands for none."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        lengths, groups, low = np.zeros(len(words), np.int64), [], 0
+        lengths, turns, groups, low = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
         for high in (6, 10, 16, LONG):
             some = np.flatnonzero((sizes > low) & (sizes <= high))
             low = high
             for some in np.array_split(some, -(-len(some) // ROWS)) if len(some) else []:
-                groups.append((some, *self._merge_block([words[i] for i in some], sizes[some], high, variant)))
+                # each merge brings up to two new candidates
+                skips = np.zeros((len(some), 3 * high), bool)
+                row, skip, above = np.arange(len(some)), last[some], parent[some]
+                while (more := skip >= 0).any():
+                    row, skip, above = row[more], skip[more], above[more]
+                    skips[row, skip] = True
+                    skip, above = self._memory.last[above], self._memory.parent[above]
+                groups.append((some, *self._merge_block([words[i] for i in some], sizes[some], high, skips)))
         some = np.flatnonzero(sizes > LONG)
         if len(some):
-            long = [self.merge_word(words[i], variant) for i in some]
-            groups.append((some, np.array([p for w in long for p in w], np.int32), np.array([len(w) for w in long])))
-        for some, _, counts in groups:
-            lengths[some] = counts
+            long = [self._merge_alone(words[i], lambda skipped: int(_NONE)) for i in some]
+            groups.append((some, np.array([p for w, _ in long for p in w], np.int32), np.array([len(w) for w, _ in long]), np.array([t for _, t in long])))
+        for some, _, counts, taken in groups:
+            lengths[some], turns[some] = counts, taken
         starts = np.cumsum(lengths) - lengths
         flat = np.empty(int(lengths.sum()), np.int32)
-        for some, pieces, counts in groups:
+        for some, pieces, counts, _ in groups:
             flat[_ragged(starts[some], counts)] = pieces
-        return flat, lengths
+        return self._memory.add(words, flat, lengths, turns, last, parent)
 
-    def _merge_block(self, words: list[str], sizes: np.ndarray, width: int, variant: int) -> tuple[np.ndarray, np.ndarray]:
+    def _merge_block(self, words: list[str], sizes: np.ndarray, width: int, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces end to end, their numbers, and the merges made or skipped; all words take their next merge together."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         inside = np.arange(width) < sizes[:, None]
         piece = np.full(inside.shape, -1, np.int64)
         piece[inside] = self.of_char[codes]
-        powers = np.multiply.accumulate(np.full(width, 0x9E3779B97F4A7C15, np.uint64))
-        spread = np.zeros(inside.shape, np.uint64)
-        spread[inside] = codes
-        key = mixed((spread * powers).sum(axis=1) + np.uint64(self.seed * VARIANTS + variant))
-        start = np.tile(np.arange(width), (len(words), 1))
         found = np.full(inside.shape, _NONE, np.int64)
         rows, at = np.nonzero(inside[:, 1:])
-        found[rows, at] = self._candidates(piece[rows, at], piece[rows, at + 1], start[rows, at], key[rows])
-        left = sizes.copy()
-        live = np.arange(len(words))
+        found[rows, at] = self._candidates(piece[rows, at], piece[rows, at + 1])
+        left, turns = sizes.copy(), np.zeros(len(words), np.int64)
+        going_on = np.arange(len(words))
         columns = np.arange(width)
         while True:
             # two merges into the same piece have equal numbers, and argmin takes the leftmost
-            at = found[live].argmin(axis=1)
-            best = found[live, at]
+            at = found[going_on].argmin(axis=1)
+            best = found[going_on, at]
             going = best < _NONE
-            live, at, best = live[going], at[going], best[going]
-            if not len(live):
+            going_on, at, best = going_on[going], at[going], best[going]
+            if not len(going_on):
                 break
+            skip = skips[going_on, turns[going_on]]
+            turns[going_on] += 1
+            found[going_on[skip], at[skip]] = _NONE
+            live, at, best = going_on[~skip], at[~skip], best[~skip]
             shift = np.minimum(columns + (columns > at[:, None]), width - 1)
             row = live[:, None]
-            piece[live], start[live], found[live] = piece[row, shift], start[row, shift], found[row, shift]
+            piece[live], found[live] = piece[row, shift], found[row, shift]
             piece[live, at] = best % self.count
             left[live] -= 1
             found[live, np.maximum(left[live] - 1, 0)] = _NONE
             for more, here in ((at + 1 < left[live], at), (at > 0, at - 1)):
                 r, c = live[more], here[more]
-                found[r, c] = self._candidates(piece[r, c], piece[r, c + 1], start[r, c], key[r])
+                found[r, c] = self._candidates(piece[r, c], piece[r, c + 1])
         kept = columns < left[:, None]
         flat = piece[kept]
         if flat.min() >= 0:
-            return flat.astype(np.int32), left
+            return flat.astype(np.int32), left, turns
         # characters without a piece are spelt in bytes
         spelt = [self._with_bytes([p]) for p in flat[flat < 0].tolist()]
         counts = np.ones(len(flat), np.int64)
         counts[flat < 0] = [len(b) for b in spelt]
         out = np.repeat(flat, counts)
         out[out < 0] = [i for b in spelt for i in b]
-        return out.astype(np.int32), np.add.reduceat(counts, np.cumsum(left) - left)
-
-    def encode(self, texts: list[str], variants: list[int]) -> pa.ListArray:
-        """Token ids of texts, each under its variant; an empty text has none."""
-        parts: list = [np.empty(0, np.int32)] * len(texts)
-        for variant in set(variants):
-            if len(self._memory[variant].known) > REMEMBERED:
-                self._memory[variant] = _Words()
-            memory = self._memory[variant]
-            mine = [i for i, v in enumerate(variants) if v == variant and texts[i]]
-            # the model starts every text with a space of its own
-            words = [_WORDS.findall(" " + texts[i]) for i in mine]
-            flat = [w for ws in words for w in ws]
-            new = list(set(flat).difference(memory.known))
-            if new:
-                memory.add(new, *self.merge_words(new, variant))
-            at = np.fromiter(map(memory.known.__getitem__, flat), np.int64, len(flat))
-            lengths = memory.lengths[at]
-            pieces = memory.pieces[_ragged(memory.starts[at], lengths)]
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, words)])]
-            for i, a, b in zip(mine, ends[:-1], ends[1:]):
-                parts[i] = pieces[a:b]
-        ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *parts])))
+        return out.astype(np.int32), np.add.reduceat(counts, np.cumsum(left) - left), turns
+
+    def encode(self, texts: list[str], keys: list[int] | np.ndarray) -> pa.ListArray:
+        """Token ids of texts, each under its key; an empty text has none."""
+        # the model starts every text with a space of its own
+        words = [_WORDS.findall(" " + t) if t else [] for t in texts]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        places = _ragged(np.zeros(len(words), np.int64), counts).astype(np.uint64)
+        own = np.repeat(mixed(np.asarray(keys, np.int64).view(np.uint64)), counts)
+        pieces, lengths = self.merge_words([w for ws in words for w in ws], own + places)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *counts])]
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pieces))
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         """The texts of lists of token ids."""
@@ -263,28 +327,31 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 1) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 1, key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """`docs` with the columns `token_ids` (array of int) and `restored`.
 
     `restored` tells whether decoding gave back the whole text. A null text
     has null token_ids and counts as restored, an empty one has no tokens.
+    Rows that differ in the columns `key` are cut independently of each other,
+    so copies of a document vary if a column tells them apart.
     The model (half a megabyte) is broadcast; rows never leave their
     partition. Other columns pass through; the two names are replaced.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model, dropout, seed))
 
     @F.arrow_udf("struct<token_ids:array<int>,restored:boolean>")
-    def encode(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         parts = []
         for at in range(0, len(texts), CHUNK):
             part = texts.slice(at, CHUNK)
-            variants = [h % VARIANTS for h in hashes.slice(at, CHUNK).to_pylist()]
-            ids = pieces.value.encode(part.fill_null("").to_pylist(), variants)
+            ids = pieces.value.encode(part.fill_null("").to_pylist(), keys.slice(at, CHUNK).to_numpy())
             same = pc.equal(pieces.value.decode(ids), part).fill_null(True)
             ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=part.is_null())
             parts.append(pa.StructArray.from_arrays([ids, same], names=["token_ids", "restored"]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("token_ids", pa.list_(pa.int32())), ("restored", pa.bool_())]))
 
     whole = F.col(f"`{text}`")
-    coded = docs.withColumn("token_ids", encode(whole, F.crc32(F.coalesce(whole, F.lit("")))))
+    coded = docs.withColumn("token_ids", encode(whole, F.xxhash64(*[F.col(f"`{k}`") for k in key])))
     return coded.withColumn("restored", F.col("token_ids.restored")).withColumn("token_ids", F.col("token_ids.token_ids"))

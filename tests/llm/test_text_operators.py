@@ -70,6 +70,16 @@ def test_ids_vary_with_the_seed_and_decode_to_the_text(spark, model):
     assert runs[0][0]["token_ids"] is None and runs[0][1]["token_ids"] == []
 
 
+def test_every_occurrence_of_a_word_is_cut_on_its_own(spark, model):
+    text = " international" * 400
+    df = spark.createDataFrame([(1, 0, text), (1, 1, text), (2, 0, text)], "doc_id long, copy int, text string")
+    rows = [r["token_ids"] for r in encode_documents(df, model, key=["doc_id", "copy"]).collect()]
+    assert len({tuple(r) for r in rows}) == 3
+    pieces = Pieces(model, 0.1, 1)
+    flat, lengths = pieces.merge_words([" international"] * 400, np.arange(400))
+    assert len({tuple(w) for w in np.split(flat, np.cumsum(lengths)[:-1])}) > 10
+
+
 def test_licence_phrases_are_found_by_place(spark):
     texts = [
         (1, "Released under the MIT License. MIT-license!"),
