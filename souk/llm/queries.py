@@ -11,9 +11,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.functions.lineage import checkpoint_folder
+from souk.functions.lineage import checkpoint_folder, stored
 from souk.llm.content_sort import exact_copies
 from souk.llm.curriculum_mix import curriculum_mix, cycled_plan
+from souk.llm.fill_in_middle import fill_in_middle, restored
+from souk.llm.filter_audit import filter_audit, repeats_of_earlier
 from souk.llm.hilbert_shards import hilbert_shards
 from souk.llm.license_scan import license_scan
 from souk.llm.merge_dropout import encode_documents, read_model
@@ -21,11 +23,14 @@ from souk.llm.posting_search import nearest_vectors
 from souk.llm.quality_vote import SAMPLE, Voters, fit_voters, quality_score
 from souk.llm.reply_examples import reply_examples, transcript_digests
 from souk.llm.shingle_join import similar_documents
+from souk.llm.toxicity import fit_machine, toxicity_score
 from souk.llm.warc import read_archives, write_archives
 from souk.llm.words import SPACED_WORD
 
 #: Documents with at least this quality score stay.
 KEPT_SCORE = 0.7
+#: Documents with at least this toxicity score count as toxic.
+TOXIC_SCORE = 0.7
 #: Mean weight and ramp of the sources in turn: the heaviest fade out, the lightest come in late.
 SOURCE_CYCLE = [(5.0, -0.5), (2.0, 0.0), (1.0, 0.5)]
 
@@ -39,9 +44,9 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(F.col(text), F.lit(SPACED_WORD)).cast("long")
 
 
-def held_out() -> Column:
-    """Documents whose labels are kept for measuring, never for fitting."""
-    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+def held_out(parts: int = 4, part: int = 2) -> Column:
+    """Documents whose labels are kept for measuring, never for fitting: one of so many parts."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part, F.lit(False))
 
 
 def quality_voters(spark: SparkSession, root: str) -> Voters:
@@ -146,3 +151,52 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         page("refers_to").alias("refers_to"),
         "complete",
     )
+
+
+def middle_filled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut at line ends into a fill-in-the-middle example, and read back from it."""
+    made = fill_in_middle(table(spark, root, "documents").select("doc_id", "text"))
+    fim = F.col("fim")
+    return made.select(
+        "doc_id",
+        fim["units"].alias("n"),
+        fim["form"].alias("form"),
+        fim["prefix_chars"].alias("prefix_chars"),
+        fim["middle_chars"].alias("middle_chars"),
+        F.sha2(fim["output"], 256).alias("output_sha256"),
+        F.sha2(restored(fim), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language, in every order they could run in.
+
+    A: short texts; B: few distinct words; C: many capitals; D: symbols of markup
+    and code; E: texts that an earlier document has too.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
+    docs = table(spark, root, "documents").select(
+        "doc_id",
+        "lang",
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        (F.size(words) < 200).alias("short"),
+        (100 * F.size(F.array_distinct(words)) < 50 * F.size(words)).alias("repetitive"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.char_length(text)).alias("shouting"),
+        F.regexp_like(text, F.lit("[#$%&*|]")).alias("symbols"),
+    )
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    judged = repeats_of_earlier(stored(docs), "digest").join(labels, "doc_id", "left")
+    filters = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "repeated"}
+    measures = {"good": (F.col("quality") == 1).cast("int"), "toxic": (F.col("toxic") == 1).cast("int")}
+    return filter_audit(judged, {name: F.col(c) for name, c in filters.items()}, measures, part=F.col("lang"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every whole text, and whether it counts as toxic."""
+    docs, held = table(spark, root, "documents").select("doc_id", "text"), held_out(3, 1)
+    labels = table(spark, root, "labels").where(~held).select("doc_id", "toxic")
+    score = toxicity_score(docs, fit_machine(docs.join(labels, "doc_id"), label="toxic"))
+    return docs.select("doc_id", held.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
+    )
