@@ -31,6 +31,8 @@ from souk.llm.words import SPACED_WORD
 KEPT_SCORE = 0.7
 #: Documents with at least this toxicity score count as toxic.
 TOXIC_SCORE = 0.7
+#: The most labelled documents that the toxicity scores are fitted on.
+TOXIC_SAMPLE = 32_768
 #: Mean weight and ramp of the sources in turn: the heaviest fade out, the lightest come in late.
 SOURCE_CYCLE = [(5.0, -0.5), (2.0, 0.0), (1.0, 0.5)]
 
@@ -195,8 +197,10 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every whole text, and whether it counts as toxic."""
     docs, held = table(spark, root, "documents").select("doc_id", "text"), held_out(3, 1)
-    labels = table(spark, root, "labels").where(~held).select("doc_id", "toxic")
-    score = toxicity_score(docs, fit_machine(docs.join(labels, "doc_id"), label="toxic"))
+    labels = table(spark, root, "labels").where(~held & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    # TOXIC_SAMPLE rows of two numbers, so that no text is shuffled
+    sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id", "toxic")).limit(TOXIC_SAMPLE))
+    score = toxicity_score(docs, fit_machine(docs.join(sample, "doc_id"), label="toxic"))
     return docs.select("doc_id", held.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
     )

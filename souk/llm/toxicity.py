@@ -6,17 +6,15 @@ term, the machine learns a short vector for each, and the product of two
 vectors is the weight of the pair: an insult next to a mention of people counts
 for more than both alone, or for less.
 
-All labelled texts take part. Their terms are counted by label, and those
-that tell the labels apart better than chance would explain are selected;
-Spark's distributed trainer fits the machine on the few selected terms of every
-text. A fitted machine takes five megabytes at most, whatever the size of the
-corpus.
+The terms of all labelled texts given are counted by label, and those that tell
+the labels apart better than chance would explain are selected; Spark's
+distributed trainer fits the machine on the few selected terms of every text. A
+fitted machine takes five megabytes at most, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
 import math
-
 from collections.abc import Iterator
 from dataclasses import dataclass
 
