@@ -38,8 +38,10 @@ from souk.llm.shingles import mixed
 LONG = 32
 #: Words merged together, so that their arrays stay in the CPU's cache.
 ROWS = 1024
-#: Texts encoded together, and segmented words remembered before starting afresh.
-CHUNK, REMEMBERED = 2048, 600_000
+#: Bytes of the texts encoded together (a longer text is encoded alone), and of the words remembered before starting afresh.
+CHUNK, REMEMBERED = 1 << 19, 1 << 26
+#: A word's text and its place in a dictionary, in bytes.
+ENTRY = 160
 _NONE = np.int64(1) << 40
 # leading spaces belong to the next word; no piece crosses from a word into a space, or a line end
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
@@ -65,6 +67,10 @@ class _Words:
         self.pieces, self.branches = np.empty(0, np.int32), np.empty(0, np.int32)
         self.starts, self.lengths, self.turns, self.last, self.first, self.parent = (np.empty(0, np.int64) for _ in range(6))
 
+    def size(self) -> int:
+        """Bytes held, nearly."""
+        return len(self.words) * ENTRY + sum(a.nbytes for a in vars(self).values() if isinstance(a, np.ndarray))
+
     def add(self, words: list[str], pieces: np.ndarray, lengths: np.ndarray, turns: np.ndarray, last: np.ndarray, parent: np.ndarray) -> np.ndarray:
         """The numbers of new nodes."""
         new = np.arange(len(self.words), len(self.words) + len(words))
@@ -186,7 +192,7 @@ class Pieces:
 
     def merge_words(self, words: list[str], keys: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of many words, each under its key, end to end, and their numbers."""
-        if len(self._memory.words) > REMEMBERED:
+        if self._memory.size() > REMEMBERED:
             self._memory = _Words()
         memory = self._memory
         new = list(set(words).difference(memory.known))
@@ -320,6 +326,20 @@ class Pieces:
         whole = [data[a + 1 : b].tobytes() if b > a else b"" for a, b in zip(ends[:-1], ends[1:])]
         return pa.array(whole, pa.binary()).cast(pa.string())
 
+    def encode_column(self, texts: pa.Array, keys: pa.Array) -> pa.Array:
+        """Structs of `token_ids` and `restored` for a column of any length, a few texts at a time."""
+        parts, at = [], 0
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+        while at < len(texts):
+            count = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + CHUNK, "right")) - at or 1
+            part = texts.slice(at, count)
+            ids = self.encode(part.fill_null("").to_pylist(), keys.slice(at, count).to_numpy())
+            same = pc.equal(self.decode(ids), part).fill_null(True)
+            ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=part.is_null())
+            parts.append(pa.StructArray.from_arrays([ids, same], names=["token_ids", "restored"]))
+            at += count
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("token_ids", pa.list_(pa.int32())), ("restored", pa.bool_())]))
+
 
 def read_model(path: str | None = None) -> bytes:
     """A SentencePiece model file; by default piece_bpe_32k.model in the folder TOKENIZER_DIR names."""
@@ -343,14 +363,7 @@ def encode_documents(
 
     @F.arrow_udf("struct<token_ids:array<int>,restored:boolean>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        parts = []
-        for at in range(0, len(texts), CHUNK):
-            part = texts.slice(at, CHUNK)
-            ids = pieces.value.encode(part.fill_null("").to_pylist(), keys.slice(at, CHUNK).to_numpy())
-            same = pc.equal(pieces.value.decode(ids), part).fill_null(True)
-            ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=part.is_null())
-            parts.append(pa.StructArray.from_arrays([ids, same], names=["token_ids", "restored"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("token_ids", pa.list_(pa.int32())), ("restored", pa.bool_())]))
+        return pieces.value.encode_column(texts, keys)
 
     whole = F.col(f"`{text}`")
     coded = docs.withColumn("token_ids", encode(whole, F.xxhash64(*[F.col(f"`{k}`") for k in key])))

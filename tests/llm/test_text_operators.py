@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import resource
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 
@@ -80,6 +83,20 @@ def test_every_occurrence_of_a_word_is_cut_on_its_own(spark, model):
     assert len({tuple(w) for w in np.split(flat, np.cumsum(lengths)[:-1])}) > 10
 
 
+def test_long_texts_are_encoded_in_bounded_memory(spark, model):
+    def growth(batches):
+        peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024
+        pieces, rng = Pieces(model, 0.1, 1), random.Random(5)
+        words = ["".join(rng.choices("aeinrstl", k=rng.randint(2, 12))) for _ in range(20_000)]
+        texts = pa.array([" ".join(rng.choices(words, k=12_000)) for _ in range(300)])  # about 100 KB each
+        before = peak()
+        coded = pieces.encode_column(texts, pa.array(range(300)))
+        yield pa.RecordBatch.from_pydict({"mb": [peak() - before], "same": [pc.all(coded.field("restored")).as_py()]})
+
+    row = spark.range(1).mapInArrow(growth, "mb double, same boolean").first()
+    assert row["same"] and row["mb"] < 200, row
+
+
 def test_licence_phrases_are_found_by_place(spark):
     texts = [
         (1, "Released under the MIT License. MIT-license!"),
