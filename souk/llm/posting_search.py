@@ -219,14 +219,15 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 5, key: str = "v
 
     count = groups.count()
     sample = groups.select("vector").orderBy(F.xxhash64("group")).limit(SAMPLE).toArrow()
-    if not count:
+    pilots = asked.orderBy(F.xxhash64("group")).limit(PILOTS).toArrow()
+    if not len(pilots):
+        # nothing is asked, so `members` is empty
         return members.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("group").alias(key), F.lit(0.0).alias("score"))
     cell = max(SMALLEST_CELL, -(-len(sample) * LIST // count))
     centres = fit_centres(_unit(_matrix(sample["vector"])), cell)
 
     lists = len(centres.points)
     vector_blocks = -(-count * min(REPLICAS, lists) // (lists * BLOCK))
-    pilots = asked.orderBy(F.xxhash64("group")).limit(PILOTS).toArrow()
     probed = _lists_to_read(groups, pilots, centres, k)
     query_blocks = -(-asked.count() * probed // (lists * BLOCK)) or 1
     block = lambda n: F.pmod(F.xxhash64("group"), F.lit(n)).cast("int")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ DIRECTIONS = 64
 NEIGHBOURS = 15
 #: Similarities are raised to this power, so close neighbours outvote distant ones.
 SHARPNESS = 8
+#: Texts described together: each takes a row of all terms.
+ROWS = 256
 
 # classes of bytes: a-z one each, then capitals, digits, white space, line ends, other scripts, and punctuation one each
 _CLASSES = np.full(256, 30, np.int32)
@@ -46,7 +49,7 @@ TERMS = _N * _N + len(_REPEATS) + 1
 def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
     """Blocks of rows of damped term frequencies, one row per text, in order."""
     data, offsets = text_bytes(column)
-    for first, last in blocks(offsets):
+    for first, last in blocks(offsets, ROWS):
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
         n = last - first
@@ -97,17 +100,11 @@ class Voters:
         return np.concatenate(parts)
 
 
-def _matrix(terms: pa.BinaryArray) -> np.ndarray:
-    """Rows of terms as a matrix over Arrow's own memory, where they lie end to end."""
-    data = np.frombuffer(terms.buffers()[2], np.float32)
-    return data[terms.offset * TERMS : (terms.offset + len(terms)) * TERMS].reshape(-1, TERMS)
-
-
 def fit_voters(labelled: DataFrame, text: str = "text", label: str = "label", sample: int = SAMPLE) -> Voters:
     """Fit on at most `sample` rows of `labelled`, those with the smallest hashes of their texts.
 
     Rows without a label (0 or 1) are ignored. Texts are turned into terms on
-    the executors; the terms of the sample (16 KB a row) reach the driver.
+    the executors; those that occur (about 2 KB a row) reach the driver.
     """
     rows = (
         labelled.where(F.col(f"`{label}`").isin(0, 1))
@@ -118,16 +115,21 @@ def fit_voters(labelled: DataFrame, text: str = "text", label: str = "label", sa
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [t.tobytes() for block in term_counts(batch.column(0)) for t in block]
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.binary()), batch.column(1)], names=["terms", "label"])
+            terms = [t for block in term_counts(batch.column(0)) for t in block]
+            places = [np.flatnonzero(t).astype(np.int16) for t in terms]
+            counts = [t[p] for t, p in zip(terms, places)]
+            columns = [pa.array(places, pa.list_(pa.int16())), pa.array(counts, pa.list_(pa.float32())), batch.column(1)]
+            yield pa.RecordBatch.from_arrays(columns, names=["places", "counts", "label"])
 
-    found = rows.mapInArrow(describe, "terms binary, label int").toArrow().combine_chunks()
+    found = rows.mapInArrow(describe, "places array<short>, counts array<float>, label int").toArrow().combine_chunks()
     if not len(found):
         none = np.empty((0, DIRECTIONS), np.float32)
         return Voters(np.empty(0, np.float32), none, none, np.empty(0))
     labels = found["label"].to_numpy()
-    terms = np.concatenate([_matrix(c) for c in found["terms"].chunks])
-    del found
+    terms = np.zeros((len(found), TERMS), np.float32)
+    row = np.repeat(np.arange(len(found)), pc.list_value_length(found["places"]).to_numpy())
+    terms[row, pc.list_flatten(found["places"]).to_numpy()] = pc.list_flatten(found["counts"]).to_numpy()
+    del found, row
     weights = np.log1p(len(terms) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32)
     weights[-len(_REPEATS) - 1 :] = 2.0
     terms *= weights

@@ -57,12 +57,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that fit the CPU's cache; a longer text is a range of its own."""
+def blocks(offsets: np.ndarray, rows: int = 1 << 16) -> Iterator[tuple[int, int]]:
+    """Ranges of at most `rows` rows that fit the CPU's cache; a longer text is a range of its own."""
     first = 0
     while first < len(offsets) - 1:
         last = int(np.searchsorted(offsets, offsets[first] + _BLOCK, "right")) - 1
-        last = max(last, first + 1)
+        last = min(max(last, first + 1), first + rows)
         yield first, last
         first = last
 

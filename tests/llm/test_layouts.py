@@ -115,3 +115,9 @@ def test_searches_with_few_vectors_return_all_others(spark):
     got = nearest_vectors(df, F.col("vec_id") == 0).collect()
     assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got] == [(0, 1, 1, 0.0)]
     assert nearest_vectors(df.where("vec_id > 5"), F.lit(True)).count() == 0
+
+
+def test_a_search_that_asks_nothing_finds_nothing(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (50, None), (100, [0.0, 0.0])], "vec_id long, embedding array<double>")
+    assert nearest_vectors(df, F.col("vec_id") % 50 == 0).count() == 0
+    assert nearest_vectors(df.where("false"), F.lit(True)).count() == 0

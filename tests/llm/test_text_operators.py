@@ -13,7 +13,7 @@ import sentencepiece
 
 from souk.llm.license_scan import license_scan
 from souk.llm.merge_dropout import Pieces, encode_documents, read_model
-from souk.llm.quality_vote import fit_voters, quality_score
+from souk.llm.quality_vote import fit_voters, quality_score, term_counts
 
 ODD = [None, "", " ", "\n\n", "a" * 5000, "  two  spaces ", "tab\tand\r\nline", "▁ mark", "é€😀", "x\x00y"]
 
@@ -42,6 +42,11 @@ def test_without_labels_every_text_scores_one_half(spark):
     assert [r[0] for r in df.select(quality_score(df, voters)).collect()] == [0.5, 0.5]
 
 
+def test_short_texts_are_described_in_few_rows_at_a_time():
+    sizes = [len(b) for b in term_counts(pa.array(["short"] * 1000 + [None, ""]))]
+    assert sum(sizes) == 1002 and max(sizes) <= 256
+
+
 @pytest.fixture(scope="module")
 def model():
     return read_model()
