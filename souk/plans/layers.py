@@ -13,6 +13,7 @@ from souk.operators.curate import audit_constraints, curate
 from souk.operators.model import Model
 from souk.sources.layers import current_version, publish_layer, read_layer, register_views, version_dir
 from souk.plans.loading import load_raw, shared_folder
+from souk.streaming import ingest as intake
 
 
 class ConstraintViolation(RuntimeError):
@@ -98,3 +99,18 @@ def publish_tables(
     folder = dataset_folder(spark, root)
     version = publish_layer(spark, tables, folder, layer)
     return row_counts(spark, version_dir(folder, layer, version), list(tables), label)
+
+
+def streaming_curated_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Take in new orders, items, payments and reviews as streams; sound rows reach the curated tables.
+
+    Rows that break a constraint are quarantined with its name. Rows whose order
+    has not come yet are published as the `waiting` layer; they are accepted by
+    a later run if it comes. Returns (table_name, accepted_rows, quarantined_rows).
+    """
+    folder, arrived = dataset_folder(spark, root), load_raw(spark, root)
+    target = f"{folder}/intake"
+    intake.ingest(spark, root, target, arrived)
+    tables = [t for t in intake.STREAMED if t != "market_orders"]
+    version = publish_layer(spark, {t: intake.waiting_rows(arrived, t) for t in tables}, folder, "waiting")
+    return intake.intake_totals(spark, target, read_layer(spark, folder, "waiting", tables, version))

@@ -25,9 +25,16 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     value that does not fit (overflow, bad text) fails the job. Column pruning
     and filters still reach the Parquet scan through the projection.
     """
-    schema = RAW_SCHEMAS[table]
-    df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-    return df.select([_typed(df, table, f.name, f.dataType) for f in schema.fields])
+    return declared(spark.read.parquet(source_path(root, table)), table)
+
+
+def source_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}.parquet"
+
+
+def declared(df: DataFrame, table: str) -> DataFrame:
+    """The columns of a source, batch or stream, in their declared types."""
+    return df.select([_typed(df, table, f.name, f.dataType) for f in RAW_SCHEMAS[table].fields])
 
 
 def _typed(df: DataFrame, table: str, name: str, dtype) -> Column:
