@@ -69,7 +69,12 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
 
 
 #: Least common multiple of 1 to 20.
-_SCORE_PARTS = 232_792_560
+SCORE_PARTS = 232_792_560
+
+
+def score_parts(score: Column | str) -> Column:
+    """An order's mean score as a whole number of parts of 1/232792560, exact for up to 20 reviews."""
+    return F.round(_col(score) * SCORE_PARTS).cast(_WIDE)
 
 
 def mean_score(score: Column | str, scale: int = 2) -> Column:
@@ -79,5 +84,4 @@ def mean_score(score: Column | str, scale: int = 2) -> Column:
     parts of 1/232792560 it is a whole number for up to 20 reviews; adding
     these keeps ties exact where a mean of doubles would not.
     """
-    parts = F.round(_col(score) * _SCORE_PARTS).cast(_WIDE)
-    return ratio(F.sum(parts), F.count(_col(score)).cast(_WIDE) * _SCORE_PARTS, scale)
+    return ratio(F.sum(score_parts(score)), F.count(_col(score)).cast(_WIDE) * SCORE_PARTS, scale)

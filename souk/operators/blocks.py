@@ -106,9 +106,18 @@ def category_label(english: Column, original: Column, fallback: str = "unknown")
     return F.coalesce(english, original, F.lit(fallback))
 
 
+def sold_items(m: Model) -> DataFrame:
+    """Items of delivered orders."""
+    return m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
+
+
 def delivered_items(m: Model) -> DataFrame:
     """Items of delivered orders with `category` (English, original, else 'unknown')."""
-    items = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
+    return with_category(m, sold_items(m))
+
+
+def with_category(m: Model, items: DataFrame) -> DataFrame:
+    """`items` with their product's `category` (English, original, else 'unknown')."""
     # products are labelled first, so items are never dealt out by the few category names
     labelled = (
         m.products.select("product_id", "product_category_name")

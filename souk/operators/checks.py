@@ -8,8 +8,8 @@ per named check with one fixed schema:
     check_name, expected_value, actual_value, difference, status
 
 status is PASS, FAIL or KNOWN_DATA_ISSUE. A violation check is a known data
-issue only when its count equals exactly a pinned count supplied by the
-caller in `known` (empty by default). Checks run on the real report and
+issue only when its count, and its worth where that is given too, equal those
+that the caller pins in `known` (empty by default). Checks run on the real report and
 mart outputs, against totals computed independently from the base tables.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from souk.catalog import required_columns
 from souk.functions.geo import EARTH_RADIUS_KM
 from souk.operators import marts, reports
-from souk.operators.blocks import CANCELED, delivered_items, delivered_orders, is_delivered, order_review_scores
+from souk.operators.blocks import CANCELED, delivered_items, delivered_orders, is_delivered
 from souk.operators.model import Model
+from souk.operators.ranking import ranking_faults, sales_ranking
 
 VALUE = "decimal(38,6)"
-KNOWN_NONE: Mapping[str, int] = {}
+#: Known issues by check: their number, or their number and worth.
+Known = Mapping[str, int | tuple[int, Decimal | None]]
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class Check:
     """One named check over a one-row frame of measures.
 
     kind 'equal' passes when expected and actual agree at `scale` places;
-    kind 'none' expects `actual` (a violation count) to be zero.
+    kind 'none' expects `actual` (a violation count) to be zero; `worth` is the
+    amount of money that the violations concern.
     """
 
     name: str
@@ -45,6 +49,7 @@ class Check:
     expected: Column | None = None
     kind: str = "equal"
     scale: int = 2
+    worth: Column | None = None
 
 
 def equal(name: str, expected: Column | str, actual: Column | str, scale: int = 2) -> Check:
@@ -53,9 +58,9 @@ def equal(name: str, expected: Column | str, actual: Column | str, scale: int =
     return Check(name, a, e, "equal", scale)
 
 
-def none(name: str, violations: Column | str) -> Check:
+def none(name: str, violations: Column | str, worth: Column | None = None) -> Check:
     v = F.col(violations) if isinstance(violations, str) else violations
-    return Check(name, v, None, "none", 0)
+    return Check(name, v, None, "none", 0, worth)
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -66,11 +71,13 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def run_checks(row: DataFrame, checks: Sequence[Check], known: Mapping[str, int] | None = None) -> DataFrame:
+def run_checks(row: DataFrame, checks: Sequence[Check], known: Known | None = None) -> DataFrame:
     """Unpivot a one-row frame of measures into one result row per check."""
-    known = dict(known or {})
+    known = {name: pin if isinstance(pin, tuple) else (pin, None) for name, pin in (known or {}).items()}
     structs = []
     for i, c in enumerate(checks):
+        count, worth = known.get(c.name, (None, None))
+        same_worth = F.lit(True) if worth is None else F.coalesce((c.worth if c.worth is not None else F.lit(None)) == F.lit(worth), F.lit(False))
         actual = F.coalesce(c.actual.cast(VALUE), F.lit(0).cast(VALUE)) if c.kind == "none" else c.actual.cast(VALUE)
         expected = F.lit(0).cast(VALUE) if c.kind == "none" else c.expected.cast(VALUE)
         structs.append(
@@ -81,7 +88,7 @@ def run_checks(row: DataFrame, checks: Sequence[Check], known: Mapping[str, int]
                 actual.alias("actual_value"),
                 F.lit(c.kind).alias("kind"),
                 F.lit(c.scale).alias("scale"),
-                F.lit(known.get(c.name)).cast(VALUE).alias("pinned"),
+                F.when(same_worth, F.lit(count)).cast(VALUE).alias("pinned"),
             )
         )
     rows = row.select(F.explode(F.array(*structs)).alias("c")).select("c.*")
@@ -262,7 +269,7 @@ def geo_coverage_validation(m: Model) -> DataFrame:
 # ---------------------------------------------------------------- report reconciliation
 
 
-def order_coverage_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def order_coverage_checks(m: Model, known: Known | None = None) -> DataFrame:
     d = delivered_orders(m).select("order_id", "customer_id")
     with_buyer = d.join(m.customers.select("customer_id", "customer_unique_id"), "customer_id", "left")
     mart = marts.dashboard_orders(m)
@@ -281,7 +288,7 @@ def order_coverage_checks(m: Model, known: Mapping[str, int] | None = None) -> D
     return run_checks(row, checks, known)
 
 
-def monthly_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def monthly_checks(m: Model, known: Known | None = None) -> DataFrame:
     md = reports.monthly_dynamics(m)
     ct = control_totals(m)
     base = m.orders.agg(
@@ -305,9 +312,9 @@ def monthly_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFram
     return run_checks(row, checks, known)
 
 
-def product_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def product_checks(m: Model, known: Known | None = None) -> DataFrame:
     cp = reports.category_performance(m)
-    pp = product_performance(m)
+    pp = reports.product_report(m)
     ct = control_totals(m)
     di = delivered_items(m)
     multi = (
@@ -339,21 +346,7 @@ def product_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFram
     return run_checks(row, checks, known)
 
 
-def product_performance(m: Model) -> DataFrame:
-    """Every delivered product's orders, items, GMV and review reach (the unlimited product report)."""
-    di = delivered_items(m)
-    per_product = di.groupBy("product_id").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("items_sold"),
-        F.sum("price").cast("decimal(20,2)").alias("product_gmv"),
-    )
-    revs = reports.attribute_reviews(di, order_review_scores(m.reviews), ["product_id"])
-    return per_product.join(revs, "product_id", "left").withColumn(
-        "orders_with_review", F.coalesce("orders_with_review", F.lit(0))
-    )
-
-
-def customer_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def customer_checks(m: Model, known: Known | None = None) -> DataFrame:
     pf = reports.purchase_frequency_buckets(m)
     cv = reports.customer_value_summary(m)
     bt = reports.buyer_totals(m)
@@ -386,7 +379,7 @@ def customer_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFra
     return run_checks(row, checks, known)
 
 
-def retention_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def retention_checks(m: Model, known: Known | None = None) -> DataFrame:
     nr = reports.new_vs_returning_buyers(m)
     cr = reports.cohort_retention(m)
     ct = control_totals(m)
@@ -414,7 +407,7 @@ def retention_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFr
     return run_checks(row, checks, known)
 
 
-def rfm_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def rfm_checks(m: Model, known: Known | None = None) -> DataFrame:
     rfm = reports.rfm_table(m).where(F.col("customer_unique_id").isNotNull())
     ct = control_totals(m)
     row = one_row(
@@ -439,20 +432,10 @@ def rfm_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
     return run_checks(row, checks, known)
 
 
-def customer_city_sales(m: Model) -> DataFrame:
-    """Every (state, city) of delivered orders with orders, items and GMV (the unlimited city report)."""
-    frame = reports._delivered_frame(m, items=True, buyer_cols=("customer_state", "customer_city"))
-    return frame.groupBy("customer_state", "customer_city").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("items_count").alias("items_sold"),
-        F.sum("gmv").alias("product_gmv"),
-    )
-
-
-def geography_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def geography_checks(m: Model, known: Known | None = None) -> DataFrame:
     ct = control_totals(m)
     st = reports.sales_by_customer_state(m)
-    city = customer_city_sales(m)
+    city = reports.city_report(m)
     ss = reports.sales_by_seller_state(m)
     gc = reports.geolocation_coverage(m)
     ds = reports.distance_summary(m)
@@ -504,23 +487,11 @@ def geography_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFr
     return run_checks(row, checks, known)
 
 
-def seller_performance(m: Model) -> DataFrame:
-    """Every delivered seller's orders, items, GMV, share and review reach (the unlimited seller report)."""
-    di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    per = di.groupBy("seller_id").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("items_sold"),
-        F.sum("price").cast("decimal(20,2)").alias("product_gmv"),
-    )
-    revs = reports.attribute_reviews(di, order_review_scores(m.reviews), ["seller_id"])
-    return per.join(revs, "seller_id", "left").withColumn(
-        "orders_with_review", F.coalesce("orders_with_review", F.lit(0))
-    )
-
-
-def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def seller_checks(m: Model, known: Known | None = None, ranking: DataFrame | None = None) -> DataFrame:
+    """`ranking` is the complete sales ranking to check, by default that of `m`."""
     ct = control_totals(m)
-    sp = seller_performance(m)
+    sp = reports.seller_report(m)
+    ranked = (ranking if ranking is not None else sales_ranking(m)).where("kind = 'seller'")
     sc = reports.seller_concentration(m)
     di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
     # rank k of the report must hold the k-th largest GMV of all sellers
@@ -536,7 +507,9 @@ def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
             F.sum("product_gmv").alias("p_gmv"),
             F.count_if(F.col("orders_with_review") > F.col("orders")).alias("p_cov"),
         ),
-        misplaced.agg(F.count_if(~F.col("product_gmv").eqNullSafe(F.col("_gmv"))).alias("rank_gaps")),
+        misplaced.agg(F.count_if(~F.col("product_gmv").eqNullSafe(F.col("_gmv"))).alias("misplaced")),
+        ranking_faults(ranked).agg(F.coalesce(F.sum("faults"), F.lit(0)).alias("faults")),
+        ranked.agg(F.count(F.lit(1)).alias("ranked")),
         sc.select(
             "active_sellers",
             (
@@ -556,14 +529,14 @@ def seller_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
         equal("seller_gmv_matches_overall", "product_gmv", "p_gmv"),
         none("seller_review_coverage_exceeds_orders", "p_cov"),
         equal("seller_gmv_shares_sum_to_100", F.lit(100), F.try_divide(F.col("p_gmv") * 100, F.col("product_gmv")), 2),
-        none("seller_ranking_is_contiguous", "rank_gaps"),
+        none("seller_ranking_is_contiguous", F.col("misplaced") + F.col("faults") + F.abs(F.col("ranked") - F.col("sellers"))),
         none("seller_concentration_shares_not_monotonic", "non_mono"),
         none("seller_concentration_share_above_100", "above_100"),
     ]
     return run_checks(row, checks, known)
 
 
-def payment_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def payment_checks(m: Model, known: Known | None = None) -> DataFrame:
     ct = control_totals(m)
     pm = reports.payment_method_mix(m)
     idist = reports.installment_distribution(m)
@@ -614,7 +587,7 @@ def payment_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFram
     checks = [
         equal("payment_method_value_matches_overall", "total_payment_value", "pm_value"),
         equal("payment_method_value_shares_sum_to_100", F.lit(100), "pm_share_sum", 2),
-        none("credit_card_nonpositive_installments", "card_bad"),
+        none("credit_card_nonpositive_installments", "card_bad", F.col("card_bad_value")),
         equal("credit_card_installment_records_reconcile", "card_records", F.col("id_records") + F.col("card_bad"), 0),
         none("credit_card_orders_excluded_from_installment_analysis", "excluded"),
         equal("installment_groups_orders_match", "e_card_orders", "credit_card_orders", 0),
@@ -639,7 +612,7 @@ def payment_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFram
     return run_checks(row, checks, known)
 
 
-def delivery_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def delivery_checks(m: Model, known: Known | None = None) -> DataFrame:
     ct = control_totals(m)
     ov = reports.delivery_overview(m)
     d = delivered_orders(m)
@@ -705,7 +678,7 @@ def delivery_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFra
     return run_checks(row, checks, known)
 
 
-def freight_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def freight_checks(m: Model, known: Known | None = None) -> DataFrame:
     ct = control_totals(m)
     fo = reports.freight_overview(m)
     fs = reports.freight_by_state(m)
@@ -739,7 +712,7 @@ def freight_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFram
     return run_checks(row, checks, known)
 
 
-def review_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame:
+def review_checks(m: Model, known: Known | None = None) -> DataFrame:
     ov = reports.review_overview(m)
     sd = reports.satisfaction_distribution(m)
     rm = reports.reviews_by_month(m)
@@ -805,7 +778,7 @@ def review_checks(m: Model, known: Mapping[str, int] | None = None) -> DataFrame
 
 
 def dashboard_order_checks(
-    m: Model, known: Mapping[str, int] | None = None, mart: DataFrame | None = None
+    m: Model, known: Known | None = None, mart: DataFrame | None = None
 ) -> DataFrame:
     mart = mart if mart is not None else marts.dashboard_orders(m)
     base = one_row(
@@ -845,7 +818,7 @@ def dashboard_order_checks(
 
 def dashboard_item_checks(
     m: Model,
-    known: Mapping[str, int] | None = None,
+    known: Known | None = None,
     categories: DataFrame | None = None,
     sellers: DataFrame | None = None,
 ) -> DataFrame:
@@ -873,7 +846,7 @@ def dashboard_item_checks(
 
 def dashboard_geography_checks(
     m: Model,
-    known: Mapping[str, int] | None = None,
+    known: Known | None = None,
     sellers: DataFrame | None = None,
     geography: DataFrame | None = None,
 ) -> DataFrame:
@@ -905,7 +878,7 @@ def dashboard_geography_checks(
 
 def dashboard_payment_checks(
     m: Model,
-    known: Mapping[str, int] | None = None,
+    known: Known | None = None,
     payments: DataFrame | None = None,
     installments: DataFrame | None = None,
 ) -> DataFrame:

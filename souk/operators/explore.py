@@ -187,13 +187,17 @@ def histogram_of(long: DataFrame, features: Sequence[str], bins: int = 60) -> Da
         (F.col("_min") + (F.col("bin") - 1) * width).alias("bin_low"),
         F.when(F.col("bin") == nbins, F.col("_max")).otherwise(F.col("_min") + F.col("bin") * width).alias("bin_high"),
     )
-    # the division can miss an edge by one rounding, so the value is compared with the edges themselves
+    # Amounts, counts and days are decimals, and durations whole seconds, so their bins follow exactly.
+    exact = lambda c: F.when(F.col("feature") == "delivery_time_days", F.round(F.col(c) * 86400)).otherwise(F.col(c)).cast("decimal(24,6)")
+    whole = F.call_function("div", (exact("value") - exact("_min")) * bins, exact("_max") - exact("_min")) + 1
+    # a ratio is a double itself; its division can miss an edge by one rounding, so it is compared with the edges
     near = F.floor((F.col("value") - F.col("_min")) / width) + 1
-    raw_bin = (
+    close = (
         F.when(F.col("value") < F.col("_min") + (near - 1) * width, near - 1)
         .when(F.col("value") >= F.col("_min") + near * width, near + 1)
         .otherwise(near)
     )
+    raw_bin = F.when(F.col("feature") == "freight_to_gmv_ratio", close).otherwise(whole)
     binned = (
         long.join(F.broadcast(stats), "feature")  # one stats row per feature
         .select(

@@ -14,16 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.lineage import cut
+from souk.functions.lineage import cut, stored
 from souk.functions.quantiles import average_ranks, ranked_pairs, spearman
 from souk.functions.stats import spearman_t, t_critical, t_two_sided_p
 from souk.operators import explore, marts
 from souk.operators.model import Model
 
 
-def delivery_review_sample(m: Model) -> DataFrame:
+def delivery_review_sample(m: Model, features: DataFrame | None = None) -> DataFrame:
     """Delivered orders with a review score and both delivery and estimated dates."""
-    f = explore.order_features(m)
+    f = features if features is not None else explore.order_features(m)
     o = m.orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
     return (
         f.join(o, "order_id")
@@ -42,11 +42,11 @@ def geo_pairs_sample(m: Model, pairs: DataFrame | None = None) -> DataFrame:
     return pairs.where("has_valid_geolocation")
 
 
-def distance_delivery_sample(m: Model, pairs: DataFrame | None = None) -> DataFrame:
+def distance_delivery_sample(m: Model, pairs: DataFrame | None = None, features: DataFrame | None = None) -> DataFrame:
     """Delivered orders whose pairs are all valid and that have a delivery time."""
     pairs = pairs if pairs is not None else explore.delivered_pairs(m)
     geo = marts.order_geography(pairs).where("has_complete_geolocation")
-    f = explore.order_features(m).select("order_id", "delivery_time_days", "delivery_deviation_days")
+    f = (features if features is not None else explore.order_features(m)).select("order_id", "delivery_time_days", "delivery_deviation_days")
     return geo.join(f, "order_id").where(F.col("delivery_time_days").isNotNull())
 
 
@@ -179,9 +179,10 @@ HYPOTHESES = {
 def hypothesis_report(m: Model) -> DataFrame:
     """Four rank-correlation tests on delivered orders with Holm-adjusted p-values."""
     pairs = cut(explore.delivered_pairs(m))  # shared by the two distance tests
-    t1 = spearman_test(delivery_review_sample(m), "delivery_deviation_days", "avg_review_score")
+    features = stored(explore.order_features(m))
+    t1 = spearman_test(delivery_review_sample(m, features), "delivery_deviation_days", "avg_review_score")
     t2 = distance_freight_test(m, pairs)
-    t3 = spearman_test(distance_delivery_sample(m, pairs), "max_seller_distance_km", "delivery_time_days")
+    t3 = spearman_test(distance_delivery_sample(m, pairs, features), "max_seller_distance_km", "delivery_time_days")
     t4 = spearman_test(marts.dashboard_installment_orders(m), "installments", "product_gmv")
     rows = None
     for tid, df in ((1, t1), (2, t2), (3, t3), (4, t4)):

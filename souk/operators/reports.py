@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.numeric import mean_score, money_pct, money_per, pct, ratio, round_half_away
+from souk.functions.numeric import SCORE_PARTS, mean_score, money_pct, money_per, pct, ratio, round_half_away, score_parts
 from souk.functions.quantiles import percentiles
 from souk.operators.blocks import (
     CANCELED,
@@ -32,6 +32,8 @@ from souk.operators.blocks import (
     great_circle,
     is_delivered,
     order_review_scores,
+    sold_items,
+    with_category,
 )
 from souk.operators.model import Model
 
@@ -109,16 +111,13 @@ def business_overview(m: Model) -> DataFrame:
         F.min(F.to_date("order_purchase_timestamp")).alias("first_order_date"),
         F.max(F.to_date("order_purchase_timestamp")).alias("last_order_date"),
     )
-    frame = _delivered_frame(m, items=True, payments=True)
-    per_buyer = frame.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("n"))
+    per_buyer = _delivered_frame(m, items=False).groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("n"))
     buyer_stats = per_buyer.where(F.col("customer_unique_id").isNotNull()).agg(
         F.count(F.lit(1)).alias("delivered_customers"),
         F.count_if(F.col("n") > 1).alias("repeat_customers"),
     )
     dframe = delivered_orders(m).join(_item_totals(m), "order_id", "left").join(_payment_totals(m), "order_id", "left")
     sales = dframe.agg(
-        F.count(F.lit(1)).alias("_delivered_all"),
-        F.count("items_count").alias("_orders_with_items"),
         F.sum("items_count").alias("items_sold"),
         F.sum("gmv").cast(MONEY).alias("product_gmv"),
         F.sum("paid").cast(MONEY).alias("total_payment_value"),
@@ -144,7 +143,7 @@ def business_overview(m: Model) -> DataFrame:
         pct("repeat_customers", "delivered_customers").alias("repeat_customer_rate"),
         ratio("delivered_orders", "delivered_customers").alias("purchase_frequency"),
         F.col("items_sold").cast("long"),
-        ratio("items_sold", "_orders_with_items").alias("avg_items_per_order"),
+        ratio("items_sold", "delivered_orders").alias("avg_items_per_order"),
         F.col("sold_sku_count").cast("long"),
         F.col("active_sellers").cast("long"),
         F.col("known_active_categories").cast("long"),
@@ -256,23 +255,20 @@ def category_performance(m: Model) -> DataFrame:
     return _gmv_rank(out).orderBy(F.col("product_gmv").desc_nulls_last(), "category")
 
 
-def top_products(m: Model, n: int = 20) -> DataFrame:
-    """The n products with the largest delivered GMV (ties by product_id), with reach and reviews."""
-    di = delivered_items(m)
-    # rank on GMV alone (one partial-aggregated sum), then count distinct orders and sellers for the survivors only
-    gmv = di.groupBy("product_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
-    top_ids = gmv.orderBy(F.col("product_gmv").desc_nulls_last(), "product_id").limit(n)
-    top_items = di.join(F.broadcast(top_ids.select("product_id")), "product_id", "left_semi")  # at most n products
-    top = top_items.groupBy("product_id").agg(
+def product_report(m: Model, sold: DataFrame | None = None) -> DataFrame:
+    """Reach, GMV and reviews of every delivered product, or of those in `sold` (delivered items) only."""
+    everything = sold_items(m)
+    items = with_category(m, everything if sold is None else sold)
+    rows = items.groupBy("product_id").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items_sold"),
         F.countDistinct("seller_id").alias("active_sellers"),
         F.sum("price").cast(MONEY).alias("product_gmv"),
         F.min("category").alias("category"),
     )
-    total = di.agg(F.sum("price").cast(MONEY).alias("_total"))
-    revs = attribute_reviews(top_items, order_review_scores(m.reviews), ["product_id"])
-    out = _one_row(top.join(revs, "product_id", "left"), total).select(
+    total = everything.agg(F.sum("price").cast(MONEY).alias("_total"))
+    revs = attribute_reviews(items, order_review_scores(m.reviews), ["product_id"])
+    return _one_row(rows.join(revs, "product_id", "left"), total).select(
         "product_id",
         "category",
         "orders",
@@ -285,6 +281,18 @@ def top_products(m: Model, n: int = 20) -> DataFrame:
         pct(F.coalesce("orders_with_review", F.lit(0)), "orders").alias("order_review_coverage"),
         "avg_order_review_score",
     )
+
+
+def _best(sold: DataFrame, key: str, n: int) -> DataFrame:
+    """Delivered items of the n products or sellers with the largest GMV; ranked on GMV alone, before anything is joined."""
+    gmv = sold.groupBy(key).agg(F.sum("price").alias("_gmv"))
+    best = gmv.orderBy(F.col("_gmv").desc_nulls_last(), key).limit(n).select(key)
+    return sold.join(F.broadcast(best), key, "left_semi")  # n rows
+
+
+def top_products(m: Model, n: int = 20) -> DataFrame:
+    """The n products with the largest delivered GMV (ties by product_id), with reach and reviews."""
+    out = product_report(m, _best(sold_items(m), "product_id", n))
     return _gmv_rank(out).orderBy(F.col("product_gmv").desc_nulls_last(), "product_id")
 
 
@@ -472,8 +480,8 @@ def sales_by_customer_state(m: Model) -> DataFrame:
     )
 
 
-def top_customer_cities(m: Model, n: int = 20) -> DataFrame:
-    """The n (state, city) pairs with the largest delivered GMV."""
+def city_report(m: Model, n: int | None = None) -> DataFrame:
+    """Buyers, orders and GMV of every customer city, kept apart by state, or of the n with the largest GMV."""
     frame = _delivered_frame(
         m, items=True, buyer_cols=("customer_unique_id", "customer_state", "customer_city")
     )
@@ -483,24 +491,26 @@ def top_customer_cities(m: Model, n: int = 20) -> DataFrame:
         F.sum("items_count").alias("items_sold"),
         F.sum("gmv").cast(MONEY).alias("product_gmv"),
     )
-    top = g.orderBy(F.col("product_gmv").desc_nulls_last(), "state", "city").limit(n)
+    if n is not None:
+        g = g.orderBy(F.col("product_gmv").desc_nulls_last(), "state", "city").limit(n)
     total = frame.agg(F.sum("gmv").cast(MONEY).alias("_total"))
-    return (
-        _one_row(top, total)
-        .select(
-            "state",
-            "city",
-            F.col("customers").cast("long"),
-            F.col("orders").cast("long"),
-            F.col("items_sold").cast("long"),
-            "product_gmv",
-            money_pct("product_gmv", "_total").alias("gmv_share"),
-            money_per("product_gmv", "orders").alias("aov"),
-        )
-        .orderBy(F.col("product_gmv").desc_nulls_last(), "state", "city")
+    return _one_row(g, total).select(
+        "state",
+        "city",
+        F.col("customers").cast("long"),
+        F.col("orders").cast("long"),
+        F.col("items_sold").cast("long"),
+        "product_gmv",
+        money_pct("product_gmv", "_total").alias("gmv_share"),
+        money_per("product_gmv", "orders").alias("aov"),
     )
 
 
+def top_customer_cities(m: Model, n: int = 20) -> DataFrame:
+    """The n (state, city) pairs with the largest delivered GMV."""
+    return city_report(m, n).orderBy(F.col("product_gmv").desc_nulls_last(), "state", "city")
+
+
 def sales_by_seller_state(m: Model) -> DataFrame:
     """Delivered item sales by the seller's declared state (orders do not add across states)."""
     di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi").join(
@@ -599,26 +609,22 @@ def distance_summary(m: Model) -> DataFrame:
 
 def _seller_gmv(m: Model) -> DataFrame:
     """Delivered GMV per seller."""
-    di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    return di.groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
+    return sold_items(m).groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
 
 
-def top_sellers(m: Model, n: int = 20) -> DataFrame:
-    """The n sellers with the largest delivered GMV (ties by seller_id), with reach and reviews."""
-    di = m.items.join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
-    # rank on GMV alone, then count distinct orders and products for the survivors only
-    gmv = di.groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("product_gmv"))
-    top_ids = gmv.orderBy(F.col("product_gmv").desc_nulls_last(), "seller_id").limit(n)
-    top_items = di.join(F.broadcast(top_ids.select("seller_id")), "seller_id", "left_semi")  # at most n sellers
-    top = top_items.groupBy("seller_id").agg(
+def seller_report(m: Model, sold: DataFrame | None = None) -> DataFrame:
+    """Reach, GMV and reviews of every delivered seller, or of those in `sold` (delivered items) only."""
+    everything = sold_items(m)
+    items = everything if sold is None else sold
+    rows = items.groupBy("seller_id").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items_sold"),
         F.countDistinct("product_id").alias("sku_count"),
         F.sum("price").cast(MONEY).alias("product_gmv"),
     )
-    total = di.agg(F.sum("price").cast(MONEY).alias("_total"))
-    revs = attribute_reviews(top_items, order_review_scores(m.reviews), ["seller_id"])
-    out = _one_row(top.join(revs, "seller_id", "left"), total).select(
+    total = everything.agg(F.sum("price").cast(MONEY).alias("_total"))
+    revs = attribute_reviews(items, order_review_scores(m.reviews), ["seller_id"])
+    return _one_row(rows.join(revs, "seller_id", "left"), total).select(
         "seller_id",
         F.col("orders").cast("long"),
         F.col("items_sold").cast("long"),
@@ -631,6 +637,11 @@ def top_sellers(m: Model, n: int = 20) -> DataFrame:
         pct(F.coalesce("orders_with_review", F.lit(0)), "orders").alias("order_review_coverage"),
         "avg_order_review_score",
     )
+
+
+def top_sellers(m: Model, n: int = 20) -> DataFrame:
+    """The n sellers with the largest delivered GMV (ties by seller_id), with reach and reviews."""
+    out = seller_report(m, _best(sold_items(m), "seller_id", n))
     return _gmv_rank(out).orderBy(F.col("product_gmv").desc_nulls_last(), "seller_id")
 
 
@@ -997,13 +1008,13 @@ def review_overview(m: Model) -> DataFrame:
         F.count_if(F.col("avg_review_score") <= 2).alias("negative_review_orders"),
         F.count_if(F.col("reviewed") & F.col("has_comment")).alias("orders_with_comment"),
     )
-    med = percentiles(o, "avg_review_score", [0.5], ["_med"]).drop("n")
+    med = percentiles(o.select(score_parts("avg_review_score").alias("_parts")), "_parts", [0.5], ["_med"]).drop("n")
     return _attach(s, med).select(
         F.col("delivered_orders").cast("long"),
         F.col("reviewed_orders").cast("long"),
         pct("reviewed_orders", "delivered_orders").alias("order_review_coverage"),
         F.col("_avg").alias("avg_order_review_score"),
-        round_half_away("_med").alias("median_order_review_score"),
+        ratio(F.round(F.col("_med") * 2), F.lit(2 * SCORE_PARTS)).alias("median_order_review_score"),
         F.col("positive_review_orders").cast("long"),
         pct("positive_review_orders", "reviewed_orders").alias("positive_review_rate"),
         F.col("negative_review_orders").cast("long"),

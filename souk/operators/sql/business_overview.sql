@@ -19,7 +19,7 @@ WITH items AS (
 ), buyers AS (
   SELECT count(*) AS delivered_customers, count(*) FILTER (WHERE n > 1) AS repeat_customers FROM per_buyer
 ), sales AS (
-  SELECT count(i.items_count) AS orders_with_items, sum(i.items_count) AS items_sold,
+  SELECT sum(i.items_count) AS items_sold,
          sum(i.gmv) AS product_gmv, sum(p.paid) AS total_payment_value
   FROM market_orders o LEFT JOIN items i USING (order_id) LEFT JOIN pays p USING (order_id)
   WHERE o.order_status = 'delivered'
@@ -34,7 +34,7 @@ SELECT total_orders, delivered_orders, (CASE WHEN (CAST((total_orders) AS HUGEIN
        total_customers, first_order_date, last_order_date,
        delivered_customers, repeat_customers, (CASE WHEN (CAST((delivered_customers) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((repeat_customers) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((delivered_customers) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((100 * CAST((repeat_customers) AS HUGEINT)) AS HUGEINT)) * sign(CAST((delivered_customers) AS HUGEINT)) * CAST((2 * abs(CAST((100 * CAST((repeat_customers) AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((delivered_customers) AS HUGEINT))) // (2 * abs(CAST((delivered_customers) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS repeat_customer_rate,
        (CASE WHEN (CAST((delivered_customers) AS HUGEINT)) IS NULL OR (CAST((delivered_orders) AS HUGEINT)) IS NULL OR (CAST((delivered_customers) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((delivered_orders) AS HUGEINT)) * sign(CAST((delivered_customers) AS HUGEINT)) * CAST((2 * abs(CAST((delivered_orders) AS HUGEINT)) * 100 + abs(CAST((delivered_customers) AS HUGEINT))) // (2 * abs(CAST((delivered_customers) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS purchase_frequency,
-       items_sold, (CASE WHEN (CAST((orders_with_items) AS HUGEINT)) IS NULL OR (CAST((items_sold) AS HUGEINT)) IS NULL OR (CAST((orders_with_items) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((items_sold) AS HUGEINT)) * sign(CAST((orders_with_items) AS HUGEINT)) * CAST((2 * abs(CAST((items_sold) AS HUGEINT)) * 100 + abs(CAST((orders_with_items) AS HUGEINT))) // (2 * abs(CAST((orders_with_items) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_items_per_order,
+       items_sold, (CASE WHEN (CAST((delivered_orders) AS HUGEINT)) IS NULL OR (CAST((items_sold) AS HUGEINT)) IS NULL OR (CAST((delivered_orders) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((items_sold) AS HUGEINT)) * sign(CAST((delivered_orders) AS HUGEINT)) * CAST((2 * abs(CAST((items_sold) AS HUGEINT)) * 100 + abs(CAST((delivered_orders) AS HUGEINT))) // (2 * abs(CAST((delivered_orders) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS avg_items_per_order,
        sold_sku_count, active_sellers, known_active_categories,
        CAST(product_gmv AS DECIMAL(20,2)) AS product_gmv, CAST(total_payment_value AS DECIMAL(20,2)) AS total_payment_value,
        (CASE WHEN (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) IS NULL OR (CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) = 0 THEN NULL ELSE sign(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * sign(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT)) * CAST((2 * abs(CAST((CAST((product_gmv) * 100 AS HUGEINT)) AS HUGEINT)) * 100 + abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT))) // (2 * abs(CAST((100 * CAST((delivered_orders) AS HUGEINT)) AS HUGEINT))) AS DOUBLE) / CAST(100 AS DOUBLE) END) AS aov

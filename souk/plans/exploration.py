@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.functions.lineage import stored
 from souk.operators import explore, inference
+from souk.operators.checks import require_grain
 from souk.plans.layers import publish_tables, published_layers
 from souk.plans.loading import load_model
 
@@ -112,10 +114,12 @@ def hypothesis_report(spark: SparkSession, root: str) -> DataFrame:
 def exploratory_statistics_run(spark: SparkSession, root: str) -> DataFrame:
     """Produce every exploratory table over the curated layer and store each by name.
 
+    Stops with GrainViolation if the features do not have one row per order.
     Returns (table_name, rows) read back from the written `exploration` layer version.
     """
     _, m = published_layers(spark, root)
-    features = explore.order_features(m)
+    # most tables start from one row per order: computed and checked once
+    features = require_grain(stored(explore.order_features(m)), ["order_id"], ["items_count"])
     tables = {
         "order_features": features,
         "describe_order_features": explore.describe(features),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import checks, reports
+from souk.operators.finance import KNOWN_ISSUES
 from souk.plans.layers import dataset_folder, publish_tables, published_layers
 from souk.sources.layers import publish_layer, version_dir
 from souk.plans.loading import load_model
@@ -160,13 +161,16 @@ def dashboard_payment_checks(spark: SparkSession, root: str) -> DataFrame:
 def business_reconciliation_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the 109 named report checks over the curated layer; one result row per check.
 
+    Issues that have been looked into are pinned by number and worth, so they
+    show as KNOWN_DATA_ISSUE until they change.
+
     Each suite is written as its own table (a new version of the
     `reconciliation` layer), so suites run as separate jobs and the result is
     read back from storage: (suite, check_name, expected_value, actual_value,
     difference, status).
     """
     _, m = published_layers(spark, root)
-    suites = {name: fn(m) for name, fn in checks.REPORT_CHECK_SUITES.items()}
+    suites = {name: fn(m, known=KNOWN_ISSUES) for name, fn in checks.REPORT_CHECK_SUITES.items()}
     folder = dataset_folder(spark, root)
     version = publish_layer(spark, suites, folder, "reconciliation")
     base = version_dir(folder, "reconciliation", version)

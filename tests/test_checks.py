@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from souk.operators import checks
+from souk.operators.ranking import sales_ranking
 from souk.plans.loading import load_model
 from tests.builders import customer, item, model, order, payment, review
 
@@ -100,10 +103,25 @@ def test_a_seller_missing_from_the_ranking_is_caught(spark, monkeypatch):
     assert _status(checks.seller_checks(m))["seller_ranking_is_contiguous"] == "FAIL"
 
 
+def test_a_wrong_place_far_down_the_ranking_is_caught(spark):
+    m = _small_model(spark, order_items=[item("o1", n, sid=f"s{n:02}", price=100 - n) for n in range(1, 31)])
+    ranking = sales_ranking(m)
+    assert _status(checks.seller_checks(m, ranking=ranking))["seller_ranking_is_contiguous"] == "PASS"
+    wrong = ranking.withColumn("position", F.when(F.col("entity") == "s25", 29).otherwise(F.col("position")))
+    assert _status(checks.seller_checks(m, ranking=wrong))["seller_ranking_is_contiguous"] == "FAIL"
+
+
+def test_known_issues_are_pinned_by_number_and_worth(spark):
+    m = _small_model(spark, payments=[payment("o1", 1, inst=0, value="12.50"), payment("o2", 1)])
+    name = "credit_card_nonpositive_installments"
+    status = lambda pin: _status(checks.payment_checks(m, known={name: pin}))[name]
+    assert [status(p) for p in (1, (1, Decimal("12.50")), (1, Decimal("12.51")), (2, None))] == ["KNOWN_DATA_ISSUE"] * 2 + ["FAIL"] * 2
+
+
 def test_seller_shares_are_measured_against_the_control_total(spark, monkeypatch):
     m = _small_model(spark, order_items=[item("o1", 1, sid="s1", price=30), item("o2", 1, sid="s2", price=10)])
-    whole = checks.seller_performance(m)
-    monkeypatch.setattr(checks, "seller_performance", lambda _: whole.where("seller_id = 's1'"))
+    whole = checks.reports.seller_report
+    monkeypatch.setattr(checks.reports, "seller_report", lambda m, sold=None: whole(m, sold).where("seller_id = 's1'"))
     assert _status(checks.seller_checks(m))["seller_gmv_shares_sum_to_100"] == "FAIL"
 
 
