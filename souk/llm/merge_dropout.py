@@ -39,7 +39,7 @@ LONG = 32
 #: Words merged together, so that their arrays stay in the CPU's cache.
 ROWS = 1024
 #: Bytes of the texts encoded together (a longer text is encoded alone), and of the words remembered before starting afresh.
-CHUNK, REMEMBERED = 1 << 19, 1 << 26
+CHUNK, REMEMBERED = 1 << 21, 1 << 26
 #: A word's text and its place in a dictionary, in bytes.
 ENTRY = 160
 _NONE = np.int64(1) << 40
