@@ -11,7 +11,7 @@ become byte pieces, so decoding restores every text exactly.
 A word's pieces follow from which of its merges are skipped. Occurrences that
 skip the same merges, mostly none or one, therefore share the work: each word
 has a tree whose branches are the merges skipped, filled as they are drawn.
-New branches are merged together in arrays, one merge per word and step;
+The model's encoder cuts words that skip nothing; other branches are merged together in arrays, one merge per word and step;
 `merge_word` states the same rule for one word with an agenda and handles
 very long ones.
 """
@@ -24,6 +24,7 @@ import re
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,8 @@ class _Words:
 
     def size(self) -> int:
         """Bytes held, nearly."""
-        return len(self.words) * ENTRY + sum(a.nbytes for a in vars(self).values() if isinstance(a, np.ndarray))
+        # branches refer to their word's text and do not copy it
+        return len(self.known) * ENTRY + len(self.words) * 8 + sum(a.nbytes for a in vars(self).values() if isinstance(a, np.ndarray))
 
     def add(self, words: list[str], pieces: np.ndarray, lengths: np.ndarray, turns: np.ndarray, last: np.ndarray, parent: np.ndarray) -> np.ndarray:
         """The numbers of new nodes."""
@@ -95,7 +97,7 @@ class Pieces:
     _memory: _Words = field(default_factory=_Words)
 
     def __post_init__(self) -> None:
-        sp = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        self.encoder = sp = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         self.count = sp.get_piece_size()
         texts = [sp.id_to_piece(i) for i in range(self.count)]
         special = [sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) for i in range(self.count)]
@@ -126,6 +128,8 @@ class Pieces:
         self.lengths = np.array([len(r) for r in raw], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
+        # of the bytes that spell a character, only the first counts as one
+        self.begins = np.array([0x80 > values.get(i, 0) or values[i] >= 0xC0 for i in range(self.count)], np.int64)
 
     def __reduce__(self):
         return Pieces, (self.model, self.dropout, self.seed)
@@ -197,8 +201,12 @@ class Pieces:
         memory = self._memory
         new = list(set(words).difference(memory.known))
         if new:
-            none = np.full(len(new), -1)
-            memory.known.update(zip(new, self._branch(new, none, none).tolist()))
+            # the model's encoder writes a space before each text and takes ▁ for one
+            plain = [w for w in new if w[0] == " " != w[-1] and "▁" not in w]
+            other = list(set(new).difference(plain))
+            for some, add in ((plain, self._whole), (other, self._branch)):
+                none = np.full(len(some), -1)
+                memory.known.update(zip(some, add(some, none, none).tolist()))
         node = np.fromiter(map(memory.known.__getitem__, words), np.int64, len(words))
         keys = np.broadcast_to(np.asarray(keys).astype(np.uint64), len(words))
         going, skipped = np.arange(len(words)), 0
@@ -233,6 +241,15 @@ class Pieces:
             words, np.array([p for f in found for p in f], np.int32), np.array([len(f) for f in found]), np.zeros(len(words), np.int64), none, none
         )
 
+    def _whole(self, words: list[str], last: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        """New nodes for words that skip no merge, which the model's own encoder cuts."""
+        found = self.encoder.encode([w[1:] for w in words], num_threads=1)
+        lengths = np.fromiter(map(len, found), np.int64, len(words))
+        pieces = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
+        left = np.add.reduceat(self.begins[pieces], np.cumsum(lengths) - lengths) if words else lengths
+        turns = np.fromiter(map(len, words), np.int64, len(words)) - left
+        return self._memory.add(words, pieces, lengths, turns, last, parent)
+
     def _branch(self, words: list[str], last: np.ndarray, parent: np.ndarray) -> np.ndarray:
         """New nodes for words that skip the merges of their parent and the one numbered `last`; -1 stands for none."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
