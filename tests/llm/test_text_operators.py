@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import resource
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 import pytest
 import sentencepiece
 
-from souk.llm.license_scan import license_scan
+from souk.llm.license_scan import AGREEING, NOTICES, document_frequencies, license_scan, rarer_half
 from souk.llm.merge_dropout import Pieces, encode_documents, read_model
 from souk.llm.quality_vote import fit_voters, quality_score, term_counts
 
@@ -128,3 +129,39 @@ def test_licence_phrases_are_found_by_place(spark):
     }
     assert got[1]["score"] == 1.0 and got[3]["score"] == 0.0 and 0 < got[4]["score"] < 1
     assert license_scan(df.where("doc_id < 0")).count() == 0
+
+
+def test_notices_are_found_by_their_rare_words_as_a_search_at_every_place_finds_them(spark):
+    mit, bsd = NOTICES[0].notice, NOTICES[1].notice
+    rng = random.Random(3)
+    # made up for the test: whole and broken notices among other words
+    texts = [
+        (1, "Permission is hereby granted, free of charge, to any person obtaining a copy of this Software"),
+        (2, f"x {bsd.upper()}\n/* {mit} */ {mit}"),
+        (3, "permission was hereby granted free of charge to any person obtaining a copy"),
+        (4, "hereby charge " * 500 + "free of charge"),
+        (5, "of charge: redistribution and use in source and binary forms"),
+        (6, None),
+    ]
+    for i in range(7, 60):
+        words = rng.choice(NOTICES).notice.split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = rng.choice(["the", "x", "software"])
+        start = rng.randrange(len(words))
+        texts.append((i, " ".join(["so", *words[start:], *words[:start]])))
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r["doc_id"]: r["license_scan"]["labels"] for r in license_scan(df, base=[], more=[]).collect()}
+
+    seen = document_frequencies(df, "text", sorted({w for t in NOTICES for w in t.notice.split()}))
+    assert seen["redistribution"] == sum("redistribution" in (t or "").lower() for _, t in texts)
+    for i, text in texts:
+        words, labels = re.findall("[a-z0-9]+", (text or "").lower()), set()
+        for notice in NOTICES:
+            rare, whole = rarer_half(notice, seen), notice.notice.split()
+            for at in range(len(words)):
+                pairs = [(w, at - notice.ahead + k) for k, w in enumerate(whole) if w in rare]
+                agree = sum(0 <= k < len(words) and words[k] == w for w, k in pairs)
+                if words[at : at + len(notice.words)] == notice.words and agree >= AGREEING:
+                    labels.add(notice.label)
+        assert got[i] == sorted(labels), text
+    assert [got[i] for i in range(1, 7)] == [["mit"], ["bsd", "mit"], [], [], ["bsd"], []]
