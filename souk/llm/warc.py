@@ -25,6 +25,8 @@ SEGMENT, CHUNK = 65_536, 16_384
 #: Payloads shorter than this are always written in full.
 LEAST_REVISITED = 100
 _BEGIN, _END = "WARC/1.1\r\n", "\r\n\r\n"
+#: Between two records of either version; the end of the first keeps all but its last character.
+_BETWEEN = "\nWARC/1."
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 
@@ -41,7 +43,7 @@ def _cut(data: bytes, size: int) -> Iterator[bytes]:
 
 def chunked(payload: bytes, size: int = CHUNK) -> bytes:
     """HTTP chunks; a payload that spells the beginning of a record is cut inside it."""
-    parts = re.split(rb"(?<=WARC)(?=/1\.1\r\n)", payload)
+    parts = re.split(rb"(?<=WARC)(?=/1\.)", payload)
     chunks = [c for part in parts for c in _cut(part, size)]
     return b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
 
@@ -158,12 +160,12 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, origins = [], batch.column(0).to_pylist()
         for origin, text in zip(origins, batch.column(1)):
-            head, _, block = text.as_py().partition(_END.encode())
+            head, _, block = text.as_py().removesuffix(b"\n").removesuffix(b"\r\n\r").partition(_END.encode())
             fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n"))}
             if held and origin != held[0][0]["origin"]:
                 rows.append(close())
                 held = []
-            held.append((fields | {"origin": origin}, block.removesuffix(_END.encode())))
+            held.append((fields | {"origin": origin}, block))
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
     if held:
         row = close()
@@ -171,14 +173,14 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response or revisit in the archives of a folder.
+    """One row per response or revisit in the archives of a folder, of WARC version 1.0 or 1.1.
 
     Columns: record_id, record_type, target_uri, refers_to, payload (null for
     revisits), payload_bytes, payload_digest (hex SHA-256) and complete: all
     segments are there, every length is as stated and the framing is whole.
     Records of other kinds come along as they are.
     """
-    lines = spark.read.option("lineSep", _BEGIN).text(path).where(F.length("value") > 0)
+    lines = spark.read.option("lineSep", _BETWEEN).text(path).where(F.length("value") > 0)
     head = F.substring_index("value", _END, 1)
     field = lambda name: F.regexp_extract(head, rf"(?im)^{name}:\s*<([^>\r]*)>", 1)
     origin = F.when(field("WARC-Segment-Origin-ID") != "", field("WARC-Segment-Origin-ID")).otherwise(field("WARC-Record-ID"))

@@ -62,3 +62,17 @@ def test_chunks_have_whole_characters_and_detect_damage():
     payload = ("é" * 100).encode()
     assert unchunked(chunked(payload, 7)) == payload and unchunked(chunked(b"")) == b""
     assert unchunked(chunked(payload, 7)[:-9]) is None
+
+
+def test_archives_of_both_versions_are_read(spark):
+    # made up for the test: records as other programs write them
+    body = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    texts = ["one\r\n\r\n", "", "about WARC/1.0 files"]
+    records = [
+        f"WARC/1.{k % 2}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{k}>\r\nContent-Length: {len(body + t)}\r\n\r\n{body}{t}\r\n\r\n"
+        for k, t in enumerate(texts)
+    ]
+    path = tempfile.mkdtemp()
+    Path(path, "other.warc").write_text("".join(records), newline="")
+    got = sorted((r["record_id"], r["payload"].decode(), r["complete"]) for r in read_archives(spark, path).collect())
+    assert got == [(f"urn:x:{k}", t, True) for k, t in enumerate(texts)]
