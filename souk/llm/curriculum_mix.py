@@ -15,6 +15,8 @@ holds most rows is summed before the shuffle like any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,10 +122,14 @@ def curriculum_mix(
     )
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
-    """The mixed documents as training rows: one for each copy taken, range-sorted by position."""
-    placed = mixed.select("doc", F.explode("positions").alias("_position"))
-    return placed.repartitionByRange("_position").sortWithinPartitions("_position").select("doc.*")
+def training_order(mixed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The mixed documents as training rows: one for each copy taken, range-sorted by position.
+
+    `keep` names columns of the mixture that follow those of the documents;
+    "position" is that of the copy.
+    """
+    placed = mixed.select("*", F.explode("positions").alias("position"))
+    return placed.repartitionByRange("position").sortWithinPartitions("position").select("doc.*", *keep)
 
 
 def training_position(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.lineage import checkpoint_folder, stored
 from souk.llm.content_sort import exact_copies
-from souk.llm.curriculum_mix import curriculum_mix, cycled_plan
+from souk.llm.curriculum_mix import curriculum_mix, cycled_plan, training_order
 from souk.llm.fill_in_middle import fill_in_middle, restored
 from souk.llm.filter_audit import filter_audit, repeats_of_earlier
 from souk.llm.hilbert_shards import hilbert_shards
@@ -102,10 +102,22 @@ def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words a training run of 1.5 times all words takes from each document, and when."""
+    """How many words a training run of 1.5 times all words takes from each document, and when.
+
+    The run is written with its whole texts in training order; what it took is read back from it.
+    """
     docs = table(spark, root, "documents").select("doc_id", "source", "text")
     mixed = curriculum_mix(docs, cycled_plan(docs, SOURCE_CYCLE), word_count())
-    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", "positions")
+    run = stored(training_order(mixed, keep=["size", "position"]), compression="zstd")
+    # rows that agree in these three columns are taken at the same positions
+    key = ["doc_id", "source", "size"]
+    met = run.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.array_sort(F.collect_set("position")).alias("_met"))
+    asked = mixed.select("doc.doc_id", "doc.source", "size", "source_size", "target")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    positions = F.coalesce("_met", F.array().cast("array<double>"))
+    return asked.join(met, same, "left").select(
+        "doc_id", "size", "source_size", "target", (F.size(positions) * F.col("size")).alias("taken"), positions.alias("positions")
+    )
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
