@@ -88,11 +88,17 @@ def with_buyer(orders: DataFrame, customers: DataFrame, cols: Sequence[str] = ("
     return orders.join(customers.select("customer_id", *cols), "customer_id", "left")
 
 
+def join_customers(m: Model, orders: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
+    """`orders` (with order_id and customer_id) joined to `cols` of their customers."""
+    if m.order_customers is not None:
+        return orders.join(m.order_customers.select("order_id", *cols), "order_id", how)
+    return orders.join(m.customers.select("customer_id", *cols), "customer_id", how)
+
+
 def buyer_months(m: Model) -> DataFrame:
     """Distinct (buyer, purchase month) of delivered orders with each buyer's first month."""
     months = (
-        delivered_orders(m)
-        .join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
+        join_customers(m, delivered_orders(m), "customer_unique_id")
         .where(F.col("customer_unique_id").isNotNull())
         .select("customer_unique_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"))
         .distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from souk.functions.numeric import pct
 from souk.functions.quantiles import percentiles, spearman
 from souk.operators import marts
-from souk.operators.blocks import is_delivered, order_review_scores
+from souk.operators.blocks import is_delivered, join_customers, order_review_scores
 from souk.operators.model import Model
 
 FEATURES = (
@@ -53,7 +53,7 @@ def order_features(m: Model) -> DataFrame:
     seconds = F.timestamp_diff("SECOND", F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
     deviation = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
     return (
-        o.join(m.customers.select("customer_id", "customer_state"), "customer_id", "left")
+        join_customers(m, o, "customer_state", how="left")
         .join(items, "order_id", "left")
         .join(scores, "order_id", "left")
         .select(

@@ -16,6 +16,7 @@ from souk.operators.blocks import (
     DELIVERED,
     category_label,
     is_delivered,
+    join_customers,
     order_item_totals,
     order_payment_totals,
     order_review_scores,
@@ -26,8 +27,7 @@ from souk.operators.model import Model
 def buyer_delivered_counts(m: Model) -> DataFrame:
     """Delivered orders per buyer over all time."""
     return (
-        m.orders.where(is_delivered())
-        .join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
+        join_customers(m, m.orders.where(is_delivered()), "customer_unique_id")
         .where(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id")
         .agg(F.count(F.lit(1)).alias("customer_delivered_orders"))
@@ -37,13 +37,12 @@ def buyer_delivered_counts(m: Model) -> DataFrame:
 def dashboard_orders(m: Model) -> DataFrame:
     """One row per order of any status with buyer, place, child totals and delivery measures."""
     o = m.orders
-    buyers = m.customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     items = order_item_totals(m.items)
     pays = order_payment_totals(m.payments).drop("payment_methods_count")
     revs = order_review_scores(m.reviews).drop("has_comment")
     delivered = is_delivered()
     joined = (
-        o.join(buyers, "customer_id", "left")
+        join_customers(m, o, "customer_unique_id", "customer_city", "customer_state", how="left")
         .join(items, "order_id", "left")
         .join(pays, "order_id", "left")
         .join(revs, "order_id", "left")
@@ -145,10 +144,8 @@ def order_seller_pairs(m: Model, orders: DataFrame | None = None) -> DataFrame:
         F.sum("price").cast("decimal(20,2)").alias("product_value"),
         F.sum("freight_value").cast("decimal(20,2)").alias("freight_value"),
     )
-    cust = m.orders.select("order_id", "customer_id").join(
-        m.customers.select("customer_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
-        "customer_id",
-        "left",
+    cust = join_customers(
+        m, m.orders.select("order_id", "customer_id"), "customer_zip_code_prefix", "customer_city", "customer_state", how="left"
     )
     sellers = m.sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
     joined = (
@@ -256,9 +253,7 @@ def dashboard_installment_orders(m: Model) -> DataFrame:
     gmv = m.items.groupBy("order_id").agg(F.sum("price").cast("decimal(20,2)").alias("product_gmv"))
     orders = m.orders.where(is_delivered()).select("order_id", "customer_id", "order_purchase_timestamp")
     return (
-        orders.join(single, "order_id")
-        .join(gmv, "order_id")
-        .join(m.customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
+        join_customers(m, orders.join(single, "order_id").join(gmv, "order_id"), "customer_unique_id", "customer_state", how="left")
         .select(
             "order_id",
             F.to_date("order_purchase_timestamp").alias("order_purchase_date"),

@@ -31,6 +31,7 @@ from souk.operators.blocks import (
     delivered_orders,
     great_circle,
     is_delivered,
+    join_customers,
     order_review_scores,
     sold_items,
     with_category,
@@ -70,7 +71,7 @@ def _delivered_frame(
     """Delivered orders joined to buyer fields and optional order-grain totals."""
     o = delivered_orders(m).select("order_id", "customer_id", "order_purchase_timestamp")
     if buyer_cols:
-        o = o.join(m.customers.select("customer_id", *buyer_cols), "customer_id", "inner" if inner_buyer else "left")
+        o = join_customers(m, o, *buyer_cols, how="inner" if inner_buyer else "left")
     if items:
         o = o.join(_item_totals(m), "order_id", "left")
     if payments:
@@ -102,8 +103,7 @@ def _gmv_rank(df: DataFrame, col: str = "product_gmv") -> DataFrame:
 
 def business_overview(m: Model) -> DataFrame:
     """One-row marketplace summary (volumes and rates over all orders, sales over delivered)."""
-    buyers = m.customers.select("customer_id", "customer_unique_id")
-    all_orders = m.orders.join(buyers, "customer_id", "left").agg(
+    all_orders = join_customers(m, m.orders, "customer_unique_id", how="left").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(is_delivered()).alias("delivered_orders"),
         F.count_if(F.col("order_status") == CANCELED).alias("canceled_orders"),
@@ -548,9 +548,7 @@ def delivered_pair_points(m: Model) -> DataFrame:
         .select("order_id", "seller_id")
         .distinct()
     )
-    cust = delivered_orders(m).select("order_id", "customer_id").join(
-        m.customers.select("customer_id", "customer_zip_code_prefix"), "customer_id"
-    )
+    cust = join_customers(m, delivered_orders(m).select("order_id", "customer_id"), "customer_zip_code_prefix")
     geo = m.geolocation.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
     return (
         pairs.join(cust.select("order_id", "customer_zip_code_prefix"), "order_id", "left")
@@ -822,7 +820,7 @@ def primary_payment_method(m: Model) -> DataFrame:
 def _delivery_frame(m: Model, by_state: bool = False) -> DataFrame:
     o = delivered_orders(m)
     if by_state:
-        o = o.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+        o = join_customers(m, o, "customer_state")
     sec = F.timestamp_diff("SECOND", F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
     dev = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
     return o.select("*", sec.alias("_sec"), dev.alias("_dev"), _month().alias("month"))
@@ -932,7 +930,7 @@ def delivery_by_state(m: Model) -> DataFrame:
 def _freight_orders(m: Model, by_state: bool = False) -> DataFrame:
     o = delivered_orders(m).select("order_id", "customer_id")
     if by_state:
-        o = o.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+        o = join_customers(m, o, "customer_state")
     return o.join(_item_totals(m), "order_id")
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from souk.operators import checks
 from souk.operators.curate import audit_constraints
+from souk.operators.explore import order_features
+from souk.operators.marts import dashboard_order_sellers, dashboard_orders
 from souk.operators.model import Model
-from souk.plans.layers import ConstraintViolation, curated_layer_publish, dataset_folder, published_layers
+from souk.plans.layers import ConstraintViolation, curated_layer_publish, dataset_folder, dealt_by_order, published_layers
 from souk.sources.layers import current_version, publish_layer, read_layer
 from souk.sources.raw import read_csv_table
 from tests.builders import customer, model, order, raw_tables
@@ -121,3 +123,17 @@ def test_a_broken_key_refuses_the_curated_layer(spark):
     with pytest.raises(ConstraintViolation, match="customers.pk"):
         curated_layer_publish(spark, root)
     assert current_version(spark, dataset_folder(spark, root), "curated") is None
+
+
+def test_order_rows_meet_without_a_shuffle(spark, data_dir):
+    _, m = published_layers(spark, f"{data_dir}/sf0.001")
+    laid = dealt_by_order(m)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for frame in (order_features, dashboard_orders, dashboard_order_sellers):
+            assert sorted(map(str, frame(laid).collect())) == sorted(map(str, frame(m).collect()))
+        assert "Exchange" in order_features(m)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in order_features(laid)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
