@@ -7,12 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from souk.functions.lineage import dealt
 from souk.operators import checks
 from souk.operators.curate import audit_constraints
 from souk.operators.explore import order_features
-from souk.operators.marts import dashboard_order_sellers, dashboard_orders
+from souk.operators.marts import dashboard_order_sellers, dashboard_orders, order_delivered_counts
 from souk.operators.model import Model
-from souk.plans.layers import ConstraintViolation, curated_layer_publish, dataset_folder, dealt_by_order, published_layers
+from souk.plans.layers import ConstraintViolation, curated_layer_publish, dataset_folder, dealt_by_order, order_buckets, published_layers
 from souk.sources.layers import current_version, publish_layer, read_layer
 from souk.sources.raw import read_csv_table
 from tests.builders import customer, model, order, raw_tables
@@ -133,6 +134,10 @@ def test_order_rows_meet_without_a_shuffle(spark, data_dir):
     try:
         for frame in (order_features, dashboard_orders, dashboard_order_sellers):
             assert sorted(map(str, frame(laid).collect())) == sorted(map(str, frame(m).collect()))
+        counts = dealt(order_delivered_counts(laid), "order_id", order_buckets(m))
+        mart = dashboard_orders(laid, counts)
+        assert sorted(map(str, mart.collect())) == sorted(map(str, dashboard_orders(m).collect()))
+        assert "Exchange" not in mart._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" in order_features(m)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in order_features(laid)._jdf.queryExecution().executedPlan().toString()
     finally:
